@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ledgerlens.plans import balance_jobs
+from ledgerlens.plans import balance_jobs, entity_jobs, webhook_jobs
 
 JOBS = {
     "period_anchors": balance_jobs.period_anchors,
@@ -18,4 +18,15 @@ JOBS = {
     "recent_balances": balance_jobs.recent_balances,
     "equity_metrics": balance_jobs.equity_metrics,
     "user_period_returns": balance_jobs.user_period_returns,
+    "user_profiles": entity_jobs.user_profiles,
+    "users_by_email": entity_jobs.users_by_email,
+    "active_accounts": entity_jobs.active_accounts,
+    "inactive_accounts": entity_jobs.inactive_accounts,
+    "accounts_with_status": entity_jobs.accounts_with_status,
+    "list_users": entity_jobs.list_users,
+    "webhook_stats": webhook_jobs.webhook_stats,
+    "webhook_page": webhook_jobs.webhook_page,
+    "webhooks_by_source": webhook_jobs.webhooks_by_source,
+    "failed_webhooks": webhook_jobs.failed_webhooks,
+    "webhooks_between": webhook_jobs.webhooks_between,
 }
