@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ledgerlens.plans import balance_jobs, entity_jobs, webhook_jobs
+from ledgerlens.plans import balance_jobs, entity_jobs, exchange_jobs, webhook_jobs
 
 JOBS = {
     "period_anchors": balance_jobs.period_anchors,
@@ -29,4 +29,13 @@ JOBS = {
     "webhooks_by_source": webhook_jobs.webhooks_by_source,
     "failed_webhooks": webhook_jobs.failed_webhooks,
     "webhooks_between": webhook_jobs.webhooks_between,
+    "classify_responses": exchange_jobs.classify_responses,
+    "price_ticks": exchange_jobs.price_ticks,
+    "spot_accounts": exchange_jobs.spot_accounts,
+    "spot_holdings": exchange_jobs.spot_holdings,
+    "margin_holdings": exchange_jobs.margin_holdings,
+    "value_accounts": exchange_jobs.value_accounts,
+    "account_capabilities": exchange_jobs.account_capabilities,
+    "live_total": exchange_jobs.live_total,
+    "mark_positions": exchange_jobs.mark_positions,
 }

@@ -37,6 +37,8 @@ def norm(value):
     if isinstance(value, (list, tuple)):
         return tuple(norm(v) for v in value)
     if isinstance(value, dict):
+        if all(isinstance(k, str) for k in value) and not getattr(value, "_is_map", False):
+            return tuple(norm(v) for v in value.values())
         return tuple(sorted((k, norm(v)) for k, v in value.items()))
     if hasattr(value, "asDict"):
         return norm(tuple(value))
