@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ledgerlens.plans import balance_jobs, entity_jobs, exchange_jobs, webhook_jobs
+from ledgerlens.plans import balance_jobs, entity_jobs, exchange_jobs, quality_jobs, webhook_jobs
 
 JOBS = {
     "period_anchors": balance_jobs.period_anchors,
@@ -38,4 +38,7 @@ JOBS = {
     "account_capabilities": exchange_jobs.account_capabilities,
     "live_total": exchange_jobs.live_total,
     "mark_positions": exchange_jobs.mark_positions,
+    "load_validated_tables": quality_jobs.load_validated_tables,
+    "check_keys": quality_jobs.check_keys,
+    "check_bot_links": quality_jobs.check_bot_links,
 }
