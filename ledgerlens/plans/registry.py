@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ledgerlens.plans import balance_jobs, entity_jobs, exchange_jobs, quality_jobs, webhook_jobs
+from ledgerlens.plans import balance_jobs, entity_jobs, exchange_jobs, maintenance_jobs, quality_jobs, webhook_jobs
 
 JOBS = {
     "period_anchors": balance_jobs.period_anchors,
@@ -41,4 +41,12 @@ JOBS = {
     "load_validated_tables": quality_jobs.load_validated_tables,
     "check_keys": quality_jobs.check_keys,
     "check_bot_links": quality_jobs.check_bot_links,
+    "insert_users": maintenance_jobs.insert_users,
+    "update_users": maintenance_jobs.update_users,
+    "delete_users": maintenance_jobs.delete_users,
+    "upsert_accounts": maintenance_jobs.upsert_accounts,
+    "replace_accounts": maintenance_jobs.replace_accounts,
+    "patch_accounts": maintenance_jobs.patch_accounts,
+    "deactivate_accounts": maintenance_jobs.deactivate_accounts,
+    "purge_expired_rows": maintenance_jobs.purge_expired_rows,
 }
