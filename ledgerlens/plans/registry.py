@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ledgerlens.plans import balance_jobs, entity_jobs, exchange_jobs, maintenance_jobs, quality_jobs, webhook_jobs
+from ledgerlens.plans import balance_jobs, entity_jobs, exchange_jobs, maintenance_jobs, quality_jobs, stream_jobs, webhook_jobs
 
 JOBS = {
     "period_anchors": balance_jobs.period_anchors,
@@ -49,4 +49,7 @@ JOBS = {
     "patch_accounts": maintenance_jobs.patch_accounts,
     "deactivate_accounts": maintenance_jobs.deactivate_accounts,
     "purge_expired_rows": maintenance_jobs.purge_expired_rows,
+    "log_webhook_requests": stream_jobs.log_webhook_requests,
+    "record_balance_snapshots": stream_jobs.record_balance_snapshots,
+    "live_dashboard_returns": stream_jobs.live_dashboard_returns,
 }
