@@ -16,6 +16,7 @@ def append_balances(df: DataFrame, location: str) -> None:
     """Append balance snapshots, partitioned by ``recorded_date`` (UTC)."""
     (
         df.withColumn("recorded_date", F.to_date("recorded_at"))
+        .repartition("recorded_date")
         .sortWithinPartitions("recorded_date", "account_id", "recorded_at")
         .write.mode("append")
         .partitionBy("recorded_date")
@@ -27,6 +28,7 @@ def append_webhook_logs(df: DataFrame, location: str) -> None:
     """Append webhook log rows, partitioned by ``created_date`` (UTC)."""
     (
         df.withColumn("created_date", F.to_date("created_at"))
+        .repartition("created_date")
         .sortWithinPartitions("created_date", "webhook_source", "created_at")
         .write.mode("append")
         .partitionBy("created_date")

@@ -2,7 +2,7 @@
 
 Two streaming queries share the captured replies:
 
-* the tick query lands typed price ticks (partitioned by fetch date);
+* the tick query lands typed price ticks (partitioned by fetch month);
 * the state query keeps one state row per account, the latest margin reply (parsed to
   its totals, so the state stays small), with a stateful ``groupBy('account_id')`` in
   complete mode.  On every trigger (every 30 seconds as a service) it values those

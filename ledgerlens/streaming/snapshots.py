@@ -2,9 +2,9 @@
 
 Each micro-batch of captured replies is handled by ``foreachBatch``:
 
-1. its price ticks and margin replies are landed, partitioned by fetch date;
+1. its price ticks and margin replies are landed, partitioned by fetch month;
 2. its margin replies are valued against every tick landed so far (reading only the
-   date partitions the batch can need), together with earlier replies that had no price
+   month partitions the batch can need), together with earlier replies that had no price
    yet but whose price buckets just received ticks (the backfill of late ticks);
 3. accounts are re-read, so activations and deactivations apply from the next batch;
 4. the earliest good reply per active account and minute is appended to the snapshot
@@ -37,13 +37,13 @@ DEDUP_DELAY = "10 minutes"
 TICK_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("base_url", T.StringType()),
     T.StructField("symbol", T.StringType()), T.StructField("price", AMOUNT),
-    T.StructField("fetched_at", T.TimestampType()), T.StructField("fetched_date", T.DateType()),
+    T.StructField("fetched_at", T.TimestampType()), T.StructField("fetched_month", T.DateType()),
 ])
 OUTCOME_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("account_id", T.LongType()),
     T.StructField("base_url", T.StringType()), T.StructField("fetched_at", T.TimestampType()),
     T.StructField("assets", AMOUNT), T.StructField("liabilities", AMOUNT),
-    T.StructField("reason", T.StringType()), T.StructField("fetched_date", T.DateType()),
+    T.StructField("reason", T.StringType()), T.StructField("fetched_month", T.DateType()),
 ])
 SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("account_id", T.LongType()),
@@ -52,7 +52,7 @@ SNAPSHOT_SCHEMA = T.StructType([
 REJECT_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("account_id", T.LongType()),
     T.StructField("fetched_at", T.TimestampType()), T.StructField("reason", T.StringType()),
-    T.StructField("fetched_date", T.DateType()), T.StructField("batch_id", T.LongType()),
+    T.StructField("fetched_month", T.DateType()), T.StructField("batch_id", T.LongType()),
 ])
 
 
@@ -71,24 +71,30 @@ def replies_stream(spark: SparkSession, source: str, files_per_batch: int = 16,
     )
 
 
-def _date_window(df: DataFrame, days_before: int) -> tuple | None:
-    """Smallest and largest fetch date of ``df`` (one aggregate row), widened backwards."""
+def _month(col):
+    return F.trunc(F.to_date(col), "month")
+
+
+def _month_window(df: DataFrame, days_before: int = 0, days_after: int = 0) -> tuple | None:
+    """First and last fetch month ``df`` can touch (from one aggregate row), widened by days."""
     row = df.agg(F.min("fetched_at").alias("lo"), F.max("fetched_at").alias("hi")).first()
     if row["lo"] is None:
         return None
-    return F.date_sub(F.to_date(F.lit(row["lo"])), days_before), F.to_date(F.lit(row["hi"]))
+    lo = F.trunc(F.date_sub(F.to_date(F.lit(row["lo"])), days_before), "month")
+    hi = F.trunc(F.date_add(F.to_date(F.lit(row["hi"])), days_after), "month")
+    return lo, hi
 
 
 def _between(df: DataFrame, window) -> DataFrame:
     if window is None:
         return df.limit(0)
-    return df.where(F.col("fetched_date").between(window[0], window[1]))
+    return df.where(F.col("fetched_month").between(window[0], window[1]))
 
 
 def land_ticks(batch: DataFrame, ticks_path: str, batch_id: int) -> DataFrame:
     """Append the batch's typed price ticks; return them."""
-    ticks = price_ticks(batch).withColumn("fetched_date", F.to_date("fetched_at"))
-    write_batch(ticks, ticks_path, batch_id, ("fetched_date",))
+    ticks = price_ticks(batch).withColumn("fetched_month", _month("fetched_at"))
+    write_batch(ticks, ticks_path, batch_id, ("fetched_month",))
     return ticks
 
 
@@ -117,15 +123,14 @@ def snapshot_stream(
         batch = batch.persist()
         new_ticks = land_ticks(batch, paths["ticks"], batch_id)
         margins = margin_outcomes(batch.where(F.col("endpoint") == "margin").dropDuplicates(["id"]))
-        margins = margins.withColumn("fetched_date", F.to_date("fetched_at")).persist()
-        write_batch(margins, paths["margins"], batch_id, ("fetched_date",))
+        margins = margins.withColumn("fetched_month", _month("fetched_at")).persist()
+        write_batch(margins, paths["margins"], batch_id, ("fetched_month",))
         # earlier replies still waiting for a price whose buckets just received ticks
         waiting = read_batches(spark, paths["rejects"], REJECT_SCHEMA).where(F.col("reason") == "no_price")
         tick_buckets = new_ticks.select(
             "base_url", F.explode(F.array(_bucket(F.col("fetched_at"), max_age_seconds), _bucket(F.col("fetched_at"), max_age_seconds) + 1)).alias("bucket")
         ).distinct()
-        window = _date_window(new_ticks, 0)
-        stored = _between(read_batches(spark, paths["margins"], OUTCOME_SCHEMA), None if window is None else (window[0], F.date_add(window[1], age_days)))
+        stored = _between(read_batches(spark, paths["margins"], OUTCOME_SCHEMA), _month_window(new_ticks, 0, age_days))
         retry = (
             stored.join(waiting.select("id"), "id", "left_semi")
             .withColumn("bucket", _bucket(F.col("fetched_at"), max_age_seconds))
@@ -133,11 +138,11 @@ def snapshot_stream(
             .drop("bucket")
         )
         todo = margins.unionByName(retry).dropDuplicates(["id"]).persist()
-        ticks = _between(read_batches(spark, paths["ticks"], TICK_SCHEMA), _date_window(todo, age_days))
-        valued = value_outcomes(todo.drop("fetched_date"), ticks, max_age_seconds, prune_ticks=True)
+        ticks = _between(read_batches(spark, paths["ticks"], TICK_SCHEMA), _month_window(todo, age_days))
+        valued = value_outcomes(todo.drop("fetched_month"), ticks, max_age_seconds, prune_ticks=True)
         snaps, rejects = balance_snapshots(valued, accounts())
         write_batch(snaps.withColumn("recorded_date", F.to_date("recorded_at")), paths["balance_history"], batch_id, ("recorded_date",))
-        write_batch(rejects.withColumn("fetched_date", F.to_date("fetched_at")), paths["rejects"], batch_id, ("fetched_date",))
+        write_batch(rejects.withColumn("fetched_month", _month("fetched_at")), paths["rejects"], batch_id, ("fetched_month",))
         for df in (todo, margins, batch):
             df.unpersist()
 
