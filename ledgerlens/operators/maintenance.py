@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import length_over, nonempty, ts_lit
+from ledgerlens.operators.quality import check_bot_links
 from ledgerlens.session import checkpoint_root
 
 DEFAULT_BASE_URL = "https://api.exchange.example"
@@ -402,3 +403,158 @@ def expire_rows(df: DataFrame, ts: str, cutoff) -> DataFrame:
     """Rows with ``ts >= cutoff`` or a NULL time: retention keeps the cutoff instant itself."""
     col = F.col(ts)
     return df.where((col >= ts_lit(cutoff)) | col.isNull())
+
+
+# ----------------------------------------------------------------------------- bots
+
+BOT_TABLE = [
+    "id", "user_id", "name", "strategy", "status", "win_rate", "profit_factor", "trades",
+    "initial_holding", "holding", "account_id", "created_at", "updated_at",
+]
+BOT_STATUSES = ("STOPPED", "RUNNING", "PAUSED", "ERROR")
+
+
+def _with_link_verdicts(changes: DataFrame, accounts: DataFrame, bots: DataFrame) -> DataFrame:
+    verdicts = check_bot_links(changes, accounts, bots).select("seq", F.col("verdict").alias("__link"))
+    return changes.join(verdicts, "seq", "left")
+
+
+def _name_holders(bots: DataFrame) -> DataFrame:
+    return bots.groupBy("user_id", "name").agg(F.min("id").alias("__first_holder"), F.max("id").alias("__last_holder"))
+
+
+def _bot_reason(extra: Column | None = None) -> Column:
+    other_holder = (F.col("__first_holder") != F.col("bot_id")) | (F.col("__last_holder") != F.col("bot_id"))
+    reason = F.when(_missing("name", "strategy"), F.lit("missing_field")).when(_too_long("name", "strategy"), F.lit("too_long"))
+    if extra is not None:
+        reason = F.when(extra.isNotNull(), extra).otherwise(reason)
+    return (
+        F.when(reason.isNotNull(), reason)
+        .when(F.col("__link") == F.lit("not_found"), F.lit("account_not_found"))
+        .when(F.col("__link") == F.lit("conflict"), F.lit("account_taken"))
+        .when(F.coalesce(other_holder, F.lit(False)), F.lit("name_taken"))
+    )
+
+
+def insert_bots(bots: DataFrame, accounts: DataFrame, changes: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
+    """Create bots from ``op = 'create'`` changes: STOPPED, zero counters, zero holding.
+
+    A missing initial holding becomes 0.  Rejected: a NULL or empty name or strategy
+    ('missing_field'); over 255 characters ('too_long'); an id already used ('id_taken');
+    a link to an account that is not the user's active account ('account_not_found') or
+    that another bot holds ('account_taken'); a name another bot of the user holds
+    ('name_taken'); a name, id or account claimed by an earlier accepted change of the
+    batch ('taken_in_batch').
+    """
+    creates = _with_link_verdicts(changes.where(F.col("op") == "create"), accounts, bots)
+    used = bots.select(F.col("id").alias("bot_id"), F.lit(True).alias("__id_used"))
+    checked = (
+        creates.join(used, "bot_id", "left")
+        .join(_name_holders(bots), ["user_id", "name"], "left")
+        .withColumn("__reason", _bot_reason(F.when(F.col("__id_used").isNotNull(), F.lit("id_taken"))))
+    )
+    candidates = checked.where(F.col("__reason").isNull()).select(*changes.columns)
+    accepted, clashing = first_come(candidates, [["user_id", "name"], ["bot_id"], ["account_id"]])
+    stamp = ts_lit(as_of)
+    zero = F.lit(0)
+    inserted = accepted.select(
+        F.col("bot_id").alias("id"), "user_id", "name", "strategy",
+        F.lit("STOPPED").alias("status"),
+        zero.cast("decimal(5,2)").alias("win_rate"),
+        zero.cast("decimal(10,2)").alias("profit_factor"),
+        zero.cast("int").alias("trades"),
+        F.coalesce(F.col("initial_holding"), zero.cast("decimal(15,2)")).alias("initial_holding"),
+        zero.cast("decimal(15,2)").alias("holding"),
+        "account_id",
+        stamp.alias("created_at"),
+        stamp.alias("updated_at"),
+    )
+    rejects = _union([
+        _rejects(checked.where(F.col("__reason").isNotNull()), F.col("__reason")),
+        _rejects(clashing, "taken_in_batch"),
+    ])
+    return bots.select(*BOT_TABLE).unionByName(inserted), rejects
+
+
+def _overlay_bots(bots: DataFrame, applied: DataFrame, sets: dict[str, Column], as_of) -> DataFrame:
+    renamed = applied.select(
+        F.col("bot_id").alias("id"),
+        *[F.col(c).alias(f"__{c}") for c in ("name", "strategy", "status", "initial_holding", "account_id")],
+        F.lit(True).alias("__applied"),
+    )
+    changed = F.col("__applied").isNotNull()
+    cols = []
+    for c in BOT_TABLE:
+        if c in sets:
+            cols.append(F.when(changed, sets[c]).otherwise(F.col(c)).alias(c))
+        elif c == "updated_at":
+            cols.append(F.when(changed, ts_lit(as_of)).otherwise(F.col(c)).alias(c))
+        else:
+            cols.append(F.col(c))
+    return bots.join(renamed, "id", "left").select(*cols)
+
+
+def update_bots(bots: DataFrame, accounts: DataFrame, changes: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
+    """Apply ``op = 'update'``: replace name, strategy, initial holding and account link.
+
+    Only the highest ``seq`` per bot applies; a change matches on id and owner.  A NULL
+    link unlinks and a NULL initial holding becomes 0.  Rejected: no such bot
+    ('not_found'), plus the reasons of :func:`insert_bots` except 'id_taken'; the bot's own
+    current link and name never count against it.
+    """
+    updates, superseded = latest_per_target(changes.where(F.col("op") == "update"), ["bot_id"])
+    owners = bots.select(F.col("id").alias("bot_id"), "user_id", F.lit(True).alias("__match"))
+    checked = (
+        _with_link_verdicts(updates, accounts, bots)
+        .join(owners, ["bot_id", "user_id"], "left")
+        .join(_name_holders(bots), ["user_id", "name"], "left")
+        .withColumn("__reason", _bot_reason(F.when(F.col("__match").isNull(), F.lit("not_found"))))
+    )
+    candidates = checked.where(F.col("__reason").isNull()).select(*changes.columns)
+    applied, clashing = first_come(candidates, [["user_id", "name"], ["account_id"]])
+    new_bots = _overlay_bots(
+        bots,
+        applied,
+        {
+            "name": F.col("__name"),
+            "strategy": F.col("__strategy"),
+            "initial_holding": F.coalesce(F.col("__initial_holding"), F.lit(0).cast("decimal(15,2)")),
+            "account_id": F.col("__account_id"),
+        },
+        as_of,
+    )
+    rejects = _union([
+        _rejects(superseded, "superseded"),
+        _rejects(checked.where(F.col("__reason").isNotNull()), F.col("__reason")),
+        _rejects(clashing, "taken_in_batch"),
+    ])
+    return new_bots, rejects
+
+
+def set_bot_status(bots: DataFrame, changes: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
+    """Apply ``op = 'status'``: any of STOPPED, RUNNING, PAUSED, ERROR may follow any other.
+
+    Only the highest ``seq`` per bot applies; a change matches on id and owner.  Rejected:
+    a status outside the four, compared case-sensitively ('bad_status'); no such bot
+    ('not_found').
+    """
+    statuses, superseded = latest_per_target(changes.where(F.col("op") == "status"), ["bot_id"])
+    owners = bots.select(F.col("id").alias("bot_id"), "user_id", F.lit(True).alias("__match"))
+    checked = statuses.join(owners, ["bot_id", "user_id"], "left").withColumn(
+        "__reason",
+        F.when(~F.coalesce(F.col("status").isin(*BOT_STATUSES), F.lit(False)), F.lit("bad_status"))
+        .when(F.col("__match").isNull(), F.lit("not_found")),
+    )
+    applied = checked.where(F.col("__reason").isNull()).select(*changes.columns)
+    new_bots = _overlay_bots(bots, applied, {"status": F.col("__status")}, as_of)
+    rejects = _union([
+        _rejects(superseded, "superseded"),
+        _rejects(checked.where(F.col("__reason").isNotNull()), F.col("__reason")),
+    ])
+    return new_bots, rejects
+
+
+def delete_bots(bots: DataFrame, changes: DataFrame) -> DataFrame:
+    """Hard-delete bots matched by id and owner by ``op = 'delete'`` changes; frees their accounts."""
+    keys = changes.where(F.col("op") == "delete").select(F.col("bot_id").alias("id"), "user_id")
+    return bots.join(keys, ["id", "user_id"], "left_anti").select(*BOT_TABLE)

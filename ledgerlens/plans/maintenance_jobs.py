@@ -173,3 +173,30 @@ def purge_expired_rows(spark: SparkSession, location: str, cutoff=RETENTION_CUTO
         _expire_own_partitions(spark, path, date_col, ts_col, cutoff, df.schema)
         paths[name] = path
     return _counts(spark, {n: s[0] for n, s in specs.items()}, paths, {n: s[0].schema for n, s in specs.items()})
+
+
+def _bot_batch(spark, location, name, apply, out_dir):
+    bots, accounts, changes = _read(spark, location, "bots", "accounts", "bot_changes")
+    table, rejects = apply(bots, accounts, changes)
+    return _publish(spark, table, rejects, out_dir or work_dir(spark, name), "bots")
+
+
+def insert_bots(spark: SparkSession, location: str, as_of=CHANGE_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Bots after the batch's creations."""
+    return _bot_batch(spark, location, "insert_bots", lambda b, a, c: maintenance.insert_bots(b, a, c, as_of), out_dir)
+
+
+def update_bots(spark: SparkSession, location: str, as_of=CHANGE_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Bots after the batch's updates of name, strategy, initial holding and link."""
+    return _bot_batch(spark, location, "update_bots", lambda b, a, c: maintenance.update_bots(b, a, c, as_of), out_dir)
+
+
+def set_bot_status(spark: SparkSession, location: str, as_of=CHANGE_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Bots after the batch's status changes."""
+    return _bot_batch(spark, location, "set_bot_status", lambda b, a, c: maintenance.set_bot_status(b, c, as_of), out_dir)
+
+
+def delete_bots(spark: SparkSession, location: str, out_dir: str | None = None) -> DataFrame:
+    """Bots after the batch's deletions."""
+    bots, changes = _read(spark, location, "bots", "bot_changes")
+    return _publish(spark, maintenance.delete_bots(bots, changes), None, out_dir or work_dir(spark, "delete_bots"), "bots")

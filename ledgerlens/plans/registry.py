@@ -52,4 +52,10 @@ JOBS = {
     "log_webhook_requests": stream_jobs.log_webhook_requests,
     "record_balance_snapshots": stream_jobs.record_balance_snapshots,
     "live_dashboard_returns": stream_jobs.live_dashboard_returns,
+    "insert_bots": maintenance_jobs.insert_bots,
+    "update_bots": maintenance_jobs.update_bots,
+    "set_bot_status": maintenance_jobs.set_bot_status,
+    "delete_bots": maintenance_jobs.delete_bots,
+    "bot_stats": entity_jobs.bot_stats,
+    "fleet_metrics": entity_jobs.fleet_metrics,
 }
