@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import length_over, nonempty, ts_lit
+from ledgerlens.functions.joins import broadcast_if_small
 from ledgerlens.operators.quality import check_bot_links
 from ledgerlens.session import checkpoint_root
 
@@ -191,9 +192,9 @@ def delete_users(tables: dict[str, DataFrame], keys: DataFrame) -> dict[str, Dat
     are untouched, and a bot of another user linked to a removed account keeps its row.
     Unknown ids are ignored.
     """
-    doomed = keys.select(F.col("user_id")).where(F.col("user_id").isNotNull()).distinct()
+    doomed = broadcast_if_small(keys.select(F.col("user_id")).where(F.col("user_id").isNotNull()).distinct())
     accounts = tables["accounts"]
-    gone_accounts = accounts.join(doomed, "user_id", "left_semi").select(F.col("id").alias("account_id"))
+    gone_accounts = broadcast_if_small(accounts.join(doomed, "user_id", "left_semi").select(F.col("id").alias("account_id")))
     return {
         "balance_history": tables["balance_history"].join(gone_accounts, "account_id", "left_anti"),
         "bots": tables["bots"].join(doomed, "user_id", "left_anti"),
