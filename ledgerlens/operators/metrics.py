@@ -72,5 +72,7 @@ def fleet_metrics(bots: DataFrame) -> DataFrame:
         F.sum(pnl).alias("total_pnl"),
         F.count_if(F.col("status") == F.lit("RUNNING")).alias("active_bots"),
         F.sum(trades).cast("long").alias("total_trades"),
-        F.try_divide(F.sum(F.coalesce("win_rate", F.lit(0)) * trades), F.sum(trades)).cast("double").alias("win_rate"),
+        F.try_divide(
+            F.sum(F.coalesce("win_rate", F.lit(0)) * trades).cast("double"), F.sum(trades).cast("double")
+        ).alias("win_rate"),
     )

@@ -60,3 +60,12 @@ def bot_stats(spark: SparkSession, location: str) -> DataFrame:
 def fleet_metrics(spark: SparkSession, location: str) -> DataFrame:
     (bots,) = _read(spark, location, "bots")
     return metrics.fleet_metrics(bots)
+
+
+def bots_with_accounts(spark: SparkSession, location: str) -> DataFrame:
+    """Every bot with the name of its linked account, or NULL."""
+    bots, accounts = _read(spark, location, "bots", "accounts")
+    return entities.bots_with_accounts(bots, accounts).select(
+        "id", "user_id", "name", "strategy", "status", "win_rate", "profit_factor", "trades",
+        "initial_holding", "holding", "account_id", "account_name", "created_at", "updated_at",
+    )

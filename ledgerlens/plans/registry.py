@@ -58,4 +58,5 @@ JOBS = {
     "delete_bots": maintenance_jobs.delete_bots,
     "bot_stats": entity_jobs.bot_stats,
     "fleet_metrics": entity_jobs.fleet_metrics,
+    "bots_with_accounts": entity_jobs.bots_with_accounts,
 }
