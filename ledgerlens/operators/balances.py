@@ -11,8 +11,9 @@ account.  A single scan therefore yields the latest snapshot, the day close and
 and year openings together.
 
 The period anchors are global: any account's rows, active or not, move them for
-everyone.  They are one aggregate row, computed first and applied as literals, so the
-time ranges of the baseline periods reach the Parquet scan as pushed filters.
+everyone.  They are resolved first, by probing narrow time ranges backwards, and applied
+as literals, so the time ranges of the baseline periods reach the Parquet scan as pushed
+filters.
 
 A snapshot with a NULL ``recorded_at`` counts as the newest for "latest" picks and
 belongs to no calendar period.  Rows later than ``as_of`` are ignored throughout.
@@ -105,9 +106,46 @@ def period_anchors(balances: DataFrame, as_of) -> DataFrame:
 
 
 def resolve_anchors(balances: DataFrame, as_of) -> PeriodAnchors:
-    """Evaluate :func:`period_anchors` (a single aggregate row) for use as literals."""
-    row = period_anchors(balances, as_of).first()
-    return PeriodAnchors(as_of=as_utc(as_of), day=row["day_anchor"], month=row["month_anchor"], year=row["year_anchor"])
+    """The anchors of :func:`period_anchors`, found by probing backwards in time.
+
+    Each anchor is "the latest period with data before a bound", so instead of one
+    aggregate over the whole time column, narrow time ranges are probed first: the day
+    before ``as_of``'s day, then the month before it, and only then everything older.
+    The month and year anchors only need to know whether any row exists before a bound,
+    which ``isEmpty`` answers from the first matching row.  Every probe is a pushed range
+    filter, so on a time-partitioned or time-sorted table the usual case reads one day of
+    one column.  All bounds are at or before ``as_of``, so later rows never count.
+    """
+    as_of = as_utc(as_of)
+    day_start, month_start, year_start = _period_starts(as_of)
+    ts = F.col("recorded_at")
+
+    def latest_day_before(hi: dt.datetime, lo: dt.datetime | None) -> dt.date | None:
+        rows = balances.where(ts < ts_lit(hi))
+        if lo is not None:
+            rows = rows.where(ts >= ts_lit(lo))
+        # the UTC date is taken in Spark, not from a driver-side datetime
+        return rows.agg(F.to_date(F.max(ts)).alias("day")).first()["day"]
+
+    def any_between(lo: dt.datetime | None, hi: dt.datetime) -> bool:
+        rows = balances.where(ts < ts_lit(hi))
+        if lo is not None:
+            rows = rows.where(ts >= ts_lit(lo))
+        return not rows.select(ts).isEmpty()
+
+    day = None
+    for lo in (day_start - dt.timedelta(days=1), day_start - dt.timedelta(days=32), None):
+        day = latest_day_before(day_start, lo)
+        if day is not None:
+            break
+    month = _add_months(month_start.date(), -1) if any_between(None, month_start) else month_start.date()
+    previous_year = dt.datetime(year_start.year - 1, 1, 1, tzinfo=UTC)
+    if any_between(previous_year, year_start):
+        year = previous_year.date()
+    else:
+        older = latest_day_before(previous_year, None)
+        year = dt.date(older.year, 1, 1) if older is not None else year_start.date()
+    return PeriodAnchors(as_of=as_of, day=day, month=month, year=year)
 
 
 def _snapshot() -> Column:

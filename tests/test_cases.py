@@ -292,3 +292,11 @@ def test_first_come_walks_chains_in_seq_order(spark):
     table, rejects = maintenance.insert_users(users, changes, "2025-03-31 23:59:59")
     assert sorted(r["id"] for r in table.collect()) == [10, 11]
     assert [r["seq"] for r in rejects.collect()] == [2]
+
+
+@pytest.mark.parametrize("as_of", ["2024-03-15 12:00", "2024-03-17 12:00", "2024-05-10 12:00", "2026-01-05 12:00", "2023-03-01 12:00", "2023-03-01 00:00", "2022-01-01 00:00"])
+def test_probed_anchors_equal_the_aggregate(returns_tables, as_of):
+    _, _, history = returns_tables
+    row = balances.period_anchors(history, as_of).first()
+    probed = balances.resolve_anchors(history, as_of)
+    assert (probed.day, probed.month, probed.year) == (row["day_anchor"], row["month_anchor"], row["year_anchor"])
