@@ -300,3 +300,10 @@ def test_probed_anchors_equal_the_aggregate(returns_tables, as_of):
     row = balances.period_anchors(history, as_of).first()
     probed = balances.resolve_anchors(history, as_of)
     assert (probed.day, probed.month, probed.year) == (row["day_anchor"], row["month_anchor"], row["year_anchor"])
+
+
+def test_value_too_large_for_a_balance_is_refused_not_fatal(spark):
+    replies = _replies(spark, [_price(1, "99999999.00000000", "2024-01-01 10:00"), _margin(2, "9999999999.00000000", "0", "2024-01-01 10:01")])
+    margins = replies.where(F.col("endpoint") == "margin")
+    row = exchange.value_accounts(margins, exchange.price_ticks(replies), 3600).first()
+    assert (row["total_balance_usd"], row["reason"]) == (None, "bad_amount")
