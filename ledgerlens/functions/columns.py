@@ -35,11 +35,6 @@ def nonempty(col: Column) -> Column:
     return F.when(col != F.lit(""), col)
 
 
-def parse_amount(col: Column, dtype: T.DecimalType = T.DecimalType(18, 8)) -> Column:
-    """A numeric string as an exact decimal; NULL when empty, missing or not a number."""
-    return F.when(col != F.lit(""), col.try_cast(dtype))
-
-
 def amount_or_zero(col: Column, dtype: T.DecimalType = T.DecimalType(18, 8)) -> Column:
     """Parsed amount; 0 when empty or missing; NULL when present but unparsable."""
     return F.when(col.isNull() | (col == F.lit("")), F.lit(0).cast(dtype)).otherwise(col.try_cast(dtype))

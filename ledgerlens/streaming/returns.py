@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlens.functions.columns import ts_lit
 from ledgerlens.operators import balances
 from ledgerlens.operators.exchange import live_total, margin_outcomes, value_outcomes
-from ledgerlens.streaming.sinks import read_batches, write_batch
+from ledgerlens.streaming.sinks import in_months, month_window, read_batches, write_batch
 from ledgerlens.streaming.snapshots import TICK_SCHEMA, land_ticks, replies_stream
 
 REFRESH = "30 seconds"
@@ -83,13 +83,16 @@ def returns_stream(
     def refresh(state: DataFrame, batch_id: int) -> None:
         current = tables()
         outcomes = state.select("account_id", *[F.col(f"latest.{c}").alias(c) for c in ("id", "base_url", "fetched_at", "assets", "liabilities", "reason")])
-        ticks = read_batches(spark, ticks_path, TICK_SCHEMA)
+        outcomes = outcomes.persist()
+        # only the fetch months the latest replies can need are read
+        ticks = in_months(read_batches(spark, ticks_path, TICK_SCHEMA), month_window(outcomes, max_age_seconds // 86400 + 1))
         valued = value_outcomes(outcomes, ticks, max_age_seconds, prune_ticks=True)
         live = live_total(current["users"], current["accounts"], valued)
         report = balances.period_returns(
             current["users"], current["accounts"], current["balance_history"], as_of, current=live, anchors=anchors
         )
         write_batch(report, result_path, batch_id)
+        outcomes.unpersist()
 
     writer = latest.writeStream.outputMode("complete").foreachBatch(refresh)
     return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": REFRESH})).start()

@@ -27,10 +27,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlens.operators.exchange import _bucket, margin_outcomes, price_ticks, value_outcomes
+from ledgerlens.operators.exchange import margin_outcomes, price_ticks, time_bucket, value_outcomes
 from ledgerlens.operators.snapshots import balance_snapshots
 from ledgerlens.sources.schemas import AMOUNT, API_RESPONSES, MONEY
-from ledgerlens.streaming.sinks import read_batches, write_batch
+from ledgerlens.streaming.sinks import fetch_month, in_months, month_window, read_batches, write_batch
 
 DEDUP_DELAY = "10 minutes"
 
@@ -71,29 +71,9 @@ def replies_stream(spark: SparkSession, source: str, files_per_batch: int = 16,
     )
 
 
-def _month(col):
-    return F.trunc(F.to_date(col), "month")
-
-
-def _month_window(df: DataFrame, days_before: int = 0, days_after: int = 0) -> tuple | None:
-    """First and last fetch month ``df`` can touch (from one aggregate row), widened by days."""
-    row = df.agg(F.min("fetched_at").alias("lo"), F.max("fetched_at").alias("hi")).first()
-    if row["lo"] is None:
-        return None
-    lo = F.trunc(F.date_sub(F.to_date(F.lit(row["lo"])), days_before), "month")
-    hi = F.trunc(F.date_add(F.to_date(F.lit(row["hi"])), days_after), "month")
-    return lo, hi
-
-
-def _between(df: DataFrame, window) -> DataFrame:
-    if window is None:
-        return df.limit(0)
-    return df.where(F.col("fetched_month").between(window[0], window[1]))
-
-
 def land_ticks(batch: DataFrame, ticks_path: str, batch_id: int) -> DataFrame:
     """Append the batch's typed price ticks; return them."""
-    ticks = price_ticks(batch).withColumn("fetched_month", _month("fetched_at"))
+    ticks = price_ticks(batch).withColumn("fetched_month", fetch_month("fetched_at"))
     write_batch(ticks, ticks_path, batch_id, ("fetched_month",))
     return ticks
 
@@ -123,26 +103,28 @@ def snapshot_stream(
         batch = batch.persist()
         new_ticks = land_ticks(batch, paths["ticks"], batch_id)
         margins = margin_outcomes(batch.where(F.col("endpoint") == "margin").dropDuplicates(["id"]))
-        margins = margins.withColumn("fetched_month", _month("fetched_at")).persist()
+        margins = margins.withColumn("fetched_month", fetch_month("fetched_at")).persist()
         write_batch(margins, paths["margins"], batch_id, ("fetched_month",))
         # earlier replies still waiting for a price whose buckets just received ticks
-        waiting = read_batches(spark, paths["rejects"], REJECT_SCHEMA).where(F.col("reason") == "no_price")
+        # only the fetch months the new ticks can price are read
+        reach = month_window(new_ticks, 0, age_days)
+        waiting = in_months(read_batches(spark, paths["rejects"], REJECT_SCHEMA), reach).where(F.col("reason") == "no_price")
         tick_buckets = new_ticks.select(
-            "base_url", F.explode(F.array(_bucket(F.col("fetched_at"), max_age_seconds), _bucket(F.col("fetched_at"), max_age_seconds) + 1)).alias("bucket")
+            "base_url", F.explode(F.array(time_bucket(F.col("fetched_at"), max_age_seconds), time_bucket(F.col("fetched_at"), max_age_seconds) + 1)).alias("bucket")
         ).distinct()
-        stored = _between(read_batches(spark, paths["margins"], OUTCOME_SCHEMA), _month_window(new_ticks, 0, age_days))
+        stored = in_months(read_batches(spark, paths["margins"], OUTCOME_SCHEMA), reach)
         retry = (
             stored.join(waiting.select("id"), "id", "left_semi")
-            .withColumn("bucket", _bucket(F.col("fetched_at"), max_age_seconds))
+            .withColumn("bucket", time_bucket(F.col("fetched_at"), max_age_seconds))
             .join(tick_buckets, ["base_url", "bucket"], "left_semi")
             .drop("bucket")
         )
         todo = margins.unionByName(retry).dropDuplicates(["id"]).persist()
-        ticks = _between(read_batches(spark, paths["ticks"], TICK_SCHEMA), _month_window(todo, age_days))
+        ticks = in_months(read_batches(spark, paths["ticks"], TICK_SCHEMA), month_window(todo, age_days))
         valued = value_outcomes(todo.drop("fetched_month"), ticks, max_age_seconds, prune_ticks=True)
         snaps, rejects = balance_snapshots(valued, accounts())
         write_batch(snaps.withColumn("recorded_date", F.to_date("recorded_at")), paths["balance_history"], batch_id, ("recorded_date",))
-        write_batch(rejects.withColumn("fetched_month", _month("fetched_at")), paths["rejects"], batch_id, ("fetched_month",))
+        write_batch(rejects.withColumn("fetched_month", fetch_month("fetched_at")), paths["rejects"], batch_id, ("fetched_month",))
         for df in (todo, margins, batch):
             df.unpersist()
 
