@@ -169,7 +169,9 @@ def purge_expired_rows(spark: SparkSession, location: str, cutoff=RETENTION_CUTO
     for name, (df, ts_col, date_col) in specs.items():
         path = os.path.join(target, name)
         dated = df.withColumn(date_col, F.to_date(ts_col))
-        dated.repartition(date_col).sortWithinPartitions(ts_col).write.mode("overwrite").partitionBy(date_col).parquet(path)
+        # no shuffle: the writer sorts each task's rows by date, and time-ordered input
+        # gives each task few dates
+        dated.write.mode("overwrite").partitionBy(date_col).parquet(path)
         _expire_own_partitions(spark, path, date_col, ts_col, cutoff, df.schema)
         paths[name] = path
     return _counts(spark, {n: s[0] for n, s in specs.items()}, paths, {n: s[0].schema for n, s in specs.items()})

@@ -3,7 +3,8 @@
 Plain Parquet folders cannot be updated in place, so every job that changes a table
 writes the new version to a new location and reports its rejects next to it.  Appends
 to the time-series tables are partitioned by UTC date, so time-bounded reads and
-retention touch only the partitions they need.
+retention touch only the partitions they need.  Appends do not shuffle: rows are sorted
+within each task, and time-ordered input gives each task few dates.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ def append_balances(df: DataFrame, location: str) -> None:
     """Append balance snapshots, partitioned by ``recorded_date`` (UTC)."""
     (
         df.withColumn("recorded_date", F.to_date("recorded_at"))
-        .repartition("recorded_date")
         .sortWithinPartitions("recorded_date", "account_id", "recorded_at")
         .write.mode("append")
         .partitionBy("recorded_date")
@@ -28,7 +28,6 @@ def append_webhook_logs(df: DataFrame, location: str) -> None:
     """Append webhook log rows, partitioned by ``created_date`` (UTC)."""
     (
         df.withColumn("created_date", F.to_date("created_at"))
-        .repartition("created_date")
         .sortWithinPartitions("created_date", "webhook_source", "created_at")
         .write.mode("append")
         .partitionBy("created_date")

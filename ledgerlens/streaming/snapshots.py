@@ -121,11 +121,11 @@ def snapshot_stream(
         )
         todo = margins.unionByName(retry).dropDuplicates(["id"]).persist()
         ticks = in_months(read_batches(spark, paths["ticks"], TICK_SCHEMA), month_window(todo, age_days))
-        valued = value_outcomes(todo.drop("fetched_month"), ticks, max_age_seconds, prune_ticks=True)
+        valued = value_outcomes(todo.drop("fetched_month"), ticks, max_age_seconds, prune_ticks=True).persist()
         snaps, rejects = balance_snapshots(valued, accounts())
         write_batch(snaps.withColumn("recorded_date", F.to_date("recorded_at")), paths["balance_history"], batch_id, ("recorded_date",))
         write_batch(rejects.withColumn("fetched_month", fetch_month("fetched_at")), paths["rejects"], batch_id, ("fetched_month",))
-        for df in (todo, margins, batch):
+        for df in (valued, todo, margins, batch):
             df.unpersist()
 
     writer = replies_stream(spark, source, files_per_batch, file_glob).writeStream.foreachBatch(record)
