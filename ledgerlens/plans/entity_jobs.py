@@ -20,6 +20,7 @@ def _read(spark: SparkSession, location: str, *names: str) -> list[DataFrame]:
 
 
 def user_profiles(spark: SparkSession, location: str) -> DataFrame:
+    """All user profiles without the password hash."""
     (users,) = _read(spark, location, "users")
     return entities.user_profiles(users)
 
@@ -31,6 +32,7 @@ def users_by_email(spark: SparkSession, location: str) -> DataFrame:
 
 
 def active_accounts(spark: SparkSession, location: str) -> DataFrame:
+    """All active exchange accounts, without credentials."""
     (accounts,) = _read(spark, location, "accounts")
     return entities.active_accounts(accounts)
 
@@ -43,21 +45,25 @@ def inactive_accounts(spark: SparkSession, location: str) -> DataFrame:
 
 
 def accounts_with_status(spark: SparkSession, location: str) -> DataFrame:
+    """Active accounts flagged with whether any bot is linked to them."""
     accounts, bots = _read(spark, location, "accounts", "bots")
     return entities.accounts_with_status(accounts, bots)
 
 
 def list_users(spark: SparkSession, location: str) -> DataFrame:
+    """All user profiles with their place in newest-first order."""
     (users,) = _read(spark, location, "users")
     return entities.list_users(users)
 
 
 def bot_stats(spark: SparkSession, location: str) -> DataFrame:
+    """Per bot: link, status, counters and P&L."""
     bots, accounts = _read(spark, location, "bots", "accounts")
     return entities.bot_stats(bots, accounts)
 
 
 def fleet_metrics(spark: SparkSession, location: str) -> DataFrame:
+    """Per user: total bot P&L, running bots, trades and trade-weighted win rate."""
     (bots,) = _read(spark, location, "bots")
     return metrics.fleet_metrics(bots)
 

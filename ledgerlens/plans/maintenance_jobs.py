@@ -36,36 +36,42 @@ def _publish(spark: SparkSession, table: DataFrame, rejects: DataFrame | None, t
 
 
 def insert_users(spark: SparkSession, location: str, as_of=CHANGE_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Users after registering the batch's new users; rejects are written with reasons."""
     users, changes = _read(spark, location, "users", "user_changes")
     table, rejects = maintenance.insert_users(users, changes, as_of)
     return _publish(spark, table, rejects, out_dir or work_dir(spark, "insert_users"), "users")
 
 
 def update_users(spark: SparkSession, location: str, as_of=CHANGE_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Users after the batch's profile updates; rejects are written with reasons."""
     users, changes = _read(spark, location, "users", "user_changes")
     table, rejects = maintenance.update_users(users, changes, as_of)
     return _publish(spark, table, rejects, out_dir or work_dir(spark, "update_users"), "users")
 
 
 def upsert_accounts(spark: SparkSession, location: str, as_of=CHANGE_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Accounts after the batch's creations, applied as an upsert by owner and name."""
     accounts, changes = _read(spark, location, "accounts", "account_changes")
     table, rejects = maintenance.upsert_accounts(accounts, changes, as_of)
     return _publish(spark, table, rejects, out_dir or work_dir(spark, "upsert_accounts"), "accounts")
 
 
 def replace_accounts(spark: SparkSession, location: str, as_of=CHANGE_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Accounts after the batch's full replacements of name, credentials and host."""
     accounts, changes = _read(spark, location, "accounts", "account_changes")
     table, rejects = maintenance.replace_accounts(accounts, changes, as_of)
     return _publish(spark, table, rejects, out_dir or work_dir(spark, "replace_accounts"), "accounts")
 
 
 def patch_accounts(spark: SparkSession, location: str, as_of=CHANGE_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Accounts after the batch's renames and re-hosts of active accounts."""
     accounts, changes = _read(spark, location, "accounts", "account_changes")
     table, rejects = maintenance.patch_accounts(accounts, changes, as_of)
     return _publish(spark, table, rejects, out_dir or work_dir(spark, "patch_accounts"), "accounts")
 
 
 def deactivate_accounts(spark: SparkSession, location: str, as_of=CHANGE_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Accounts after the batch's soft deletes."""
     accounts, changes = _read(spark, location, "accounts", "account_changes")
     table = maintenance.deactivate_accounts(accounts, changes, as_of)
     return _publish(spark, table, None, out_dir or work_dir(spark, "deactivate_accounts"), "accounts")

@@ -36,12 +36,14 @@ def load_validated_tables(spark: SparkSession, location: str, out_dir: str | Non
 
 
 def check_keys(spark: SparkSession, location: str) -> DataFrame:
+    """Duplicate keys and orphaned references across the stored tables."""
     use_utc(spark)
     names = ("users", "accounts", "bots", "balance_history", "webhook_logs", "positions")
     return quality.check_keys({name: read_table(spark, location, name) for name in names})
 
 
 def check_bot_links(spark: SparkSession, location: str) -> DataFrame:
+    """Verdict on the account link of every requested bot creation or update."""
     use_utc(spark)
     changes, accounts, bots = (read_table(spark, location, n) for n in ("bot_changes", "accounts", "bots"))
     return quality.check_bot_links(changes, accounts, bots)

@@ -22,10 +22,12 @@ def _logs(spark: SparkSession, location: str) -> DataFrame:
 
 
 def webhook_stats(spark: SparkSession, location: str, since=WEBHOOK_STATS_SINCE) -> DataFrame:
+    """Per webhook source since ``since``: counts, mean processing time and last request, busiest first."""
     return webhooks.webhook_stats(_logs(spark, location), since)
 
 
 def webhook_page(spark: SparkSession, location: str, limit: int = WEBHOOK_PAGE["limit"], offset: int = WEBHOOK_PAGE["offset"]) -> DataFrame:
+    """One page of webhook logs, newest first."""
     return webhooks.webhook_page(_logs(spark, location), limit, offset)
 
 
@@ -36,12 +38,14 @@ def webhooks_by_source(
     limit: int = WEBHOOK_SOURCE_PAGE["limit"],
     offset: int = WEBHOOK_SOURCE_PAGE["offset"],
 ) -> DataFrame:
+    """One page of webhook logs from one source, newest first."""
     return webhooks.webhooks_by_source(_logs(spark, location), source, limit, offset)
 
 
 def failed_webhooks(
     spark: SparkSession, location: str, limit: int = FAILED_WEBHOOK_PAGE["limit"], offset: int = FAILED_WEBHOOK_PAGE["offset"]
 ) -> DataFrame:
+    """One page of failed webhook logs, newest first."""
     return webhooks.failed_webhooks(_logs(spark, location), limit, offset)
 
 
@@ -53,6 +57,7 @@ def webhooks_between(
     limit: int = WEBHOOK_RANGE_PAGE["limit"],
     offset: int = WEBHOOK_RANGE_PAGE["offset"],
 ) -> DataFrame:
+    """One page of webhook logs within a time range (both ends inclusive), newest first."""
     return webhooks.webhooks_between(_logs(spark, location), start, end, limit, offset)
 
 
