@@ -23,6 +23,27 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(location, name))
 
 
+def import_jdbc(
+    spark: SparkSession, url: str, name: str, properties: dict[str, str], partitions: int, source_table: str | None = None
+) -> DataFrame:
+    """Import table ``name`` from a relational database, read in ``partitions`` parallel ranges of ``id``.
+
+    The id bounds come from one ``min``/``max`` query; Spark then issues one range query
+    per partition, so no single connection reads the whole table.  The rows are conformed
+    to the declared schema.  ``source_table`` names the table in the database when it
+    differs from ``name``.
+    """
+    table = source_table or name
+    bounds = spark.read.jdbc(url, f"(SELECT min(id) AS lo, max(id) AS hi FROM {table}) AS bounds", properties=properties).first()
+    if bounds["lo"] is None:
+        return conform(spark.read.jdbc(url, table, properties=properties), name)
+    rows = spark.read.jdbc(
+        url, table, column="id", lowerBound=int(bounds["lo"]), upperBound=int(bounds["hi"]) + 1,
+        numPartitions=partitions, properties=properties,
+    )
+    return conform(rows, name)
+
+
 def conform(df: DataFrame, name: str, defaults: dict[str, Column] | None = None) -> DataFrame:
     """Bring older or partial data to the current schema of table ``name``.
 
