@@ -50,8 +50,15 @@ def first_come(candidates: DataFrame, groups: list[list[str]]) -> tuple[DataFram
     with one of them; rounds repeat until nothing is pending.  Per-group minima are
     partial aggregations, so a hot key does not gather its rows on one task.
     """
-    checkpoint_root(candidates.sparkSession)
     columns = candidates.columns
+    if len(groups) == 1:
+        # one unique value per change: the first change per value wins, exactly, in one pass
+        group = groups[0]
+        first = candidates.where(_all_present(group)).groupBy(*group).agg(F.min("seq").alias("__first"))
+        marked = candidates.join(first, group, "left")
+        wins = F.col("__first").isNull() | (F.col("__first") == F.col("seq"))
+        return marked.where(wins).select(*columns), marked.where(~wins).select(*columns)
+    checkpoint_root(candidates.sparkSession)
     accepted: list[DataFrame] = []
     rejected: list[DataFrame] = []
     pending = candidates
