@@ -41,3 +41,10 @@ def test_flagship_reads_balances_once_with_partial_aggregation(spark, sf_dir):
     df = JOBS["total_balance"](spark, sf_dir)
     plan = plan_of(df)
     assert plan.count("balance_history.parquet") == 1
+
+
+@pytest.mark.parametrize("name", ["webhook_page", "webhooks_by_source", "failed_webhooks", "webhooks_between"])
+def test_pages_are_top_k_not_a_global_sort(spark, sf_dir, name):
+    plan = plan_of(JOBS[name](spark, sf_dir))
+    assert "TakeOrderedAndProject" in plan
+    assert "rangepartitioning" not in plan.lower()
