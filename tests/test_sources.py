@@ -43,3 +43,21 @@ def test_report_export_round_trip(spark, tmp_path):
     df = spark.createDataFrame([(1, Decimal("1.25"))], "user_id long, total_balance_usd decimal(25,2)")
     back = sinks.export_report(df, str(tmp_path / "report"))
     assert back.schema == df.schema and back.collect() == df.collect()
+
+
+def test_cleaned_logs_round_trip_through_the_stored_layout(spark, sf_dir, tmp_path):
+    import json
+
+    from ledgerlens.operators.webhooks import normalize_webhooks, to_stored_logs
+    from ledgerlens.sources.tables import distinct_by_id
+
+    logs, _ = normalize_webhooks(distinct_by_id(read_table(spark, sf_dir, "webhook_requests")))
+    stored = to_stored_logs(logs)
+    assert [(f.name, f.dataType) for f in stored.schema] == [(f.name, f.dataType) for f in schemas.WEBHOOK_LOGS]
+    path = str(tmp_path / "logs")
+    sinks.append_webhook_logs(stored, path)
+    back = {r["id"]: r for r in spark.read.parquet(path).collect()}
+    for row in logs.collect():
+        assert json.loads(back[row["id"]]["headers"]) == dict(row["headers"])
+        assert json.loads(back[row["id"]]["query_params"]) == dict(row["query_params"])
+    assert len(back) == logs.count()
