@@ -63,26 +63,24 @@ def first_come(candidates: DataFrame, groups: list[list[str]]) -> tuple[DataFram
     rejected: list[DataFrame] = []
     pending = candidates
     while True:
-        pending = pending.checkpoint(eager=True)
-        if pending.isEmpty():
-            break
         flagged = pending
         firsts = []
         for i, group in enumerate(groups):
-            first = (
-                pending.where(_all_present(group))
-                .groupBy(*group)
-                .agg(F.min("seq").alias(f"__first{i}"))
-            )
+            first = pending.where(_all_present(group)).groupBy(*group).agg(F.min("seq").alias(f"__first{i}"))
             flagged = flagged.join(first, group, "left")
             firsts.append(F.col(f"__first{i}").isNull() | (F.col(f"__first{i}") == F.col("seq")))
-        winners = flagged.where(reduce(lambda a, b: a & b, firsts)).select(*columns).checkpoint(eager=True)
+        # one materialisation per round cuts the lineage the next round builds on
+        flagged = flagged.withColumn("__wins", reduce(lambda a, b: a & b, firsts)).checkpoint(eager=True)
+        winners = flagged.where(F.col("__wins")).select(*columns)
         accepted.append(winners)
+        blocked = flagged.where(~F.col("__wins")).select(*columns)
+        if blocked.isEmpty():
+            break
         losers = _union(
-            [pending.join(winners.where(_all_present(g)).select(*g), g, "left_semi") for g in groups]
-        ).join(winners.select("seq"), "seq", "left_anti").dropDuplicates(["seq"])
+            [blocked.join(winners.where(_all_present(g)).select(*g).distinct(), g, "left_semi") for g in groups]
+        ).dropDuplicates(["seq"])
         rejected.append(losers)
-        pending = pending.join(winners.select("seq"), "seq", "left_anti").join(losers.select("seq"), "seq", "left_anti")
+        pending = blocked.join(losers.select("seq"), "seq", "left_anti")
     empty = candidates.limit(0)
     return _union(accepted) or empty, _union(rejected) or empty
 
