@@ -238,23 +238,33 @@ def _per_user(users: DataFrame, accounts: DataFrame, marks: DataFrame, picks: di
     )
 
 
+def latest_per_account(balances: DataFrame, as_of) -> DataFrame:
+    """The newest snapshot per account at ``as_of`` (NULL time newest; ties by larger id).
+
+    A top-1 ``row_number`` filter: Spark keeps one row per account in each task before
+    the shuffle (``WindowGroupLimit``), which measured faster than the struct aggregate
+    when only this one pick is needed.
+    """
+    newest = Window.partitionBy("account_id").orderBy(F.col("recorded_at").desc_nulls_first(), F.col("id").desc())
+    return (
+        until(balances, as_of)
+        .withColumn("__rank", F.row_number().over(newest))
+        .where(F.col("__rank") == 1)
+        .select("id", "account_id", "total_balance_usd", "recorded_at")
+    )
+
+
 def latest_balances(balances: DataFrame, as_of) -> DataFrame:
     """The newest snapshot of every account, active or not, at ``as_of``."""
-    anchors = PeriodAnchors(as_of=as_utc(as_of), day=None, month=dt.date(1970, 1, 1), year=dt.date(1970, 1, 1))
-    marks = account_marks(balances, anchors, latest=True, day=False, month=False, year=False)
-    return marks.select(
-        F.col("latest.id").alias("id"),
-        "account_id",
-        F.col("latest.total_balance_usd").alias("total_balance_usd"),
-        F.col("latest.recorded_at").alias("recorded_at"),
-    )
+    return latest_per_account(balances, as_of)
 
 
 def total_balance(users: DataFrame, accounts: DataFrame, balances: DataFrame, as_of) -> DataFrame:
     """Per user, the sum of every active account's latest snapshot, however old."""
-    anchors = PeriodAnchors(as_of=as_utc(as_of), day=None, month=dt.date(1970, 1, 1), year=dt.date(1970, 1, 1))
-    marks = account_marks(balances, anchors, latest=True, day=False, month=False, year=False)
-    return _per_user(users, accounts, marks, {"latest": "total_balance_usd"})
+    latest = latest_per_account(balances, as_of).select(
+        "account_id", F.struct("recorded_at", "id", "total_balance_usd").alias("latest")
+    )
+    return _per_user(users, accounts, latest, {"latest": "total_balance_usd"})
 
 
 def _labelled(marks: DataFrame, accounts: DataFrame, pick: str) -> DataFrame:
