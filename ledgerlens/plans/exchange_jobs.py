@@ -49,8 +49,9 @@ def margin_holdings(spark: SparkSession, location: str) -> DataFrame:
 def value_accounts(spark: SparkSession, location: str, max_age_seconds: int = MAX_PRICE_AGE_SECONDS) -> DataFrame:
     """Every margin reply valued in USD, or the reason it cannot be."""
     (responses,) = _read(spark, location, "api_responses")
-    replies = distinct_by_id(responses).where(F.col("endpoint") == "margin")
-    return exchange.value_accounts(replies, exchange.price_ticks(responses), max_age_seconds)
+    # parse first, then drop repeated deliveries: the shuffle carries totals, not bodies
+    outcomes = distinct_by_id(exchange.margin_outcomes(responses.where(F.col("endpoint") == "margin")))
+    return exchange.value_outcomes(outcomes, exchange.price_ticks(responses), max_age_seconds)
 
 
 def account_capabilities(spark: SparkSession, location: str, max_age_seconds: int = MAX_PRICE_AGE_SECONDS) -> DataFrame:
