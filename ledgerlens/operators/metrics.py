@@ -20,11 +20,13 @@ from ledgerlens.operators.balances import active_accounts_of
 def daily_closes(balances: DataFrame, as_of) -> DataFrame:
     """Per account and UTC day, the last snapshot of the day (ties by larger id)."""
     ts = F.col("recorded_at")
+    last = Window.partitionBy("account_id", "day").orderBy(ts.desc(), F.col("id").desc())
     return (
         balances.where(ts <= ts_lit(as_of))
-        .groupBy("account_id", F.to_date(ts).alias("day"))
-        .agg(F.max(F.struct(ts, F.col("id"), F.col("total_balance_usd"))).alias("close"))
-        .select("account_id", "day", F.col("close.total_balance_usd").alias("close"))
+        .withColumn("day", F.to_date(ts))
+        .withColumn("__rank", F.row_number().over(last))
+        .where(F.col("__rank") == 1)
+        .select("account_id", "day", F.col("total_balance_usd").alias("close"))
     )
 
 
