@@ -26,11 +26,13 @@ from ledgerlens.llm.texts import per_text, sum_vectors
 
 BLOCK_PASSAGES = 5000
 PASSAGE_WORDS = 64
+MIN_PASSAGE_WORDS = 5  # shorter items occur by chance and are not searched
 RANK = 256
 OVERSAMPLING = 16
 POWER_ROUNDS = 2
 WINDOW_WORDS = 32  # half a window; windows overlap by half
 COMMON_SHARE = 0.05  # words in more of the documents than this do not make candidates
+COMMON_DOCUMENTS = 50  # but words in this few documents always do
 MIN_TERMS = 2
 MIN_COSINE = 0.4
 MIN_COVER = 0.3  # of the passage's length in the latent space
@@ -63,8 +65,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``first_word`` is about where the best match starts, ``overlap`` the share of the
     passage's words in the common subsequence, ``similarity`` the latent cosine.  The answer
-    is column ``answer`` of the benchmark where there is one, else the passage's rarest
-    words.  Null and empty texts match nothing; repeated rows give repeated matches.
+    is column ``answer`` of the benchmark where there is one, else the passage's last quarter.  Null and empty texts match nothing; repeated rows give repeated matches.
     """
     texts = documents.where("text IS NOT NULL").select("doc_id", "text")
     ids = [f"{name} {table.schema[name].dataType.simpleString()}" for table, name in ((documents, "doc_id"), (benchmark, "item_id"))]
@@ -94,10 +95,11 @@ def _passage_blocks(texts: DataFrame, benchmark: DataFrame) -> Iterator[Passages
 def prepare(texts: DataFrame, items: DataFrame) -> Passages | None:
     """Cut a block of the benchmark to passages, weigh its words over all texts, and fit the latent space."""
     rows = [
-        (row["item_id"], words[first : first + PASSAGE_WORDS], words_of(row["answer"]))
+        (row["item_id"], words[len(words) * part // parts : len(words) * (part + 1) // parts], words_of(row["answer"]))
         for row in items.collect()
         for words in [words_of(row["text"])]
-        for first in range(0, len(words), PASSAGE_WORDS)
+        for parts in [-(-len(words) // PASSAGE_WORDS)]
+        for part in range(parts if len(words) >= MIN_PASSAGE_WORDS else 0)
     ]
     if not rows:
         return None
@@ -105,12 +107,12 @@ def prepare(texts: DataFrame, items: DataFrame) -> Passages | None:
     documents, frequency = _document_frequencies(texts, terms)
     idf = np.log((documents + 1) / (frequency + 1)) + 1e-3
     words = [np.array([terms[word] for word in part]) for _, part, _ in rows]
-    weights = np.where(frequency <= COMMON_SHARE * documents, idf, 0.0)
+    weights = np.where(frequency <= max(COMMON_DOCUMENTS, COMMON_SHARE * documents), idf, 0.0)
     for part in words:  # a passage of common words only is searched by its rarest ones
         rarest = np.unique(part)[np.argsort(-idf[np.unique(part)], kind="stable")][: MIN_TERMS + 2]
         weights[rarest] = idf[rarest]
     answers = [
-        np.array([terms[word] for word in answer], np.int64) if answer else np.unique(part)[np.argsort(-idf[np.unique(part)], kind="stable")][:5]
+np.array([terms[word] for word in answer], np.int64) if answer else part[-max(3, part.size // 4) :]
         for part, (_, _, answer) in zip(words, rows)
     ]
     directions = latent_directions(texts.sparkSession.createDataFrame([(part.tolist(),) for part in words], "terms array<long>"), weights)

@@ -3,7 +3,7 @@
 Patterns give candidate spans.  Three labelers vote on each: one on its exact shape, one by
 lists of known values, one by the words before it.  Expectation-maximisation estimates how
 reliable each labeler is, without any true labels, and its posteriors train a logistic
-classifier of spans over the votes and the kind.
+classifier of spans over the votes.
 
 Spans of the base kinds (email, ip, card, phone) pass fixed checks and always stay; spans of
 the further kinds stay when the classifier accepts them.  Positions count code points, the
@@ -39,7 +39,7 @@ SHAPES = {
     "ip": r"^[1-9]",
     "card": r"^[3-6]",
     "phone": r"^\+[0-9]{1,3}[ (.-]",
-    "secret": r"^(?:[0-9a-f]{32,}|(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9]).{20,}|[A-Z0-9]{20,})$",
+    "secret": r"^(?:[0-9a-f]{32,}|(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])[A-Za-z0-9+=]{20,}|[A-Z0-9]{20,})$",
     "iban": r"^(?:[A-Z0-9]{4} )+|^[A-Z0-9]+$",
     "ssn": r"^(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)",
 }
@@ -70,6 +70,7 @@ CONTEXT_LENGTH = 32
 
 EM_ROUNDS = 30
 CLASSIFIER_STEPS = 300
+WEIGHT_DECAY = 0.01
 
 
 def _luhn(digits: Column) -> Column:
@@ -136,14 +137,13 @@ def candidates(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """Logistic weights of the votes and of each kind."""
+    """Logistic weights of the votes, shared by all kinds so that common ones teach rare ones."""
 
     votes: dict[str, float]
-    kinds: dict[str, float]
+    bias: float
 
     def probability(self, span: Column) -> Column:
-        bias = F.coalesce(*(F.when(span["kind"] == kind, F.lit(weight)) for kind, weight in self.kinds.items()))
-        total = sum((span[name] * F.lit(weight) for name, weight in self.votes.items()), bias)
+        total = sum((span[name] * F.lit(weight) for name, weight in self.votes.items()), F.lit(self.bias))
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-total))
 
 
@@ -162,45 +162,43 @@ def fit(found: DataFrame) -> SpanClassifier:
 
 
 def _estimate(patterns: list[tuple[str, list[int], int]]) -> list[float]:
-    """Posterior of each vote pattern by expectation-maximisation over labelers' reliabilities."""
-    prior = {kind: 0.5 for kind in PATTERNS}
-    # Chance of each vote for personal data and for anything else, to begin with: better than a guess.
-    chances = {name: ({1: 0.6, 0: 0.25, -1: 0.15}, {1: 0.15, 0: 0.25, -1: 0.6}) for name in LABELERS}
+    """Posterior of each vote pattern, by expectation-maximisation over labelers' reliabilities.
+
+    A labeler that votes is right with its own probability, whatever the kind.
+    """
+    prior, right = dict.fromkeys(PATTERNS, 0.5), dict.fromkeys(LABELERS, 0.7)
     posteriors: list[float] = []
     for _ in range(EM_ROUNDS):
         posteriors = []
         for kind, votes, _n in patterns:
             yes, no = prior[kind], 1 - prior[kind]
             for name, vote in zip(LABELERS, votes):
-                yes, no = yes * chances[name][0][vote], no * chances[name][1][vote]
+                if vote:
+                    yes, no = (yes * right[name], no * (1 - right[name])) if vote > 0 else (yes * (1 - right[name]), no * right[name])
             posteriors.append(yes / (yes + no))
         for kind in prior:
             own = [(p, n) for p, (k, _v, n) in zip(posteriors, patterns) if k == kind]
             prior[kind] = (1 + sum(p * n for p, n in own)) / (2 + sum(n for _p, n in own))
         for place, name in enumerate(LABELERS):
-            for side in (0, 1):
-                mass = {vote: 1.0 for vote in (1, 0, -1)}
-                for p, (_k, votes, n) in zip(posteriors, patterns):
-                    mass[votes[place]] += n * (p if side == 0 else 1 - p)
-                chances[name][side].update({vote: m / sum(mass.values()) for vote, m in mass.items()})
+            cast = [(p if votes[place] > 0 else 1 - p, n) for p, (_k, votes, n) in zip(posteriors, patterns) if votes[place]]
+            right[name] = (7 + sum(p * n for p, n in cast)) / (10 + sum(n for _p, n in cast))
     return posteriors
 
 
 def _train_classifier(patterns: list[tuple[str, list[int], int]], posteriors: list[float]) -> SpanClassifier:
     """Logistic regression on the posteriors, each vote pattern weighted by the root of its count."""
-    votes, kinds = {name: 1.0 for name in LABELERS}, {kind: 0.0 for kind in PATTERNS}
+    votes, bias = {name: 1.0 for name in LABELERS}, 0.0
     total = sum(math.sqrt(n) for _k, _v, n in patterns) or 1.0
     for _ in range(CLASSIFIER_STEPS):
-        vote_steps, kind_steps = dict.fromkeys(votes, 0.0), dict.fromkeys(kinds, 0.0)
-        for (kind, cast, n), target in zip(patterns, posteriors):
-            logit = kinds[kind] + sum(votes[name] * vote for name, vote in zip(LABELERS, cast))
+        steps, bias_step = {name: -WEIGHT_DECAY * weight for name, weight in votes.items()}, -WEIGHT_DECAY * bias
+        for (_kind, cast, n), target in zip(patterns, posteriors):
+            logit = bias + sum(votes[name] * vote for name, vote in zip(LABELERS, cast))
             error = (target - 1 / (1 + math.exp(-logit))) * math.sqrt(n) / total
-            kind_steps[kind] += error
+            bias_step += error
             for name, vote in zip(LABELERS, cast):
-                vote_steps[name] += error * vote
-        votes = {name: weight + vote_steps[name] for name, weight in votes.items()}
-        kinds = {kind: weight + kind_steps[kind] for kind, weight in kinds.items()}
-    return SpanClassifier(votes, kinds)
+                steps[name] += error * vote
+        votes, bias = {name: weight + steps[name] for name, weight in votes.items()}, bias + bias_step
+    return SpanClassifier(votes, bias)
 
 
 def accepted(spans: Column, classifier: SpanClassifier) -> Column:

@@ -55,7 +55,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 def _arrays(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     ids = table["vec_id"].to_numpy()
     values = table["components"].combine_chunks()
-    return ids, np.asarray(values.flatten(), np.int64).reshape(len(ids), -1)
+    return ids, np.asarray(values.flatten(), np.int64).reshape(len(ids), len(values.flatten()) // max(1, len(ids)))
 
 
 def _search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
