@@ -18,6 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     written to the shared folder.
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = stored(edges, "components")
     before = None
     while True:
         edges = stored(_hang_smaller(_hang_larger(edges)), "components")
