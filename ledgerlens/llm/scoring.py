@@ -31,7 +31,7 @@ HIDDEN = 32
 ROUNDS = 2
 BATCH = 1024
 LEARNING_RATE = 0.1
-_EDGE = CLASSES  # stands for places before and after the text
+_PADDING = np.full(SIDE, CLASSES, np.uint8)  # stands for places before and after the text
 
 
 def buckets(text: bytes) -> np.ndarray:
@@ -67,7 +67,7 @@ def group_words(counts: np.ndarray) -> WordClasses:
     """The most frequent buckets are classes of their own; the rest share classes of equal mass."""
     smoothed = counts + 0.5
     order = np.argsort(-smoothed, kind="stable")
-    of_bucket = np.empty(BUCKETS, np.int64)
+    of_bucket = np.empty(BUCKETS, np.uint8)
     of_bucket[order[:OWN_CLASSES]] = np.arange(OWN_CLASSES)
     rest = order[OWN_CLASSES:]
     mass = np.cumsum(smoothed[rest])
@@ -94,35 +94,37 @@ class WindowNetwork:
     def initial(cls) -> WindowNetwork:
         return cls(np.random.default_rng(7).normal(0, 0.1, cls.SIZE))
 
-    def log_probabilities(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden values and log-probabilities of all classes for each row of context classes."""
+    def predict(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hidden values and class probabilities for each row of context classes."""
         hidden = self.bias + self.context[0][around[:, 0]]
         for place in range(1, 2 * SIDE):
             hidden += self.context[place][around[:, place]]
         np.tanh(hidden, out=hidden)
-        logits = hidden @ self.output + self.output_bias
-        logits -= logits.max(axis=1, keepdims=True)
-        return hidden, logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+        chances = hidden @ self.output
+        chances += self.output_bias
+        chances -= chances.max(axis=1, keepdims=True)
+        np.exp(chances, out=chances)
+        chances /= chances.sum(axis=1, keepdims=True)
+        return hidden, chances
 
     def learn(self, around: np.ndarray, classes: np.ndarray) -> None:
         """One step of gradient descent on the mean log-loss of a batch."""
-        hidden, log_probabilities = self.log_probabilities(around)
-        error = np.exp(log_probabilities)
+        hidden, error = self.predict(around)
         error[np.arange(classes.size), classes] -= 1
-        error *= LEARNING_RATE * np.sqrt(classes.size) / classes.size
+        error *= LEARNING_RATE / np.sqrt(classes.size)
         back = (error @ self.output.T) * (1 - hidden * hidden)
         self.output -= hidden.T @ error
         self.output_bias -= error.sum(axis=0)
         self.bias -= back.sum(axis=0)
         for place in range(2 * SIDE):
-            chosen = np.zeros((classes.size, CLASSES + 1), np.float32)
-            chosen[np.arange(classes.size), around[:, place]] = 1
-            self.context[place] -= chosen.T @ back
+            order = np.argsort(around[:, place], kind="stable")
+            seen, firsts = np.unique(around[order, place], return_index=True)
+            self.context[place][seen] -= np.add.reduceat(back[order], firsts, axis=0)
 
 
 def contexts(classes: np.ndarray) -> np.ndarray:
     """For each word the classes of the words up to ``SIDE`` places before and after it."""
-    padded = np.concatenate((np.full(SIDE, _EDGE), classes, np.full(SIDE, _EDGE)))
+    padded = np.concatenate((_PADDING, classes, _PADDING))
     places = [*range(SIDE), *range(SIDE + 1, 2 * SIDE + 1)]
     return np.stack([padded[place : place + classes.size] for place in places], axis=1)
 
@@ -172,9 +174,10 @@ def pseudo_likelihood(network: WindowNetwork, words: WordClasses) -> Callable[[C
         classes = words.of_bucket[found]
         around = contexts(classes)
         total = float(words.log_share[found].sum())
-        for first in range(0, found.size, 16 * BATCH):
-            part = classes[first : first + 16 * BATCH]
-            total += float(network.log_probabilities(around[first : first + 16 * BATCH])[1][np.arange(part.size), part].sum(dtype=float))
+        for first in range(0, found.size, BATCH):
+            part = classes[first : first + BATCH]
+            chances = network.predict(around[first : first + BATCH])[1][np.arange(part.size), part]
+            total += float(np.log(np.maximum(chances, 1e-30)).sum(dtype=float))
         return found.size, total, total / found.size
 
     return per_text(score, n_words="bigint", log_likelihood="double", per_word="double")

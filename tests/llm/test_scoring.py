@@ -22,7 +22,7 @@ def test_probabilities_sum_to_one():
     shares = np.bincount(words.of_bucket, np.exp(words.log_share), CLASSES)
     assert np.allclose(shares, 1)
     around = contexts(words.of_bucket[buckets(b"a b c d")])
-    assert np.allclose(np.exp(WindowNetwork.initial().log_probabilities(around)[1]).sum(axis=1), 1, atol=1e-4)
+    assert np.allclose(WindowNetwork.initial().predict(around)[1].sum(axis=1), 1, atol=1e-4)
 
 
 def test_odd_texts(odd_documents, no_documents):
