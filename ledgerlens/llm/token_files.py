@@ -23,7 +23,8 @@ from ledgerlens.llm.texts import stored, sum_vectors
 from ledgerlens.llm.tokenizing import encoder
 
 END_ID = 0
-BLOCK_TOKENS = 1 << 20
+BLOCK_TOKENS = 1 << 19
+CACHED_WORDS = 400_000  # fewer than by default: the sort of whole texts needs memory too
 
 _RAW = "part int, part_start long, doc_ids array<long>, lengths array<long>, ids binary"
 _CODED = (
@@ -38,6 +39,7 @@ def _tokenize(documents: DataFrame, vocabulary: str, end_id: int, block_tokens:
     end = end_id.to_bytes(4, "little")
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = encoder(vocabulary, CACHED_WORDS).encode
         part, start, doc_ids, texts, size = TaskContext.get().partitionId(), 0, [], [], 0
 
         def block() -> pa.RecordBatch:
@@ -49,7 +51,7 @@ def _tokenize(documents: DataFrame, vocabulary: str, end_id: int, block_tokens:
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 doc_ids.append(doc_id)
-                texts.append(encoder(vocabulary).encode(text.as_py()) + end)
+                texts.append(encode(text.as_py()) + end)
                 size += len(texts[-1]) // 4
                 if size >= block_tokens:
                     yield block()

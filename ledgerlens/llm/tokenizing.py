@@ -12,39 +12,49 @@ import re
 from array import array
 from functools import lru_cache
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 1_500_000
 
-# White space by the Unicode property; before a space it may belong to the same token.
-_SPACES = [chr(p) for p in (*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
-_ASCII_RUNS = [space + " " for space in _SPACES if space < "\x80"]
-_OTHER_RUNS = [space + " " for space in _SPACES if space >= "\x80"]
 _SINGLE = re.compile(r"(?<=\S) ")
 
 
+class _SpaceRun(Exception):
+    """A text has white space next to a space."""
+
+
 class TextEncoder:
     """Encodes texts with one tokenizer; ids come as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, vocabulary: str) -> None:
+    def __init__(self, vocabulary: str, cached_words: int = CACHED_WORDS) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(vocabulary)
+        self._cached_words = cached_words
         self._words: dict[str, bytes] = {}
+        self._spaced: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
-        runs = any(run in text for run in _ASCII_RUNS) or not text.isascii() and any(run in text for run in _OTHER_RUNS)
-        words = _SINGLE.split(text) if runs else text.split(" ")
-        first = self._ids([words[0]])[0] if words[0] else b""
-        rest = words[1:]
         try:
-            return first + b"".join(map(self._words.__getitem__, rest))
+            first, *rest = text.split(" ")
+            return self._joined(first, rest, self._words)
+        except _SpaceRun:
+            first, *rest = _SINGLE.split(text)
+            return self._joined(first, rest, self._spaced)
+
+    def _joined(self, first: str, rest: list[str], known: dict[str, bytes]) -> bytes:
+        """Ids of the first part and of the others, each with the space before it."""
+        start = self._ids([first])[0] if first else b""
+        try:
+            return start + b"".join(map(known.__getitem__, rest))
         except KeyError:
-            new = [word for word in set(rest) if word not in self._words]
+            new = [word for word in set(rest) if word not in known]
+            # Several spaces in a row can form one token, so such texts are cut more carefully.
+            if known is self._words and any(not word or word[0].isspace() for word in new):
+                raise _SpaceRun from None
             ids = dict(zip(new, self._ids([" " + word for word in new])))
-            if len(self._words) < CACHED_WORDS:
-                self._words.update(ids)
-                ids = self._words
-            return first + b"".join([ids[word] if word in ids else self._words[word] for word in rest])
+            if len(known) < self._cached_words:
+                known.update(ids)
+            return start + b"".join([ids[word] if word in ids else known[word] for word in rest])
 
     def _ids(self, parts: list[str]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)
@@ -52,9 +62,9 @@ class TextEncoder:
 
 
 @lru_cache(2)
-def encoder(vocabulary: str) -> TextEncoder:
+def encoder(vocabulary: str, cached_words: int = CACHED_WORDS) -> TextEncoder:
     """The worker's encoder for a tokenizer file's content."""
-    return TextEncoder(vocabulary)
+    return TextEncoder(vocabulary, cached_words)
 
 
 def read_vocabulary(name: str, folder: str | None = None) -> str:
