@@ -340,7 +340,11 @@ def period_returns(
     One scan of ``balances`` feeds all four picks.
     """
     anchors = anchors or resolve_anchors(balances, as_of)
-    marks = account_marks(balances, anchors, latest=current is None)
+    return returns_from_marks(users, accounts, account_marks(balances, anchors, latest=current is None), current)
+
+
+def returns_from_marks(users: DataFrame, accounts: DataFrame, marks: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    """:func:`period_returns` from picks made earlier with :func:`account_marks`."""
     picks = {"day_close": "day_base", "month_open": "month_base", "year_open": "year_base"}
     if current is None:
         picks = {"latest": "total_balance_usd", **picks}

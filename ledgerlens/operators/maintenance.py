@@ -242,7 +242,8 @@ def upsert_accounts(accounts: DataFrame, changes: DataFrame, as_of) -> tuple[Dat
       '' stays ''), margin disabled and active.
     Also rejected: a NULL or empty name or credential ('missing_field'), a value over 255
     characters ('too_long'), an id already used ('id_taken').  Among changes for one owner
-    and name the smallest ``seq`` applies and later ones are conflicts.
+    and name the smallest ``seq`` that is not refused applies; later ones, and later uses of
+    an inserted id, are refused ('conflict' or 'taken_in_batch').
     """
     creates = changes.where(F.col("op") == "create")
     static = F.when(_missing("name", "api_key", "api_secret"), F.lit("missing_field")).when(
@@ -250,19 +251,19 @@ def upsert_accounts(accounts: DataFrame, changes: DataFrame, as_of) -> tuple[Dat
     )
     checked = creates.withColumn("__reason", static)
     valid = checked.where(F.col("__reason").isNull()).select(*changes.columns)
-    first, later = first_come(valid, [["user_id", "name"]])
     stored = accounts.select(
         "user_id", "name", F.col("id").alias("__match_id"), F.col("is_active").alias("__match_active")
     )
-    matched = first.join(stored, ["user_id", "name"], "left")
+    matched = valid.join(stored, ["user_id", "name"], "left")
     inactive = F.coalesce(F.col("__match_active") == F.lit(False), F.lit(False))
-    revive = matched.where(F.col("__match_id").isNotNull() & inactive)
+    revive, later = first_come(matched.where(F.col("__match_id").isNotNull() & inactive), [["user_id", "name"]])
     conflict = matched.where(F.col("__match_id").isNotNull() & ~inactive)
     fresh = matched.where(F.col("__match_id").isNull()).select(*changes.columns)
     used = accounts.select(F.col("id").alias("account_id"))
     free = fresh.join(used, "account_id", "left_anti")
     id_taken = fresh.join(used, "account_id", "left_semi")
-    inserts, id_clash = first_come(free, [["account_id"]])
+    # a refused creation does not stand in the way of later ones
+    inserts, clashing = first_come(free, [["user_id", "name"], ["account_id"]])
     revived = _overlay(
         accounts,
         revive.select(F.col("__match_id").alias("account_id"), "name", "api_key", "api_secret", "base_url"),
@@ -292,7 +293,7 @@ def upsert_accounts(accounts: DataFrame, changes: DataFrame, as_of) -> tuple[Dat
         _rejects(later, "conflict"),
         _rejects(conflict, "conflict"),
         _rejects(id_taken, "id_taken"),
-        _rejects(id_clash, "id_taken"),
+        _rejects(clashing, "taken_in_batch"),
     ])
     return revived.unionByName(inserted), rejects
 
@@ -316,7 +317,7 @@ def replace_accounts(accounts: DataFrame, changes: DataFrame, as_of) -> tuple[Da
     over 255 characters ('too_long'); a name held by another account of the user
     ('name_taken'), also by a lower-``seq`` applied change ('taken_in_batch').
     """
-    replaces, superseded = latest_per_target(changes.where(F.col("op") == "replace"), ["account_id"])
+    replaces, superseded = latest_per_target(changes.where(F.col("op") == "replace"), ["account_id", "user_id"])
     owners = accounts.select(F.col("id").alias("account_id"), "user_id", F.lit(True).alias("__match"))
     reason = (
         F.when(F.col("__match").isNull(), F.lit("not_found"))
@@ -350,7 +351,7 @@ def patch_accounts(accounts: DataFrame, changes: DataFrame, as_of) -> tuple[Data
     ('too_long'); a new name held by another account of the user, inactive ones included
     ('name_taken'), or by a lower-``seq`` applied rename ('taken_in_batch').
     """
-    patches, superseded = latest_per_target(changes.where(F.col("op") == "patch"), ["account_id"])
+    patches, superseded = latest_per_target(changes.where(F.col("op") == "patch"), ["account_id", "user_id"])
     owners = accounts.where(F.col("is_active")).select(
         F.col("id").alias("account_id"), "user_id", F.lit(True).alias("__match"), F.col("name").alias("__old_name")
     )
@@ -508,7 +509,7 @@ def update_bots(bots: DataFrame, accounts: DataFrame, changes: DataFrame, as_of)
     ('not_found'), plus the reasons of :func:`insert_bots` except 'id_taken'; the bot's own
     current link and name never count against it.
     """
-    updates, superseded = latest_per_target(changes.where(F.col("op") == "update"), ["bot_id"])
+    updates, superseded = latest_per_target(changes.where(F.col("op") == "update"), ["bot_id", "user_id"])
     owners = bots.select(F.col("id").alias("bot_id"), "user_id", F.lit(True).alias("__match"))
     checked = (
         _with_link_verdicts(updates, accounts, bots)
@@ -544,7 +545,7 @@ def set_bot_status(bots: DataFrame, changes: DataFrame, as_of) -> tuple[DataFram
     a status outside the four, compared case-sensitively ('bad_status'); no such bot
     ('not_found').
     """
-    statuses, superseded = latest_per_target(changes.where(F.col("op") == "status"), ["bot_id"])
+    statuses, superseded = latest_per_target(changes.where(F.col("op") == "status"), ["bot_id", "user_id"])
     owners = bots.select(F.col("id").alias("bot_id"), "user_id", F.lit(True).alias("__match"))
     checked = statuses.join(owners, ["bot_id", "user_id"], "left").withColumn(
         "__reason",

@@ -63,7 +63,7 @@ def equity_metrics(users: DataFrame, accounts: DataFrame, balances: DataFrame, a
 
 
 def fleet_metrics(bots: DataFrame) -> DataFrame:
-    """Per user: total bot P&L, running bots, total trades and trade-weighted win rate.
+    """Per user: total bot P&L, running bots, total trades and win rate weighted by number of trades.
 
     P&L is ``holding - initial_holding`` with NULLs as 0.  The win rate is NULL when the
     user's bots report no trades.

@@ -24,8 +24,8 @@ MAX_TEXT = 255
 
 # White space as browsers' JavaScript defines it (used by its trim() and \s).
 JS_SPACE = r"\t\n\x0B\f\r \x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}"
-EMAIL_SHAPE = rf"^[^{JS_SPACE}@]+@[^{JS_SPACE}@]+\.[^{JS_SPACE}@]+$"
-BLANK = rf"^[{JS_SPACE}]*$"
+EMAIL_SHAPE = rf"^[^{JS_SPACE}@]+@[^{JS_SPACE}@]+\.[^{JS_SPACE}@]+\z"
+BLANK = rf"^[{JS_SPACE}]*\z"
 
 # Per table: (NOT NULL columns, length-limited columns, non-empty columns).
 _RULES = {

@@ -63,7 +63,7 @@ def bot_stats(spark: SparkSession, location: str) -> DataFrame:
 
 
 def fleet_metrics(spark: SparkSession, location: str) -> DataFrame:
-    """Per user: total bot P&L, running bots, trades and trade-weighted win rate."""
+    """Per user: total bot P&L, running bots, trades and win rate weighted by number of trades."""
     (bots,) = _read(spark, location, "bots")
     return metrics.fleet_metrics(bots)
 

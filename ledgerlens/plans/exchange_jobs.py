@@ -51,7 +51,7 @@ def value_accounts(spark: SparkSession, location: str, max_age_seconds: int = MA
     (responses,) = _read(spark, location, "api_responses")
     # parse first, then drop repeated deliveries: the shuffle carries totals, not bodies
     outcomes = distinct_by_id(exchange.margin_outcomes(responses.where(F.col("endpoint") == "margin")))
-    return exchange.value_outcomes(outcomes, exchange.price_ticks(responses), max_age_seconds)
+    return exchange.value_outcomes(outcomes, exchange.price_ticks(responses, exchange.BTC_PRICE_SYMBOL), max_age_seconds)
 
 
 def account_capabilities(spark: SparkSession, location: str, max_age_seconds: int = MAX_PRICE_AGE_SECONDS) -> DataFrame:

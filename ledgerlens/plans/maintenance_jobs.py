@@ -8,14 +8,12 @@ session's checkpoint folder.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import as_utc
 from ledgerlens.operators import maintenance
 from ledgerlens.plans.defaults import CHANGE_AS_OF, RETENTION_CUTOFF
 from ledgerlens.session import use_utc, work_dir
@@ -112,56 +110,11 @@ def delete_users(spark: SparkSession, location: str, out_dir: str | None = None)
     return _counts(spark, tables, paths, {n: t.schema for n, t in tables.items()})
 
 
-class _Folder:
-    """Minimal Hadoop file-system access for folders this job created itself."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        jvm = spark.sparkContext._jvm
-        self._path = jvm.org.apache.hadoop.fs.Path(path)
-        self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self._jvm = jvm
-
-    def children(self) -> list[str]:
-        return [s.getPath().getName() for s in self._fs.listStatus(self._path) if s.isDirectory()]
-
-    def delete(self, name: str) -> None:
-        self._fs.delete(self._jvm.org.apache.hadoop.fs.Path(self._path, name), True)
-
-    def rename(self, source: str, target: str) -> None:
-        self._fs.rename(self._jvm.org.apache.hadoop.fs.Path(self._path, source), self._jvm.org.apache.hadoop.fs.Path(self._path, target))
-
-
-def _expire_own_partitions(spark: SparkSession, table_dir: str, date_col: str, ts_col: str, cutoff, schema) -> None:
-    """Retention on a date-partitioned table written earlier in this run.
-
-    Partitions of days before the cutoff's day are dropped whole; only the cutoff day is
-    read and rewritten without its rows before the cutoff; later days and the NULL-time
-    partition are not touched.
-    """
-    cutoff = as_utc(cutoff)
-    cutoff_day = cutoff.date()
-    folder = _Folder(spark, table_dir)
-    prefix = f"{date_col}="
-    for name in folder.children():
-        if not name.startswith(prefix) or name == f"{prefix}__HIVE_DEFAULT_PARTITION__":
-            continue
-        day = dt.date.fromisoformat(name[len(prefix):])
-        if day < cutoff_day:
-            folder.delete(name)
-        elif day == cutoff_day and cutoff != as_utc(cutoff_day):
-            part = os.path.join(table_dir, name)
-            kept = maintenance.expire_rows(spark.read.schema(schema).parquet(part), ts_col, cutoff)
-            staged = f"_{name}.rewrite"
-            kept.write.mode("overwrite").parquet(os.path.join(table_dir, staged))
-            folder.delete(name)
-            folder.rename(staged, name)
-
-
 def purge_expired_rows(spark: SparkSession, location: str, cutoff=RETENTION_CUTOFF, out_dir: str | None = None) -> DataFrame:
     """Retention of balance snapshots and webhook logs older than ``cutoff``.
 
-    Both tables are laid out partitioned by UTC date under ``out_dir``; then whole
-    partitions before the cutoff day are dropped and only the cutoff day is rewritten.
+    Both tables are written partitioned by UTC date under ``out_dir`` without their expired
+    rows.  The time filter reaches the scan, which skips files and row groups of older days.
     Rows exactly at the cutoff and rows without a time stay, and running the retention
     again on its output removes nothing.  Returns kept and removed counts per table.
     """
@@ -174,11 +127,9 @@ def purge_expired_rows(spark: SparkSession, location: str, cutoff=RETENTION_CUTO
     paths = {}
     for name, (df, ts_col, date_col) in specs.items():
         path = os.path.join(target, name)
-        dated = df.withColumn(date_col, F.to_date(ts_col))
-        # no shuffle: the writer sorts each task's rows by date, and time-ordered input
-        # gives each task few dates
-        dated.write.mode("overwrite").partitionBy(date_col).parquet(path)
-        _expire_own_partitions(spark, path, date_col, ts_col, cutoff, df.schema)
+        kept = maintenance.expire_rows(df, ts_col, cutoff).withColumn(date_col, F.to_date(ts_col))
+        # gathers a date's rows in few files and splits large dates
+        kept.hint("rebalance", F.col(date_col)).write.mode("overwrite").partitionBy(date_col).parquet(path)
         paths[name] = path
     return _counts(spark, {n: s[0] for n, s in specs.items()}, paths, {n: s[0].schema for n, s in specs.items()})
 

@@ -1,4 +1,4 @@
--- Per user: total bot P&L, running bots, total trades and trade-weighted win rate.
+-- Per user: total bot P&L, running bots, total trades and win rate weighted by number of trades.
 SELECT user_id,
     sum(coalesce(holding, 0) - coalesce(initial_holding, 0)) AS total_pnl,
     CAST(count(*) FILTER (WHERE status = 'RUNNING') AS BIGINT) AS active_bots,

@@ -1,6 +1,6 @@
 -- Accounts after the batch's renames and re-hosts of active accounts at 2025-03-31 23:59:59 UTC.
 WITH latest AS (
-    SELECT * FROM (SELECT *, max(seq) OVER (PARTITION BY account_id) AS last FROM account_changes WHERE op = 'patch') WHERE seq = last
+    SELECT * FROM (SELECT *, max(seq) OVER (PARTITION BY account_id, user_id) AS last FROM account_changes WHERE op = 'patch') WHERE seq = last
 ),
 matched AS (
     SELECT l.*, coalesce(NULLIF(l.name, ''), a.name) AS new_name

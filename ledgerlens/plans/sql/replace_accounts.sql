@@ -1,6 +1,6 @@
 -- Accounts after the batch's replacements (matched by id and owner) at 2025-03-31 23:59:59 UTC.
 WITH latest AS (
-    SELECT * FROM (SELECT *, max(seq) OVER (PARTITION BY account_id) AS last FROM account_changes WHERE op = 'replace') WHERE seq = last
+    SELECT * FROM (SELECT *, max(seq) OVER (PARTITION BY account_id, user_id) AS last FROM account_changes WHERE op = 'replace') WHERE seq = last
 ),
 valid AS (
     SELECT l.* FROM latest l

@@ -1,6 +1,6 @@
 -- Bots after the batch's status changes at 2025-03-31 23:59:59 UTC (highest seq per bot).
 WITH latest AS (
-    SELECT * FROM (SELECT *, max(seq) OVER (PARTITION BY bot_id) AS last FROM bot_changes WHERE op = 'status') WHERE seq = last
+    SELECT * FROM (SELECT *, max(seq) OVER (PARTITION BY bot_id, user_id) AS last FROM bot_changes WHERE op = 'status') WHERE seq = last
 ),
 applied AS (
     SELECT l.* FROM latest l

@@ -1,7 +1,7 @@
 -- Bots after the batch's updates at 2025-03-31 23:59:59 UTC (highest seq per bot), walking
 -- valid changes in seq order so names per user and account links stay unique.
 WITH RECURSIVE latest AS (
-    SELECT * FROM (SELECT *, max(seq) OVER (PARTITION BY bot_id) AS last FROM bot_changes WHERE op = 'update') WHERE seq = last
+    SELECT * FROM (SELECT *, max(seq) OVER (PARTITION BY bot_id, user_id) AS last FROM bot_changes WHERE op = 'update') WHERE seq = last
 ),
 valid AS (
     SELECT c.*, c.user_id || '/' || c.name AS name_key, row_number() OVER (ORDER BY c.seq) AS k

@@ -7,8 +7,8 @@ Two streaming queries share the captured replies:
   its totals, so the state stays small), with a stateful ``groupBy('account_id')`` in
   complete mode.  On every trigger (every 30 seconds as a service) it values those
   latest replies against the landed ticks, sums the active accounts per user and
-  subtracts the stored day, month and year baselines, which are computed once from the
-  balance history when the stream starts.
+  subtracts the day, month and year baselines.  Each account's baseline balances are read
+  from the balance history once a day and stored.
 
 Complete mode re-emits every account on each trigger, so the totals never depend on which
 accounts changed, and a tick that lands late is picked up at the next refresh.  The
@@ -17,18 +17,22 @@ state lives in the checkpoint: a restart resumes with the same latest reply per
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import uuid
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlens.functions.columns import ts_lit
+from ledgerlens.functions.columns import as_utc, ts_lit
 from ledgerlens.operators import balances
 from ledgerlens.operators.exchange import live_total, margin_outcomes, value_outcomes
-from ledgerlens.streaming.sinks import in_months, month_window, read_batches, write_batch
+from ledgerlens.sources.sinks import write_table
+from ledgerlens.streaming.sinks import months_near, read_batches, write_batch
 from ledgerlens.streaming.snapshots import TICK_SCHEMA, land_ticks, replies_stream
 
 REFRESH = "30 seconds"
@@ -59,23 +63,32 @@ def returns_stream(
     tables: Callable[[], dict[str, DataFrame]],
     out_dir: str,
     checkpoint: str,
-    as_of,
+    as_of: Any | Callable[[], Any],
     max_age_seconds: int,
     trigger: dict | None = None,
     file_glob: str | None = None,
 ) -> StreamingQuery:
     """Start the state query; results go to ``<out_dir>/returns``, one version per refresh.
 
-    ``tables`` returns the current ``users``, ``accounts`` and ``balance_history``.  Replies
-    fetched after ``as_of`` are ignored.
+    ``tables`` returns the current ``users``, ``accounts`` and ``balance_history``.  With a
+    fixed ``as_of``, replies fetched later are ignored.  A service passes a function that
+    returns the current time instead; its baselines move on with the day.
     """
     ticks_path = os.path.join(out_dir, "ticks")
     result_path = os.path.join(out_dir, "returns")
-    stored = tables()
-    anchors = balances.resolve_anchors(stored["balance_history"], as_of)
-    margins = replies_stream(spark, source, file_glob=file_glob).where(
-        (F.col("endpoint") == "margin") & (F.col("fetched_at") <= ts_lit(as_of)) & F.col("account_id").isNotNull()
-    )
+    margins = replies_stream(spark, source, file_glob=file_glob).where((F.col("endpoint") == "margin") & F.col("account_id").isNotNull())
+    if not callable(as_of):
+        margins = margins.where(F.col("fetched_at") <= ts_lit(as_of))
+    baselines: dict[dt.date, DataFrame] = {}
+
+    def baseline_marks(history: DataFrame) -> DataFrame:
+        now = as_utc(as_of() if callable(as_of) else as_of)
+        if now.date() not in baselines:
+            marks = balances.account_marks(history, balances.resolve_anchors(history, now), latest=False)
+            baselines.clear()
+            baselines[now.date()] = write_table(marks, os.path.join(out_dir, "baselines", f"{now.date()}-{uuid.uuid4().hex}"))
+        return baselines[now.date()]
+
     latest = margin_outcomes(margins).groupBy("account_id").agg(
         F.max(F.struct("fetched_at", "id", "base_url", "assets", "liabilities", "reason")).alias("latest")
     )
@@ -85,12 +98,11 @@ def returns_stream(
         outcomes = state.select("account_id", *[F.col(f"latest.{c}").alias(c) for c in ("id", "base_url", "fetched_at", "assets", "liabilities", "reason")])
         outcomes = outcomes.persist()
         # only the fetch months the latest replies can need are read
-        ticks = in_months(read_batches(spark, ticks_path, TICK_SCHEMA), month_window(outcomes, max_age_seconds // 86400 + 1))
+        months = months_near(outcomes, max_age_seconds // 86400 + 1)
+        ticks = read_batches(spark, ticks_path, TICK_SCHEMA, "fetched_month", months)
         valued = value_outcomes(outcomes, ticks, max_age_seconds, prune_ticks=True)
         live = live_total(current["users"], current["accounts"], valued)
-        report = balances.period_returns(
-            current["users"], current["accounts"], current["balance_history"], as_of, current=live, anchors=anchors
-        )
+        report = balances.returns_from_marks(current["users"], current["accounts"], baseline_marks(current["balance_history"]), live)
         write_batch(report, result_path, batch_id)
         outcomes.unpersist()
 

@@ -4,16 +4,17 @@ Each micro-batch of captured replies is handled by ``foreachBatch``:
 
 1. its price ticks and margin replies are landed, partitioned by fetch month;
 2. its margin replies are valued against every tick landed so far (reading only the
-   month partitions the batch can need), together with earlier replies that had no price
-   yet but whose price buckets just received ticks (the backfill of late ticks);
+   months the batch can need), together with earlier replies that a tick of this batch
+   could price better (the backfill of late ticks);
 3. accounts are re-read, so activations and deactivations apply from the next batch;
 4. the earliest good reply per active account and minute is appended to the snapshot
    table (partitioned by ``recorded_date``) and the other replies to the rejects.
 
 Replies that land late, even days after they were fetched, are valued when they land.
-A minute that receives an earlier reply later gets a second row; ``stored_snapshots``
-keeps the earliest per account and minute, so the table reads the same as the batch
-result.  Writes are idempotent per batch id, and the checkpoint resumes after the last
+A minute that receives an earlier reply or a reply that receives a better price later gets
+a second row; ``stored_snapshots`` keeps the earliest reply per account and minute at its
+newest valuation, so the table reads the same as the batch result in any landing order.
+Repeated deliveries change none of these picks.  Writes are idempotent per batch id, and the checkpoint resumes after the last
 committed batch.
 """
 
@@ -27,12 +28,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlens.operators.exchange import margin_outcomes, price_ticks, time_bucket, value_outcomes
+from ledgerlens.operators.exchange import BTC_PRICE_SYMBOL, margin_outcomes, price_ticks, time_bucket, value_outcomes
 from ledgerlens.operators.snapshots import balance_snapshots
 from ledgerlens.sources.schemas import AMOUNT, API_RESPONSES, MONEY
-from ledgerlens.streaming.sinks import fetch_month, in_months, month_window, read_batches, write_batch
-
-DEDUP_DELAY = "10 minutes"
+from ledgerlens.streaming.sinks import fetch_month, months_near, read_batches, write_batch
 
 TICK_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("base_url", T.StringType()),
@@ -48,6 +47,7 @@ OUTCOME_SCHEMA = T.StructType([
 SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("account_id", T.LongType()),
     T.StructField("total_balance_usd", MONEY), T.StructField("recorded_at", T.TimestampType()),
+    T.StructField("batch_id", T.LongType()),
 ])
 REJECT_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("account_id", T.LongType()),
@@ -59,22 +59,20 @@ REJECT_SCHEMA = T.StructType([
 def replies_stream(spark: SparkSession, source: str, files_per_batch: int = 16, file_glob: str | None = None) -> DataFrame:
     """Captured replies in the folder ``source`` as a stream with the declared schema.
 
-    Repeated deliveries are dropped; ``file_glob`` limits the source to matching file names.
+    Repeated deliveries are still in it; ``file_glob`` limits the source to matching file names.
     """
     return (
         spark.readStream.schema(API_RESPONSES)
         .option("maxFilesPerTrigger", files_per_batch)
         .options(**({"pathGlobFilter": file_glob} if file_glob else {}))
         .parquet(source)
-        .withWatermark("landed_at", DEDUP_DELAY)
-        .dropDuplicatesWithinWatermark(["id"])
     )
 
 
 def land_ticks(batch: DataFrame, ticks_path: str, batch_id: int) -> DataFrame:
     """Append the batch's typed price ticks; return them."""
     ticks = price_ticks(batch).withColumn("fetched_month", fetch_month("fetched_at"))
-    write_batch(ticks, ticks_path, batch_id, ("fetched_month",))
+    write_batch(ticks, ticks_path, batch_id, "fetched_month")
     return ticks
 
 
@@ -104,27 +102,26 @@ def snapshot_stream(
         new_ticks = land_ticks(batch, paths["ticks"], batch_id)
         margins = margin_outcomes(batch.where(F.col("endpoint") == "margin").dropDuplicates(["id"]))
         margins = margins.withColumn("fetched_month", fetch_month("fetched_at")).persist()
-        write_batch(margins, paths["margins"], batch_id, ("fetched_month",))
-        # earlier replies still waiting for a price whose buckets just received ticks
-        # only the fetch months the new ticks can price are read
-        reach = month_window(new_ticks, 0, age_days)
-        waiting = in_months(read_batches(spark, paths["rejects"], REJECT_SCHEMA), reach).where(F.col("reason") == "no_price")
-        tick_buckets = new_ticks.select(
-            "base_url", F.explode(F.array(time_bucket(F.col("fetched_at"), max_age_seconds), time_bucket(F.col("fetched_at"), max_age_seconds) + 1)).alias("bucket")
-        ).distinct()
-        stored = in_months(read_batches(spark, paths["margins"], OUTCOME_SCHEMA), reach)
+        write_batch(margins, paths["margins"], batch_id, "fetched_month")
+        # earlier replies of the hosts and times that this batch's ticks can price
+        first_ticks = new_ticks.where(F.col("symbol") == BTC_PRICE_SYMBOL).select(
+            "base_url", F.col("fetched_at").alias("since"),
+            F.explode(F.array(time_bucket(F.col("fetched_at"), max_age_seconds), time_bucket(F.col("fetched_at"), max_age_seconds) + 1)).alias("bucket"),
+        ).groupBy("base_url", "bucket").agg(F.min("since").alias("since"))
+        stored = read_batches(spark, paths["margins"], OUTCOME_SCHEMA, "fetched_month", months_near(new_ticks, 0, age_days))
         retry = (
-            stored.join(waiting.select("id"), "id", "left_semi")
+            stored.where(F.col("reason").isNull())
             .withColumn("bucket", time_bucket(F.col("fetched_at"), max_age_seconds))
-            .join(tick_buckets, ["base_url", "bucket"], "left_semi")
-            .drop("bucket")
+            .join(first_ticks, ["base_url", "bucket"])
+            .where(F.col("fetched_at") >= F.col("since"))
+            .drop("bucket", "since")
         )
         todo = margins.unionByName(retry).dropDuplicates(["id"]).persist()
-        ticks = in_months(read_batches(spark, paths["ticks"], TICK_SCHEMA), month_window(todo, age_days))
+        ticks = read_batches(spark, paths["ticks"], TICK_SCHEMA, "fetched_month", months_near(todo, age_days))
         valued = value_outcomes(todo.drop("fetched_month"), ticks, max_age_seconds, prune_ticks=True).persist()
         snaps, rejects = balance_snapshots(valued, accounts())
-        write_batch(snaps.withColumn("recorded_date", F.to_date("recorded_at")), paths["balance_history"], batch_id, ("recorded_date",))
-        write_batch(rejects.withColumn("fetched_month", fetch_month("fetched_at")), paths["rejects"], batch_id, ("fetched_month",))
+        write_batch(snaps.withColumn("recorded_date", F.to_date("recorded_at")), paths["balance_history"], batch_id, "recorded_date")
+        write_batch(rejects.withColumn("fetched_month", fetch_month("fetched_at")), paths["rejects"], batch_id, "fetched_month")
         for df in (valued, todo, margins, batch):
             df.unpersist()
 
@@ -138,7 +135,7 @@ def stored_snapshots(spark: SparkSession, out_dir: str) -> DataFrame:
     rows = read_batches(spark, os.path.join(out_dir, "balance_history"), SNAPSHOT_SCHEMA)
     return (
         rows.groupBy("account_id", F.date_trunc("minute", "recorded_at").alias("minute"))
-        .agg(F.min(F.struct("recorded_at", "id", "total_balance_usd")).alias("first"))
+        .agg(F.min(F.struct("recorded_at", "id", (-F.col("batch_id")).alias("newest"), "total_balance_usd")).alias("first"))
         .select(
             F.col("first.id").alias("id"),
             "account_id",

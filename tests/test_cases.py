@@ -307,3 +307,34 @@ def test_value_too_large_for_a_balance_is_refused_not_fatal(spark):
     margins = replies.where(F.col("endpoint") == "margin")
     row = exchange.value_accounts(margins, exchange.price_ticks(replies), 3600).first()
     assert (row["total_balance_usd"], row["reason"]) == (None, "bad_amount")
+
+
+def test_email_ending_in_a_newline_gets_a_warning(spark):
+    from ledgerlens.operators.quality import row_issues
+
+    rows = [(1, "a", "a@b.c", "x"), (2, "b", "a@b.c\n", "x")]
+    issues = row_issues(spark.createDataFrame(rows, "id long, name string, email string, password_hash string"), "users")
+    assert [row["warnings"] for row in issues.orderBy("id").collect()] == [[], ["email_shape"]]
+
+
+def test_a_strangers_status_change_displaces_none(spark):
+    from ledgerlens.operators import maintenance
+    from ledgerlens.sources.schemas import TABLES
+
+    empty = {field.name: None for field in TABLES["bots"]}
+    bots = spark.createDataFrame([{**empty, "id": 1, "user_id": 7, "status": "STOPPED"}], TABLES["bots"])
+    blank = {field.name: None for field in TABLES["bot_changes"]}
+    changes = [{**blank, "seq": seq, "op": "status", "bot_id": 1, "user_id": user, "status": status} for seq, user, status in ((1, 7, "RUNNING"), (2, 99, "ERROR"))]
+    after, _ = maintenance.set_bot_status(bots, spark.createDataFrame(changes, TABLES["bot_changes"]), "2025-03-31 23:59:59")
+    assert after.first()["status"] == "RUNNING"
+
+
+def test_valuation_is_the_same_for_any_number_of_splits(spark, sf_dir):
+    from ledgerlens.operators import exchange
+    from ledgerlens.sources.tables import distinct_by_id, read_table
+
+    replies = read_table(spark, sf_dir, "api_responses")
+    outcomes = distinct_by_id(exchange.margin_outcomes(replies.where("endpoint = 'margin'")))
+    ticks = exchange.price_ticks(replies)
+    one, many = (sorted(map(str, exchange.value_outcomes(outcomes, ticks, 3600, splits=n).collect())) for n in (1, 13))
+    assert one == many

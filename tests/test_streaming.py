@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import balances, exchange
 from ledgerlens.operators.snapshots import balance_snapshots
 from ledgerlens.operators.webhooks import normalize_webhooks
+from ledgerlens.plans import stream_jobs
+from ledgerlens.sources.schemas import API_RESPONSES
 from ledgerlens.sources.tables import distinct_by_id, read_table
 from ledgerlens.streaming import returns, snapshots, webhooks
 
@@ -91,3 +94,60 @@ def test_live_returns_keep_state_across_restart(spark, location, tmp_path):
     live = exchange.live_total(t["users"], t["accounts"], exchange.live_valuations(read_table(spark, location, "api_responses"), 3600, AS_OF))
     expected = balances.period_returns(t["users"], t["accounts"], t["balance_history"], AS_OF, current=live)
     assert _rows(returns.latest_returns(spark, out)) == _rows(expected)
+
+
+def _interleave(table_file: str, folder: str, parts: int) -> None:
+    """Deal a table's rows round to ``parts`` files, so that no file follows landing order."""
+    table = pq.read_table(table_file)
+    os.makedirs(folder, exist_ok=True)
+    for i in range(parts):
+        pq.write_table(table.take(list(range(i, table.num_rows, parts))), os.path.join(folder, f"part-{i:03d}.parquet"))
+
+
+def test_streams_do_not_depend_on_landing_order(spark, location, tmp_path):
+    """The same rows in one file and in 80 files that all span the whole time, with a restart."""
+    for name in ("api_responses", "webhook_requests"):
+        _interleave(os.path.join(location, f"{name}.parquet"), str(tmp_path / "all" / f"{name}.parquet"), 80)
+    for name in ("users", "accounts", "balance_history"):
+        os.symlink(os.path.join(location, f"{name}.parquet"), tmp_path / "all" / f"{name}.parquet")
+    for job in (stream_jobs.log_webhook_requests, stream_jobs.record_balance_snapshots, stream_jobs.live_dashboard_returns):
+        many, one = job(spark, str(tmp_path / "all")), job(spark, location)
+        columns = [name for name, kind in many.dtypes if not kind.startswith("map")]
+        assert _rows(many.select(columns).na.fill("")) == _rows(one.select(columns).na.fill("")), job.__name__
+
+
+def _reply(id, endpoint, at, body, status=200):
+    return (id, endpoint, 1 if endpoint == "margin" else None, "https://host", dt.datetime.fromisoformat(at), status, body, dt.datetime.fromisoformat(at))
+
+
+def test_better_price_landing_later_and_batches_without_rejects_or_ticks(spark, tmp_path):
+    """Made-up replies, one file and micro-batch each: the 12:29 price lands after the 12:30 reply."""
+    margin = '{"totalAssetOfBtc": "1.0", "totalLiabilityOfBtc": "0.0"}'
+    replies = [
+        _reply(1, "price", "2025-01-01T12:00:00", '{"symbol": "BTCUSDT", "price": "100.0"}'),
+        _reply(3, "margin", "2025-01-01T12:30:00", margin),
+        _reply(2, "price", "2025-01-01T12:29:00", '{"symbol": "BTCUSDT", "price": "200.0"}'),
+        _reply(3, "margin", "2025-01-01T12:30:00", margin),
+        _reply(4, "margin", "2025-01-01T12:31:00", "", 500),
+    ]
+    accounts = spark.createDataFrame([(1, 7, "main", True)], "id long, user_id long, name string, is_active boolean")
+    source, out = str(tmp_path / "src"), str(tmp_path / "out")
+    for reply in replies:
+        spark.createDataFrame([reply], API_RESPONSES).coalesce(1).write.mode("append").parquet(source)
+        snapshots.snapshot_stream(spark, source, lambda: accounts, out, str(tmp_path / "ckpt"), 3600, CATCH_UP).awaitTermination()
+    rows = snapshots.stored_snapshots(spark, out).collect()
+    assert [(row["id"], float(row["total_balance_usd"])) for row in rows] == [(3, 200.0)]
+    assert [(row["id"], row["reason"]) for row in snapshots.stored_rejects(spark, out).collect()] == [(4, "http_500")]
+
+
+def test_baselines_are_read_once_a_day(spark, location, tmp_path, monkeypatch):
+    source, calls = str(tmp_path / "src"), []
+    _land(os.path.join(location, "api_responses.parquet"), source, 40, 0, 40)
+    marks = balances.account_marks
+    monkeypatch.setattr(balances, "account_marks", lambda *args, **options: calls.append(1) or marks(*args, **options))
+
+    def tables():
+        return {n: read_table(spark, location, n) for n in ("users", "accounts", "balance_history")}
+
+    returns.returns_stream(spark, source, tables, str(tmp_path / "out"), str(tmp_path / "ckpt"), lambda: AS_OF, 3600, CATCH_UP).awaitTermination()
+    assert len(calls) == 1
