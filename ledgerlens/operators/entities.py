@@ -74,7 +74,7 @@ def list_users(users: DataFrame) -> DataFrame:
 def user_bots(bots: DataFrame, keys: DataFrame) -> DataFrame:
     """Bots of the owners in ``keys.user_id`` (and ``keys.id`` when given)."""
     on = [c for c in ("id", "user_id") if c in keys.columns]
-    return bots.join(keys.select(*on), on, "left_semi")
+    return bots.join(keys.select(*on), on, "left_semi").select(*bots.columns)
 
 
 def bots_with_accounts(bots: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -75,3 +75,9 @@ def bots_with_accounts(spark: SparkSession, location: str) -> DataFrame:
         "id", "user_id", "name", "strategy", "status", "win_rate", "profit_factor", "trades",
         "initial_holding", "holding", "account_id", "account_name", "created_at", "updated_at",
     )
+
+
+def requested_user_bots(spark: SparkSession, location: str) -> DataFrame:
+    """All bots of the users who asked for a bot change."""
+    bots, changes = _read(spark, location, "bots", "bot_changes")
+    return entities.user_bots(bots, changes.select("user_id").distinct())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ledgerlens.plans import balance_jobs, entity_jobs, exchange_jobs, maintenance_jobs, quality_jobs, stream_jobs, webhook_jobs
+from ledgerlens.plans import balance_jobs, entity_jobs, exchange_jobs, history_jobs, maintenance_jobs, quality_jobs, stream_jobs, webhook_jobs
 
 JOBS = {
     "period_anchors": balance_jobs.period_anchors,
@@ -59,4 +59,10 @@ JOBS = {
     "bot_stats": entity_jobs.bot_stats,
     "fleet_metrics": entity_jobs.fleet_metrics,
     "bots_with_accounts": entity_jobs.bots_with_accounts,
+    "roll_up_balances": history_jobs.roll_up_balances,
+    "backfill_balance_history": history_jobs.backfill_balance_history,
+    "append_webhook_logs": history_jobs.append_webhook_logs,
+    "poll_outages": history_jobs.poll_outages,
+    "user_asset_holdings": history_jobs.user_asset_holdings,
+    "requested_user_bots": entity_jobs.requested_user_bots,
 }
