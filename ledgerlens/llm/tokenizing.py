@@ -51,10 +51,12 @@ class TextEncoder:
             # Several spaces in a row can form one token, so such texts are cut more carefully.
             if known is self._words and any(not word or word[0].isspace() for word in new):
                 raise _SpaceRun from None
-            ids = dict(zip(new, self._ids([" " + word for word in new])))
-            if len(known) < self._cached_words:
-                known.update(ids)
-            return start + b"".join([ids[word] if word in ids else known[word] for word in rest])
+            known.update(zip(new, self._ids([" " + word for word in new])))
+            joined = start + b"".join(map(known.__getitem__, rest))
+            if len(known) > self._cached_words:
+                for word in new:
+                    del known[word]
+            return joined
 
     def _ids(self, parts: list[str]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)
