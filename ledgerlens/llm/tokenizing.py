@@ -2,7 +2,8 @@
 
 Words between single spaces are encoded once per worker process and then looked up: both
 pre-tokenizers that the vocabulary files use always cut between a visible character and the
-white space after it, so the ids of the parts are the ids of the text.
+white space after it, so the ids of the parts are the ids of the text.  Where the vocabulary
+keeps the space in a word's first token, new words are encoded as one text and cut there.
 """
 
 from __future__ import annotations
@@ -12,9 +13,12 @@ import re
 from array import array
 from functools import lru_cache
 
+import numpy as np
+
 CACHED_WORDS = 1_500_000
 
 _SINGLE = re.compile(r"(?<=\S) ")
+_SPACE = "\u0120"  # how byte-level vocabularies write a space
 
 
 class _SpaceRun(Exception):
@@ -32,6 +36,10 @@ class TextEncoder:
         self._cached_words = cached_words
         self._words: dict[str, bytes] = {}
         self._spaced: dict[str, bytes] = {}
+        vocabulary_ids = self._tokenizer.get_vocab()
+        self._opens_word = np.zeros(max(vocabulary_ids.values(), default=0) + 1, bool)
+        self._opens_word[[number for token, number in vocabulary_ids.items() if token.startswith(_SPACE)]] = True
+        self._keeps_spaces = len(self._word_starts(self._ids([" a a"])[0])) == 2
 
     def encode(self, text: str) -> bytes:
         try:
@@ -51,13 +59,27 @@ class TextEncoder:
             # Several spaces in a row can form one token, so such texts are cut more carefully.
             if known is self._words and any(not word or word[0].isspace() for word in new):
                 raise _SpaceRun from None
-            known.update(zip(new, self._ids([" " + word for word in new])))
+            known.update(zip(new, self._word_ids(new)))
             joined = start + b"".join(map(known.__getitem__, rest))
             if len(known) > self._cached_words:
                 for word in new:
                     del known[word]
             return joined
 
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of each word with a space before it."""
+        spaced = [" " + word for word in words]
+        if self._keeps_spaces:
+            ids = self._ids(["".join(spaced)])[0]
+            starts = self._word_starts(ids)
+            if len(starts) == len(words):  # else a word has spaces inside
+                return [ids[start:end] for start, end in zip(starts, [*starts[1:], len(ids)])]
+        return self._ids(spaced)
+
+    def _word_starts(self, ids: bytes) -> list[int]:
+        """Where words with a space before them start, in bytes."""
+        return (4 * np.flatnonzero(self._opens_word[np.frombuffer(ids, np.uint32)])).tolist()
+
     def _ids(self, parts: list[str]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)
         return [array("I", encoding.ids).tobytes() for encoding in encodings]
