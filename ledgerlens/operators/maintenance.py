@@ -443,22 +443,25 @@ def _bot_reason(extra: Column | None = None) -> Column:
     )
 
 
-def insert_bots(bots: DataFrame, accounts: DataFrame, changes: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
+def insert_bots(bots: DataFrame, accounts: DataFrame, users: DataFrame, changes: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
     """Create bots from ``op = 'create'`` changes: STOPPED, zero counters, zero holding.
 
     A missing initial holding becomes 0.  Rejected: a NULL or empty name or strategy
     ('missing_field'); over 255 characters ('too_long'); an id already used ('id_taken');
-    a link to an account that is not the user's active account ('account_not_found') or
+    an owner that does not exist ('user_not_found'); a link to an account that is not the user's active account ('account_not_found') or
     that another bot holds ('account_taken'); a name another bot of the user holds
     ('name_taken'); a name, id or account claimed by an earlier accepted change of the
     batch ('taken_in_batch').
     """
     creates = _with_link_verdicts(changes.where(F.col("op") == "create"), accounts, bots)
     used = bots.select(F.col("id").alias("bot_id"), F.lit(True).alias("__id_used"))
+    owners = users.select(F.col("id").alias("user_id"), F.lit(True).alias("__owner")).distinct()
+    refused = F.when(F.col("__id_used").isNotNull(), F.lit("id_taken")).when(F.col("__owner").isNull(), F.lit("user_not_found"))
     checked = (
         creates.join(used, "bot_id", "left")
+        .join(owners, "user_id", "left")
         .join(_name_holders(bots), ["user_id", "name"], "left")
-        .withColumn("__reason", _bot_reason(F.when(F.col("__id_used").isNotNull(), F.lit("id_taken"))))
+        .withColumn("__reason", _bot_reason(refused))
     )
     candidates = checked.where(F.col("__reason").isNull()).select(*changes.columns)
     accepted, clashing = first_come(candidates, [["user_id", "name"], ["bot_id"], ["account_id"]])

@@ -142,7 +142,8 @@ def _bot_batch(spark, location, name, apply, out_dir):
 
 def insert_bots(spark: SparkSession, location: str, as_of=CHANGE_AS_OF, out_dir: str | None = None) -> DataFrame:
     """Bots after the batch's creations."""
-    return _bot_batch(spark, location, "insert_bots", lambda b, a, c: maintenance.insert_bots(b, a, c, as_of), out_dir)
+    users = read_table(spark, location, "users")
+    return _bot_batch(spark, location, "insert_bots", lambda b, a, c: maintenance.insert_bots(b, a, users, c, as_of), out_dir)
 
 
 def update_bots(spark: SparkSession, location: str, as_of=CHANGE_AS_OF, out_dir: str | None = None) -> DataFrame:

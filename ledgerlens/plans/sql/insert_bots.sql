@@ -5,6 +5,7 @@ WITH RECURSIVE valid AS (
     FROM bot_changes c
     WHERE c.op = 'create' AND coalesce(c.name, '') <> '' AND coalesce(c.strategy, '') <> '' AND length(c.name) <= 255 AND length(c.strategy) <= 255
       AND c.bot_id NOT IN (SELECT id FROM bots)
+      AND EXISTS (SELECT 1 FROM users u WHERE u.id = c.user_id)
       AND (c.account_id IS NULL OR (
           EXISTS (SELECT 1 FROM accounts a WHERE a.id = c.account_id AND a.is_active AND a.user_id = c.user_id)
           AND NOT EXISTS (SELECT 1 FROM bots b WHERE b.account_id = c.account_id AND b.id <> c.bot_id)))

@@ -338,3 +338,16 @@ def test_valuation_is_the_same_for_any_number_of_splits(spark, sf_dir):
     ticks = exchange.price_ticks(replies)
     one, many = (sorted(map(str, exchange.value_outcomes(outcomes, ticks, 3600, splits=n).collect())) for n in (1, 13))
     assert one == many
+
+
+def test_a_bot_of_an_unknown_user_is_refused(spark):
+    users = frame(spark, schemas.USERS, [(1, "u", "u@example.test", "h", None, None)])
+    changes = frame(
+        spark,
+        schemas.BOT_CHANGES,
+        [(seq, "create", 10 + seq, user, "b", "grid", None, None, None, ts("2025-03-30 00:00")) for seq, user in ((1, 1), (2, 9), (3, None))],
+    )
+    bots, accounts = frame(spark, schemas.BOTS, []), frame(spark, schemas.ACCOUNTS, [])
+    table, rejects = maintenance.insert_bots(bots, accounts, users, changes, "2025-03-31 23:59:59")
+    assert [r["id"] for r in table.collect()] == [11]
+    assert {r["seq"]: r["reason"] for r in rejects.collect()} == {2: "user_not_found", 3: "user_not_found"}
