@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import maintenance
+from ledgerlens.operators import account_log, maintenance
 from ledgerlens.plans.defaults import CHANGE_AS_OF, RETENTION_CUTOFF
 from ledgerlens.session import use_utc, work_dir
 from ledgerlens.sources.tables import read_table
@@ -75,6 +75,13 @@ def deactivate_accounts(spark: SparkSession, location: str, as_of=CHANGE_AS_OF,
     return _publish(spark, table, None, out_dir or work_dir(spark, "deactivate_accounts"), "accounts")
 
 
+def apply_account_changes(spark: SparkSession, location: str, as_of=CHANGE_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Accounts after the whole mixed batch, each change applied to what the earlier ones left."""
+    accounts, changes = _read(spark, location, "accounts", "account_changes")
+    table, rejects = account_log.apply_account_changes(accounts, changes, as_of)
+    return _publish(spark, table, rejects, out_dir or work_dir(spark, "apply_account_changes"), "accounts")
+
+
 def _counts(spark: SparkSession, before: dict[str, DataFrame], paths: dict[str, str], schemas: dict) -> DataFrame:
     """``table_name, kept, removed`` from the input tables and the written new versions."""
     parts = []

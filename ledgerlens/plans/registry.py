@@ -48,6 +48,7 @@ JOBS = {
     "replace_accounts": maintenance_jobs.replace_accounts,
     "patch_accounts": maintenance_jobs.patch_accounts,
     "deactivate_accounts": maintenance_jobs.deactivate_accounts,
+    "apply_account_changes": maintenance_jobs.apply_account_changes,
     "purge_expired_rows": maintenance_jobs.purge_expired_rows,
     "log_webhook_requests": stream_jobs.log_webhook_requests,
     "record_balance_snapshots": stream_jobs.record_balance_snapshots,

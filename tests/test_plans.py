@@ -10,7 +10,7 @@ READ_ONLY = [
     name for name in JOBS
     if name not in {
         "insert_users", "update_users", "delete_users", "upsert_accounts", "replace_accounts",
-        "patch_accounts", "deactivate_accounts", "purge_expired_rows", "load_validated_tables",
+        "patch_accounts", "deactivate_accounts", "apply_account_changes", "purge_expired_rows", "load_validated_tables",
         "insert_bots", "update_bots", "set_bot_status", "delete_bots", "user_period_returns",
         "log_webhook_requests", "record_balance_snapshots", "live_dashboard_returns", "list_users",
     }
