@@ -44,7 +44,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents to tokens and pack them into training sequences."""
-    return packing.pack_documents(docs, read_vocabulary("word_bpe_49k.json"))
+    return packing.pack_documents(docs, read_vocabulary("word_bpe_49k.json"), with_ids=True)
 
 
 STAGES = [

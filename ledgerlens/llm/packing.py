@@ -22,6 +22,7 @@ from ledgerlens.llm.tokenizing import encoder
 SEQUENCE_LENGTH = 2048
 END_ID = 1
 GROUP_DOCUMENTS = 4096
+GROUP_BYTES = 1 << 26  # of text, so that long documents make smaller groups
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
@@ -79,7 +80,8 @@ def pack_documents(documents: DataFrame, vocabulary: str, length: int = SEQUENCE
     ``length`` ids, gapless from offset 0.  A null or empty text is its end id alone; repeated
     rows are packed as often as they occur; an empty table gives no rows.
     """
-    groups = max(1, -(-documents.count() // group_documents))
+    size = documents.agg(F.count(F.lit(1)).alias("documents"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
+    groups = max(1, -(-size["documents"] // group_documents), -(-size["bytes"] // GROUP_BYTES))
     pieces = cut_documents(documents, vocabulary, length, end_id, with_ids)
     # Row numbers spread repeated rows over groups and are the same when a task runs again.
     grouped = pieces.withColumn("group", F.pmod(F.xxhash64(F.monotonically_increasing_id(), "ids_crc32"), F.lit(groups)))

@@ -77,8 +77,9 @@ def near_copy_components(spark: SparkSession, location: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, location: str) -> DataFrame:
-    """All documents cut and packed into training sequences of 2,048 tokens."""
-    return packing.pack_documents(read(spark, location, "documents"), read_vocabulary("word_bpe_49k.json"))
+    """All documents cut and packed into training sequences of 2,048 tokens, with a checksum of each packed piece."""
+    packed = packing.pack_documents(read(spark, location, "documents"), read_vocabulary("word_bpe_49k.json"), with_ids=True)
+    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def document_quality(spark: SparkSession, location: str) -> DataFrame:

@@ -1,8 +1,12 @@
+from zlib import crc32
+
 import corpus_pipeline
 
 
 def test_stages_over_the_tables(spark, sf_dir):
-    packed = corpus_pipeline.run(spark, sf_dir).select("doc_id").distinct().count()
+    rows = corpus_pipeline.run(spark, sf_dir).collect()
+    assert all(len(row["ids"]) == 4 * row["length"] and crc32(row["ids"]) == row["ids_crc32"] for row in rows)
+    packed = len({row["doc_id"] for row in rows})
     assert 0.5 < packed / spark.read.parquet(f"{sf_dir}/documents.parquet").count() < 0.95
 
 
