@@ -1,9 +1,10 @@
 """Benchmark passages that leaked into a corpus, also when reworded.
 
 Candidates come from latent semantic retrieval.  Words are weighted by inverse document
-frequency over the whole corpus; a randomised singular value decomposition of the
-benchmark's passages gives a latent space; and every window of every document is compared
-with every benchmark passage by the cosine there.  A candidate counts as a leak when the
+frequency over the whole corpus and over the benchmark; a randomised singular value
+decomposition of the benchmark's passages gives a latent space with a direction for each
+passage; and every window of every document is compared with every benchmark passage of
+about its length by the cosine there.  A candidate counts as a leak when the
 longest common subsequence of words covers most of the passage, and, below a near-literal
 match, when the passage's answer is there too.
 
@@ -24,13 +25,12 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.texts import per_text, sum_vectors
 
-BLOCK_PASSAGES = 5000
+BLOCK_PASSAGES = 512
 PASSAGE_WORDS = 64
 MIN_PASSAGE_WORDS = 5  # shorter items occur by chance and are not searched
-RANK = 256
 OVERSAMPLING = 16
 POWER_ROUNDS = 2
-WINDOW_WORDS = 32  # half a window; windows overlap by half
+HALF_WINDOWS = (8, 16, 32)  # words in half a window; windows overlap by half
 COMMON_SHARE = 0.05  # words in more of the documents than this do not make candidates
 COMMON_DOCUMENTS = 50  # but words in this few documents always do
 MIN_TERMS = 2
@@ -55,9 +55,10 @@ class Passages:
     words: list[np.ndarray]
     answers: list[np.ndarray]
     weights: np.ndarray  # inverse document frequency; 0 for words too common to search by
-    directions: np.ndarray
+    weighted: np.ndarray  # one row per term: its latent directions times its weight
     latent: np.ndarray  # one row of length 1 per passage
     sizes: np.ndarray  # the rows' lengths before that
+    windows: dict[int, np.ndarray]  # the passages searched by each length of half windows
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -85,7 +86,8 @@ def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 def _passage_blocks(texts: DataFrame, benchmark: DataFrame) -> Iterator[Passages]:
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None).cast("string")
     items = benchmark.where("text IS NOT NULL").select("item_id", "text", answer.alias("answer"))
-    blocks = max(1, -(-items.count() // BLOCK_PASSAGES))
+    parts = F.ceil(F.size(F.split("text", r"\s+")) / PASSAGE_WORDS)
+    blocks = max(1, -(-(items.agg(F.sum(parts)).first()[0] or 0) // BLOCK_PASSAGES))
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         if (passages := prepare(texts, part)) is not None:
@@ -107,7 +109,9 @@ def prepare(texts: DataFrame, items: DataFrame) -> Passages | None:
     documents, frequency = _document_frequencies(texts, terms)
     idf = np.log((documents + 1) / (frequency + 1)) + 1e-3
     words = [np.array([terms[word] for word in part]) for _, part, _ in rows]
+    holding = np.bincount(np.concatenate([np.unique(part) for part in words]), minlength=idf.size)
     weights = np.where(frequency <= max(COMMON_DOCUMENTS, COMMON_SHARE * documents), idf, 0.0)
+    weights[holding == 0] = 0  # words of answers only
     for part in words:  # a passage of common words only is searched by its rarest ones
         rarest = np.unique(part)[np.argsort(-idf[np.unique(part)], kind="stable")][: MIN_TERMS + 2]
         weights[rarest] = idf[rarest]
@@ -115,12 +119,14 @@ def prepare(texts: DataFrame, items: DataFrame) -> Passages | None:
 np.array([terms[word] for word in answer], np.int64) if answer else part[-max(3, part.size // 4) :]
         for part, (_, _, answer) in zip(words, rows)
     ]
-    directions = latent_directions(texts.sparkSession.createDataFrame([(part.tolist(),) for part in words], "terms array<long>"), weights)
+    directions = latent_directions(texts.sparkSession.createDataFrame([(part.tolist(),) for part in words], "terms array<long>"), weights, len(words))
     latent = np.stack([(np.bincount(part, minlength=weights.size) * weights) @ directions for part in words])
     sizes = np.linalg.norm(latent, axis=1)
     latent /= sizes[:, None] + 1e-12
-    numbers = [array.astype(np.float32) for array in (weights, directions, latent, sizes)]
-    return Passages([row[0] for row in rows], terms, words, answers, *numbers)
+    numbers = [array.astype(np.float32) for array in (weights, weights[:, None] * directions, latent, sizes)]
+    halves = np.array(HALF_WINDOWS)[np.searchsorted(2 * np.array(HALF_WINDOWS[:-1]), [part.size for part in words])]
+    windows = {int(half): np.flatnonzero(halves == half) for half in np.unique(halves)}
+    return Passages([row[0] for row in rows], terms, words, answers, *numbers, windows)
 
 
 def _document_frequencies(texts: DataFrame, terms: dict[bytes, int]) -> tuple[float, np.ndarray]:
@@ -142,7 +148,7 @@ def _tf_idf(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return row / (np.linalg.norm(row) + 1e-12)
 
 
-def latent_directions(passages: DataFrame, weights: np.ndarray, rank: int = RANK) -> np.ndarray:
+def latent_directions(passages: DataFrame, weights: np.ndarray, rank: int) -> np.ndarray:
     """The leading right singular vectors of the passages' TF-IDF matrix, one column each.
 
     Randomised subspace iteration: each round multiplies a thin matrix by the passages'
@@ -187,23 +193,26 @@ def match_text(text: str, passages: Passages) -> list[tuple]:
     places = places[passages.weights[numbers[places]] > 0]
     if places.size < MIN_TERMS:
         return []
-    # Sums over half windows; a window is a half and the one after it.
-    halves, firsts = np.unique(places // WINDOW_WORDS, return_index=True)
     terms = numbers[places]
-    vectors = np.add.reduceat(passages.weights[terms, None] * passages.directions[terms], firsts, axis=0)
-    following = np.flatnonzero(halves[1:] == halves[:-1] + 1)
-    windows = vectors.copy()
-    windows[following] += vectors[following + 1]
-    products = windows @ passages.latent.T
-    lengths = np.linalg.norm(windows, axis=1, keepdims=True)
-    likely = (products >= MIN_COSINE * lengths) & (products >= MIN_COVER * passages.sizes)
+    weighted = passages.weighted[terms]
     best: dict = {}
-    for half, passage in zip(*np.nonzero(likely)):
-        last = np.searchsorted(places, (halves[half] + 2) * WINDOW_WORDS)
-        first, overlap = _verify(numbers, places[firsts[half] : last], passages.words[passage], passages.answers[passage])
-        item = passages.item_ids[passage]
-        if overlap and (item not in best or overlap > best[item][1]):
-            best[item] = first, overlap, float(products[half, passage] / lengths[half, 0])
+    for size, members in passages.windows.items():
+        # Sums over half windows; a window is a half and the one after it.
+        halves, firsts = np.unique(places // size, return_index=True)
+        vectors = np.add.reduceat(weighted, firsts, axis=0)
+        following = np.flatnonzero(halves[1:] == halves[:-1] + 1)
+        windows = vectors.copy()
+        windows[following] += vectors[following + 1]
+        products = windows @ passages.latent[members].T
+        lengths = np.linalg.norm(windows, axis=1, keepdims=True)
+        likely = (products >= MIN_COSINE * lengths) & (products >= MIN_COVER * passages.sizes[members])
+        for half, member in zip(*np.nonzero(likely)):
+            passage = members[member]
+            last = np.searchsorted(places, (halves[half] + 2) * size)
+            first, overlap = _verify(numbers, places[firsts[half] : last], passages.words[passage], passages.answers[passage])
+            item = passages.item_ids[passage]
+            if overlap and (item not in best or overlap > best[item][1]):
+                best[item] = first, overlap, float(products[half, member] / lengths[half, 0])
     return [(item, *match) for item, match in best.items()]
 
 

@@ -37,3 +37,15 @@ def test_reworded_passage_and_clean_text(spark, odd_documents, no_documents):
     assert sorted((row["doc_id"], row["item_id"]) for row in find_leaks(documents, benchmark).collect()) == [(1, "q1"), (5, "q1"), (5, "q1")]
     assert without_leaks(documents, benchmark).count() == documents.count() - 3
     assert find_leaks(no_documents, benchmark).count() == find_leaks(documents, benchmark.limit(0)).count() == 0
+
+
+def test_literal_copies_of_a_large_benchmark(spark):
+    """Made-up items of words of their own, each copied once among words of the others."""
+    random = np.random.default_rng(5)
+    items = [[f"i{item}w{i}" for i in range(random.integers(8, 14))] for item in range(1000)]
+    others = np.array([word for item in items for word in item])
+    rows = [(i, " ".join([*random.choice(others, 50), *item, *random.choice(others, 50)])) for i, item in enumerate(items)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = {(row["doc_id"], row["item_id"]) for row in find_leaks(documents, benchmark).collect()}
+    assert {(i, i) for i in range(1000)} <= found
