@@ -32,7 +32,8 @@ OVERSAMPLING = 16
 POWER_ROUNDS = 2
 HALF_WINDOWS = (8, 16, 32)  # words in half a window; windows overlap by half
 COMMON_SHARE = 0.05  # words in more of the documents than this do not make candidates
-COMMON_DOCUMENTS = 50  # but words in this few documents always do
+COMMON_DOCUMENTS = 50  # but words in this few documents always do,
+BENCHMARK_SHARE, BENCHMARK_PASSAGES = 0.25, 3  # and so do words in few of the passages: their leaks may have made them common
 MIN_TERMS = 2
 MIN_COSINE = 0.4
 MIN_COVER = 0.3  # of the passage's length in the latent space
@@ -54,7 +55,7 @@ class Passages:
     terms: dict[bytes, int]
     words: list[np.ndarray]
     answers: list[np.ndarray]
-    weights: np.ndarray  # inverse document frequency; 0 for words too common to search by
+    weights: np.ndarray  # inverse frequency in documents or passages; 0 for words too common to search by
     weighted: np.ndarray  # one row per term: its latent directions times its weight
     latent: np.ndarray  # one row of length 1 per passage
     sizes: np.ndarray  # the rows' lengths before that
@@ -111,6 +112,8 @@ def prepare(texts: DataFrame, items: DataFrame) -> Passages | None:
     words = [np.array([terms[word] for word in part]) for _, part, _ in rows]
     holding = np.bincount(np.concatenate([np.unique(part) for part in words]), minlength=idf.size)
     weights = np.where(frequency <= max(COMMON_DOCUMENTS, COMMON_SHARE * documents), idf, 0.0)
+    own = holding <= max(BENCHMARK_PASSAGES, BENCHMARK_SHARE * len(words))
+    weights[own] = np.maximum(idf, np.log1p(len(words) / np.maximum(holding, 1)))[own]
     weights[holding == 0] = 0  # words of answers only
     for part in words:  # a passage of common words only is searched by its rarest ones
         rarest = np.unique(part)[np.argsort(-idf[np.unique(part)], kind="stable")][: MIN_TERMS + 2]

@@ -49,3 +49,15 @@ def test_literal_copies_of_a_large_benchmark(spark):
     benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
     found = {(row["doc_id"], row["item_id"]) for row in find_leaks(documents, benchmark).collect()}
     assert {(i, i) for i in range(1000)} <= found
+
+
+def test_passage_in_a_third_of_the_documents(spark):
+    """Made-up items; the first one is copied widely, next to rare words of the others."""
+    random = np.random.default_rng(6)
+    items = [[f"i{item}w{i}" for i in range(20)] for item in range(40)]
+    others = [word for item in items[1:] for word in item]
+    rows = [(i, " ".join([*random.choice(others, 20), *(items[0] if i % 3 == 0 else []), *random.choice(others, 20)])) for i in range(900)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = find_leaks(documents, benchmark).where("item_id = 0").collect()
+    assert {row["doc_id"] for row in found} == set(range(0, 900, 3))
