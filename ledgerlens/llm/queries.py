@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import leaks, near_copies, packing, personal_data, quality, scoring, token_files, vector_search
+from ledgerlens.llm import leaks, near_copies, packing, personal_data, quality, quality_rules, scoring, token_files, vector_search, whitening
 from ledgerlens.llm.languages import language_of, learn_profiles
 from ledgerlens.llm.licenses import licence_scan
 from ledgerlens.llm.texts import held_out, read, stored
@@ -88,3 +88,23 @@ def document_quality(spark: SparkSession, location: str) -> DataFrame:
     model = quality.fit(documents.where(~held_out(F.col("doc_id"))), read(spark, location, "labels"))
     scored = documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), quality.quality_score(model)(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= quality.ACCEPT_SCORE).cast("int"))
+
+
+def whitened_vectors(spark: SparkSession, location: str, n_components: int = 8) -> DataFrame:
+    """Every vector on the strongest uncorrelated components, with variance one, and how exact that is."""
+    whole = vector_search.whole_components(F.col("embedding"), 1024)
+    vectors = read(spark, location, "embeddings").select("vec_id", F.transform(whole, lambda x: x + F.lit(100000)).alias("x"))
+    model = whitening.fit_whitener(vectors, n_components)
+    error = whitening.identity_error(vectors, model)
+    return whitening.whiten(vectors, model).select(
+        "vec_id", "component", F.lit(model.n).cast("long").alias("n"), "deviation", "whitened", "explained", F.lit(error).alias("identity_error"))
+
+
+def rule_verdicts(spark: SparkSession, location: str) -> DataFrame:
+    """Counts of every document's words, symbols and repetitions, and whether the quality rules keep it."""
+    documents = read(spark, location, "documents")
+    order = quality_rules.order_rules(documents, quality_rules.RULES)
+    measured = documents.select("doc_id", "text", quality_rules.measures(F.col("text")).alias("found"))
+    failed = quality_rules.fails_base(F.col("found"))
+    kept = F.when(failed, F.lit(False)).otherwise(quality_rules.passes(F.col("text"), [quality_rules.RULES[name] for name in order]))
+    return measured.select("doc_id", "found.*", failed.alias("base_failed"), kept.alias("kept"))
