@@ -23,15 +23,22 @@ def roll_up_balances(balances: DataFrame) -> DataFrame:
     )
 
 
-def missing_snapshots(snapshots: DataFrame, balances: DataFrame) -> DataFrame:
-    """The ``snapshots`` of account minutes that the stored history lacks, with unused ids.
-
-    New ids continue after the largest stored one, in the order of the snapshots' own ids.
-    """
+def missing_snapshots(snapshots: DataFrame, recorded: DataFrame) -> DataFrame:
+    """The ``snapshots`` of account minutes without a row in ``recorded``."""
     def minute(df: DataFrame) -> DataFrame:
         return df.withColumn("minute", F.date_trunc("minute", "recorded_at"))
 
-    recorded = minute(balances.select("account_id", "recorded_at")).select("account_id", "minute").distinct()
-    last_id = balances.agg(F.max("id")).first()[0] or 0
-    missing = minute(snapshots).join(recorded, ["account_id", "minute"], "left_anti")
-    return missing.select((F.col("id") + F.lit(last_id)).alias("id"), "account_id", "total_balance_usd", "recorded_at")
+    known = minute(recorded.select("account_id", "recorded_at")).select("account_id", "minute").distinct()
+    return minute(snapshots).join(known, ["account_id", "minute"], "left_anti").select("id", "account_id", "total_balance_usd", "recorded_at")
+
+
+def edge_snapshots(balances: DataFrame) -> DataFrame:
+    """The first and the last snapshot of each account and UTC day, as rows of the balance history.
+
+    They decide every total, return and equity figure of whole days, so reports on them equal
+    reports on the full history.  Ties go as there: first by smaller id, last by larger.  Edges of
+    edges are edges, so new snapshots can be merged into stored ones.
+    """
+    snapshot = F.struct("recorded_at", "id", "total_balance_usd")
+    days = balances.groupBy("account_id", F.to_date("recorded_at").alias("day")).agg(F.array_distinct(F.array(F.min(snapshot), F.max(snapshot))).alias("edges"))
+    return days.select("account_id", F.inline("edges")).select("id", "account_id", "total_balance_usd", "recorded_at")

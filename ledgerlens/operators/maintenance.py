@@ -190,20 +190,22 @@ def update_users(users: DataFrame, changes: DataFrame, as_of) -> tuple[DataFrame
     return new_users, rejects
 
 
+def accounts_of(accounts: DataFrame, users: DataFrame) -> DataFrame:
+    """``account_id`` of every account, active or not, of the users in ``users.user_id``."""
+    owners = broadcast_if_small(users.select("user_id").where(F.col("user_id").isNotNull()).distinct())
+    return broadcast_if_small(accounts.join(owners, "user_id", "left_semi").select(F.col("id").alias("account_id")))
+
+
 def delete_users(tables: dict[str, DataFrame], keys: DataFrame) -> dict[str, DataFrame]:
-    """Remove the users in ``keys.user_id`` with their accounts, bots and balance history.
+    """Remove the users in ``keys.user_id`` with their accounts and bots.
 
-    Returns the new ``users``, ``accounts``, ``bots`` and ``balance_history``.  Webhook logs
-    are untouched, and a bot of another user linked to a removed account keeps its row.
-    Unknown ids are ignored.
+    Returns the new ``users``, ``accounts`` and ``bots``.  Webhook logs are untouched, and a bot
+    of another user linked to a removed account keeps its row.  Unknown ids are ignored.
     """
-    doomed = broadcast_if_small(keys.select(F.col("user_id")).where(F.col("user_id").isNotNull()).distinct())
-    accounts = tables["accounts"]
-    gone_accounts = broadcast_if_small(accounts.join(doomed, "user_id", "left_semi").select(F.col("id").alias("account_id")))
+    doomed = broadcast_if_small(keys.select("user_id").where(F.col("user_id").isNotNull()).distinct())
     return {
-        "balance_history": tables["balance_history"].join(gone_accounts, "account_id", "left_anti"),
         "bots": tables["bots"].join(doomed, "user_id", "left_anti"),
-        "accounts": accounts.join(doomed, "user_id", "left_anti"),
+        "accounts": tables["accounts"].join(doomed, "user_id", "left_anti"),
         "users": tables["users"].join(doomed.select(F.col("user_id").alias("id")), "id", "left_anti"),
     }
 
@@ -403,15 +405,6 @@ def deactivate_accounts(accounts: DataFrame, changes: DataFrame, as_of) -> DataF
     )
 
 
-# ------------------------------------------------------------------------ retention
-
-
-def expire_rows(df: DataFrame, ts: str, cutoff) -> DataFrame:
-    """Rows with ``ts >= cutoff`` or a NULL time: retention keeps the cutoff instant itself."""
-    col = F.col(ts)
-    return df.where((col >= ts_lit(cutoff)) | col.isNull())
-
-
 # ----------------------------------------------------------------------------- bots
 
 BOT_TABLE = [

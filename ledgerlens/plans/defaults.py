@@ -8,6 +8,7 @@ half year.
 REPORT_AS_OF = "2025-03-15 12:00:00"
 CHANGE_AS_OF = "2025-03-31 23:59:59"
 RETENTION_CUTOFF = "2024-10-01 00:00:00"
+OPEN_DAY = "2025-03-31"
 
 RECENT_SINCE = "2025-03-01 00:00:00"
 RECENT_K = 10

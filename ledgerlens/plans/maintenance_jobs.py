@@ -9,7 +9,6 @@ session's checkpoint folder.
 from __future__ import annotations
 
 import os
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import account_log, maintenance
 from ledgerlens.plans.defaults import CHANGE_AS_OF, RETENTION_CUTOFF
 from ledgerlens.session import use_utc, work_dir
+from ledgerlens.sources.history_table import TIME_COLUMNS, open_history
 from ledgerlens.sources.tables import read_table
 
 
@@ -82,63 +82,54 @@ def apply_account_changes(spark: SparkSession, location: str, as_of=CHANGE_AS_OF
     return _publish(spark, table, rejects, out_dir or work_dir(spark, "apply_account_changes"), "accounts")
 
 
-def _counts(spark: SparkSession, before: dict[str, DataFrame], paths: dict[str, str], schemas: dict) -> DataFrame:
-    """``table_name, kept, removed`` from the input tables and the written new versions."""
-    parts = []
-    for name, df in before.items():
-        kept = spark.read.schema(schemas[name]).parquet(paths[name])
-        parts.append(kept.select(F.lit(name).alias("table_name"), F.lit(1).alias("kept"), F.lit(0).alias("total")))
-        parts.append(df.select(F.lit(name).alias("table_name"), F.lit(0).alias("kept"), F.lit(1).alias("total")))
-    rows = reduce(DataFrame.unionByName, parts)
-    return rows.groupBy("table_name").agg(
-        F.sum("kept").cast("long").alias("kept"), (F.sum("total") - F.sum("kept")).cast("long").alias("removed")
-    )
+DELETE_ORDER = ("bots", "accounts", "users")
 
 
-DELETE_ORDER = ("balance_history", "bots", "accounts", "users")
+def _change_counts(spark: SparkSession, counts: dict[str, tuple[int, int]]) -> DataFrame:
+    """``table_name, kept, removed`` from each table's number of rows before and after."""
+    return spark.createDataFrame([(name, after, before - after) for name, (before, after) in counts.items()], "table_name string, kept long, removed long")
 
 
 def delete_users(spark: SparkSession, location: str, out_dir: str | None = None) -> DataFrame:
     """Delete the users of ``op = 'delete'`` changes with their accounts, bots and balances.
 
-    New tables are written children first (balance history, bots, accounts, then users),
-    so a run stopped half-way never leaves a child whose parent is gone.  Returns kept and
-    removed row counts per table.
+    Children go first (balance history, bots, accounts, then users), so a run stopped half-way
+    never leaves a child whose parent is gone.  The balance history is the history table in
+    ``out_dir``, begun from ``location`` if missing; only its files that hold a deleted account's
+    snapshots are written anew.  Returns kept and removed row counts per table.
     """
     tables = dict(zip(DELETE_ORDER, _read(spark, location, *DELETE_ORDER)))
     changes = read_table(spark, location, "user_changes")
     keys = changes.where(F.col("op") == "delete").select("user_id")
-    remaining = maintenance.delete_users(tables, keys)
     target = out_dir or work_dir(spark, "delete_users")
-    paths = {}
+    history = open_history(spark, location, "balance_history", target)
+    before = history.count()
+    history.delete(maintenance.accounts_of(tables["accounts"], keys), "account_id")
+    counts = {"balance_history": (before, history.count())}
+    remaining = maintenance.delete_users(tables, keys)
     for name in DELETE_ORDER:
-        paths[name] = os.path.join(target, name)
-        remaining[name].write.mode("overwrite").parquet(paths[name])
-    return _counts(spark, tables, paths, {n: t.schema for n, t in tables.items()})
+        path = os.path.join(target, name)
+        remaining[name].write.mode("overwrite").parquet(path)
+        counts[name] = tables[name].count(), spark.read.schema(tables[name].schema).parquet(path).count()
+    return _change_counts(spark, counts)
 
 
-def purge_expired_rows(spark: SparkSession, location: str, cutoff=RETENTION_CUTOFF, out_dir: str | None = None) -> DataFrame:
+def purge_expired_rows(spark: SparkSession, location: str, cutoff=RETENTION_CUTOFF, history_dir: str | None = None) -> DataFrame:
     """Retention of balance snapshots and webhook logs older than ``cutoff``.
 
-    Both tables are written partitioned by UTC date under ``out_dir`` without their expired
-    rows.  The time filter reaches the scan, which skips files and row groups of older days.
-    Rows exactly at the cutoff and rows without a time stay, and running the retention
-    again on its output removes nothing.  Returns kept and removed counts per table.
+    Works on the history tables in ``history_dir``, begun from ``location`` if missing: days before
+    the cutoff leave the table whole, and only the cutoff's own day is written anew, if at all.
+    Rows exactly at the cutoff and rows without a time stay, so a second run removes nothing.
+    Returns kept and removed counts per table.
     """
-    balances, logs = _read(spark, location, "balance_history", "webhook_logs")
-    target = out_dir or work_dir(spark, "purge_expired_rows")
-    specs = {
-        "balance_history": (balances, "recorded_at", "recorded_date"),
-        "webhook_logs": (logs, "created_at", "created_date"),
-    }
-    paths = {}
-    for name, (df, ts_col, date_col) in specs.items():
-        path = os.path.join(target, name)
-        kept = maintenance.expire_rows(df, ts_col, cutoff).withColumn(date_col, F.to_date(ts_col))
-        # gathers a date's rows in few files and splits large dates
-        kept.hint("rebalance", F.col(date_col)).write.mode("overwrite").partitionBy(date_col).parquet(path)
-        paths[name] = path
-    return _counts(spark, {n: s[0] for n, s in specs.items()}, paths, {n: s[0].schema for n, s in specs.items()})
+    use_utc(spark)
+    target, counts = history_dir or work_dir(spark, "purge_expired_rows"), {}
+    for name in TIME_COLUMNS:
+        table = open_history(spark, location, name, target)
+        before = table.count()
+        table.expire(cutoff)
+        counts[name] = before, table.count()
+    return _change_counts(spark, counts)
 
 
 def _bot_batch(spark, location, name, apply, out_dir):

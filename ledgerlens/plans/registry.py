@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ledgerlens.plans import balance_jobs, entity_jobs, exchange_jobs, history_jobs, maintenance_jobs, quality_jobs, stream_jobs, webhook_jobs
+from ledgerlens.plans import balance_jobs, entity_jobs, exchange_jobs, history_jobs, maintenance_jobs, quality_jobs, stream_jobs, summary_jobs, webhook_jobs
 
 JOBS = {
     "period_anchors": balance_jobs.period_anchors,
@@ -63,6 +63,8 @@ JOBS = {
     "roll_up_balances": history_jobs.roll_up_balances,
     "backfill_balance_history": history_jobs.backfill_balance_history,
     "append_webhook_logs": history_jobs.append_webhook_logs,
+    "compact_history": history_jobs.compact_history,
+    "maintain_user_equity": summary_jobs.maintain_user_equity,
     "poll_outages": history_jobs.poll_outages,
     "user_asset_holdings": history_jobs.user_asset_holdings,
     "requested_user_bots": entity_jobs.requested_user_bots,

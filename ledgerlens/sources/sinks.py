@@ -1,38 +1,13 @@
-"""Sinks: appending to the stored tables, publishing reports, writing new table versions.
+"""Sinks: publishing reports and writing new table versions.
 
-Plain Parquet folders cannot be updated in place, so every job that changes a table
-writes the new version to a new location and reports its rejects next to it.  Appends
-to the time-series tables are partitioned by UTC date, so time-bounded reads and
-retention touch only the partitions they need.  Appends do not shuffle: rows are sorted
-within each task, and time-ordered input gives each task few dates.
+Plain Parquet folders cannot be updated in place, so a job that changes a small table
+writes the new version to a new location and reports its rejects next to it.  The balance
+history and the webhook log grow as history tables (:mod:`ledgerlens.sources.history_table`).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-
-def append_balances(df: DataFrame, location: str) -> None:
-    """Append balance snapshots, partitioned by ``recorded_date`` (UTC)."""
-    (
-        df.withColumn("recorded_date", F.to_date("recorded_at"))
-        .sortWithinPartitions("recorded_date", "account_id", "recorded_at")
-        .write.mode("append")
-        .partitionBy("recorded_date")
-        .parquet(location)
-    )
-
-
-def append_webhook_logs(df: DataFrame, location: str) -> None:
-    """Append webhook log rows, partitioned by ``created_date`` (UTC)."""
-    (
-        df.withColumn("created_date", F.to_date("created_at"))
-        .sortWithinPartitions("created_date", "webhook_source", "created_at")
-        .write.mode("append")
-        .partitionBy("created_date")
-        .parquet(location)
-    )
 
 
 def export_report(df: DataFrame, location: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import balances, entities, exchange, maintenance, quality, webhooks
 from ledgerlens.sources import schemas
+from ledgerlens.sources.history_table import HistoryTable
 
 UTC = dt.timezone.utc
 
@@ -269,15 +270,17 @@ def test_bot_update_keeping_a_deactivated_link_is_refused(spark):
     assert [r["reason"] for r in rejects.collect()] == ["account_not_found"]
 
 
-def test_retention_keeps_cutoff_instant_and_null_times(spark):
+def test_retention_keeps_cutoff_instant_and_null_times(spark, tmp_path):
     history = frame(
         spark,
         schemas.BALANCE_HISTORY,
         [(1, 1, Decimal("1"), ts("2024-09-30 23:59:59")), (2, 1, Decimal("1"), ts("2024-10-01 00:00")), (3, 1, Decimal("1"), None)],
     )
-    kept = maintenance.expire_rows(history, "recorded_at", "2024-10-01 00:00:00")
-    assert sorted(r["id"] for r in kept.collect()) == [2, 3]
-    assert maintenance.expire_rows(kept, "recorded_at", "2024-10-01 00:00:00").count() == 2
+    table = HistoryTable(spark, str(tmp_path), schemas.BALANCE_HISTORY, "recorded_at")
+    table.append(history)
+    for _ in range(2):
+        table.expire("2024-10-01 00:00:00")
+        assert sorted(r["id"] for r in table.read().collect()) == [2, 3]
 
 
 def test_first_come_walks_chains_in_seq_order(spark):

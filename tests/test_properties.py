@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import balances, quality, webhooks
 from ledgerlens.plans import maintenance_jobs
 from ledgerlens.sources import schemas
+from ledgerlens.sources.history_table import open_history
 from ledgerlens.sources.tables import distinct_by_id, read_table
 
 UTC = dt.timezone.utc
@@ -41,13 +42,8 @@ def test_validation_and_cleaning_account_for_every_row(spark, sf_dir):
 
 
 def test_retention_removes_nothing_from_its_own_output(spark, sf_dir, tmp_path):
-    first = {r["table_name"]: r for r in maintenance_jobs.purge_expired_rows(spark, sf_dir, out_dir=str(tmp_path / "once")).collect()}
+    first, second = ({r["table_name"]: r for r in maintenance_jobs.purge_expired_rows(spark, sf_dir, history_dir=str(tmp_path)).collect()} for _ in range(2))
     assert all(r["removed"] > 0 for r in first.values())
-    again_input = tmp_path / "input"
-    for name, schema in (("balance_history", schemas.BALANCE_HISTORY), ("webhook_logs", schemas.WEBHOOK_LOGS)):
-        kept = spark.read.parquet(str(tmp_path / "once" / name)).select(*schema.fieldNames())
-        kept.write.parquet(str(again_input / f"{name}.parquet"))
-    second = {r["table_name"]: r for r in maintenance_jobs.purge_expired_rows(spark, str(again_input), out_dir=str(tmp_path / "twice")).collect()}
     for name in first:
         assert second[name]["removed"] == 0 and second[name]["kept"] == first[name]["kept"]
 
@@ -58,7 +54,8 @@ def test_delete_users_adds_no_orphans(spark, sf_dir, tmp_path):
     before = {n: read_table(spark, sf_dir, n) for n in ("users", "accounts", "bots", "balance_history")}
     for name, df in before.items():
         assert counts[name]["kept"] + counts[name]["removed"] == df.count()
-    after = {n: spark.read.parquet(os.path.join(out, n)) for n in before}
+    after = {n: spark.read.parquet(os.path.join(out, n)) for n in before if n != "balance_history"}
+    after["balance_history"] = open_history(spark, sf_dir, "balance_history", out).read()
 
     def orphans(tables):
         checks = [

@@ -1,16 +1,13 @@
 """Typed reads, conforming older data, and sinks that read back what they wrote."""
 
-import datetime as dt
-import os
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from ledgerlens.sources import schemas, sinks
+from ledgerlens.sources.history_table import HistoryTable
 from ledgerlens.sources.tables import conform, read_table
 
-UTC = dt.timezone.utc
-
 
 def test_read_table_uses_declared_schema(spark, sf_dir):
     for name, schema in schemas.TABLES.items():
@@ -25,20 +22,6 @@ def test_conform_fills_missing_columns_and_keeps_explicit_nulls(spark):
     assert row["password_hash"] == "" and row["created_at"] is None and row["updated_at"] is None
 
 
-def test_balance_append_round_trip(spark, tmp_path):
-    rows = [(1, 2, Decimal("1.50"), dt.datetime(2024, 1, 1, 23, 59, tzinfo=UTC)),
-            (2, 2, Decimal("-3.00"), dt.datetime(2024, 1, 2, 0, 0, tzinfo=UTC)),
-            (3, 3, Decimal("0.00"), None)]
-    df = spark.createDataFrame(rows, schemas.BALANCE_HISTORY)
-    path = str(tmp_path / "balances")
-    sinks.append_balances(df, path)
-    sinks.append_balances(df.where("id = 1"), path)
-    back = spark.read.parquet(path)
-    folders = sorted(n for n in os.listdir(path) if n.startswith("recorded_date="))
-    assert folders == ["recorded_date=2024-01-01", "recorded_date=2024-01-02", "recorded_date=__HIVE_DEFAULT_PARTITION__"]
-    assert sorted(r["id"] for r in back.collect()) == [1, 1, 2, 3]
-
-
 def test_report_export_round_trip(spark, tmp_path):
     df = spark.createDataFrame([(1, Decimal("1.25"))], "user_id long, total_balance_usd decimal(25,2)")
     back = sinks.export_report(df, str(tmp_path / "report"))
@@ -54,9 +37,9 @@ def test_cleaned_logs_round_trip_through_the_stored_layout(spark, sf_dir, tmp_pa
     logs, _ = normalize_webhooks(distinct_by_id(read_table(spark, sf_dir, "webhook_requests")))
     stored = to_stored_logs(logs)
     assert [(f.name, f.dataType) for f in stored.schema] == [(f.name, f.dataType) for f in schemas.WEBHOOK_LOGS]
-    path = str(tmp_path / "logs")
-    sinks.append_webhook_logs(stored, path)
-    back = {r["id"]: r for r in spark.read.parquet(path).collect()}
+    table = HistoryTable(spark, str(tmp_path / "logs"), schemas.WEBHOOK_LOGS, "created_at")
+    table.append(stored)
+    back = {r["id"]: r for r in table.read().collect()}
     for row in logs.collect():
         assert json.loads(back[row["id"]]["headers"]) == dict(row["headers"])
         assert json.loads(back[row["id"]]["query_params"]) == dict(row["query_params"])
