@@ -29,6 +29,7 @@ JOBS = {
     "webhooks_by_source": webhook_jobs.webhooks_by_source,
     "failed_webhooks": webhook_jobs.failed_webhooks,
     "webhooks_between": webhook_jobs.webhooks_between,
+    "score_alerts": webhook_jobs.score_alerts,
     "classify_responses": exchange_jobs.classify_responses,
     "price_ticks": exchange_jobs.price_ticks,
     "spot_accounts": exchange_jobs.spot_accounts,

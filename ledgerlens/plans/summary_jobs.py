@@ -25,7 +25,6 @@ from ledgerlens.sources.schemas import BALANCE_HISTORY
 from ledgerlens.sources.sinks import write_table
 from ledgerlens.sources.tables import read_table
 
-OWNERS = "account_id bigint, user_id bigint"
 RUNS = "taken_in bigint, owners bigint, finished_at timestamp"
 
 
@@ -34,7 +33,7 @@ def _table(spark: SparkSession, state_dir: str, name: str) -> HistoryTable:
         "edges": (BALANCE_HISTORY, "recorded_at"), "equity": (StructType.fromDDL(equity.EQUITY), "day"),
         "openings": (StructType.fromDDL(equity.OPENINGS), "month"), "runs": (StructType.fromDDL(RUNS), "finished_at"),
     }[name]
-    return HistoryTable(spark, os.path.join(state_dir, name), schema, time_column)
+    return HistoryTable(spark, os.path.join(state_dir, name), schema, time_column, by_month=name == "equity")
 
 
 def update_summaries(source: HistoryTable, accounts: DataFrame, state_dir: str) -> None:

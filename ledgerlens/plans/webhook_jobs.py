@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import webhooks
+from ledgerlens.operators import alerts, exchange, webhooks
 from ledgerlens.plans.defaults import (
     FAILED_WEBHOOK_PAGE,
+    MAX_PRICE_AGE_SECONDS,
     WEBHOOK_PAGE,
     WEBHOOK_RANGE_PAGE,
     WEBHOOK_SOURCE_PAGE,
@@ -64,3 +65,9 @@ def webhooks_between(
 def webhook_details(spark: SparkSession, location: str, keys: DataFrame) -> DataFrame:
     """Complete stored log rows for the ids in ``keys``."""
     return webhooks.webhook_details(_logs(spark, location), keys)
+
+
+def score_alerts(spark: SparkSession, location: str, max_age_seconds: int = MAX_PRICE_AGE_SECONDS) -> DataFrame:
+    """Every trading alert with the market's price then and a day later, and the return of following it."""
+    ticks = exchange.price_ticks(read_table(spark, location, "api_responses"))
+    return alerts.score_alerts(_logs(spark, location), ticks, max_age_seconds)

@@ -34,12 +34,20 @@ ROWS_PER_FILE = 1_000_000
 
 @dataclass(frozen=True)
 class HistoryTable:
-    """A table of ``schema`` in ``folder``, filed by the UTC day of ``time_column``."""
+    """A table of ``schema`` in ``folder``, filed by the UTC day of ``time_column``, or by its month.
+
+    In a table filed by month, the first of the month is the day of all its rows.
+    """
 
     spark: SparkSession
     folder: str
     schema: StructType
     time_column: str
+    by_month: bool = False
+
+    def _day(self) -> Column:
+        day = F.to_date(self.time_column)
+        return F.trunc(day, "month").cast("date") if self.by_month else day
 
     def version(self) -> int:
         """Number of the newest complete state; 0 for a table without rows or files."""
@@ -72,8 +80,15 @@ class HistoryTable:
         self._publish(self.files(), self._written(rows))
 
     def replace(self, files: Column, rows: DataFrame) -> None:
-        """Put ``rows`` in place of those in the files that the condition ``files`` picks."""
-        self._publish(self.files().where(~F.coalesce(files, F.lit(False))), self._written(rows))
+        """Put ``rows`` in place of those in the files that the condition ``files`` picks.
+
+        The rows are shuffled so that a day lies in few files.
+        """
+        self._publish(self.files().where(~F.coalesce(files, F.lit(False))), self._written(self.by_time(rows)))
+
+    def by_time(self, rows: DataFrame, partitions: int = 0) -> DataFrame:
+        """``rows`` in equal ranges of time: a task holds few days, and a large day is shared by several tasks."""
+        return rows.repartitionByRange(max(partitions, self.spark.sparkContext.defaultParallelism), self.time_column)
 
     def expire(self, cutoff: str | dt.datetime) -> None:
         """Drop the rows before ``cutoff``: older days leave the list, and only the cutoff's own day is written anew.
@@ -112,7 +127,7 @@ class HistoryTable:
         crowded = {row["day"]: row["needed"] for row in days.where("held > needed").collect()}
         if crowded:
             chosen = self.spark.createDataFrame(list(crowded.items()), "day date, needed long")
-            rows = self.read(F.col("day").isin(list(crowded))).withColumn("day_", F.to_date(self.time_column))
+            rows = self.read(F.col("day").isin(list(crowded))).withColumn("day_", self._day())
             part = F.pmod(F.xxhash64(*self.schema.names), "needed")
             rows = rows.join(F.broadcast(chosen.withColumnRenamed("day", "day_")), "day_")
             merged = self._written(rows.repartition(sum(crowded.values()), "day_", part).select(*self.schema.names))
@@ -129,7 +144,7 @@ class HistoryTable:
         """Write ``rows`` to new files by day and list these."""
         batch = uuid.uuid4().hex
         folder = f"{self.folder}/data/{batch}"
-        rows.withColumn(DAY, F.to_date(self.time_column)).sortWithinPartitions(DAY, *self.schema.names[:1]).write.partitionBy(DAY).parquet(folder)
+        rows.withColumn(DAY, self._day()).sortWithinPartitions(DAY, *self.schema.names[:1]).write.partitionBy(DAY).parquet(folder)
         path = F.col("_metadata.file_path")
         day = F.nullif(F.regexp_extract(path, f"/{DAY}=([0-9-]+)/", 1), F.lit("")).cast("date")
         found = self.spark.read.schema(self.schema).parquet(folder).groupBy(F.regexp_extract(path, f"({batch}/.+)$", 1).alias("path"), day.alias("day"))
@@ -154,5 +169,6 @@ def open_history(spark: SparkSession, location: str, name: str, history_dir: str
     """The history table ``name`` under ``history_dir``; a new one starts with the rows stored at ``location``."""
     table = HistoryTable(spark, f"{history_dir.rstrip('/')}/{name}", schemas.TABLES[name], TIME_COLUMNS[name])
     if not table.version():
-        table.append(read_table(spark, location, name))
+        rows = read_table(spark, location, name)
+        table.append(table.by_time(rows, rows.rdd.getNumPartitions()))
     return table

@@ -13,6 +13,7 @@ READ_ONLY = [
         "patch_accounts", "deactivate_accounts", "apply_account_changes", "purge_expired_rows", "load_validated_tables",
         "insert_bots", "update_bots", "set_bot_status", "delete_bots", "user_period_returns",
         "log_webhook_requests", "record_balance_snapshots", "live_dashboard_returns", "list_users",
+        "compact_history", "maintain_user_equity",
     }
 ]
 
