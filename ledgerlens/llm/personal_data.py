@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 
 # The patterns never go back into a run of characters that failed once (possessive repeats,
 # and a start only at a run's first character or where the last match ended).
-_MAIL, _KEY = "[A-Za-z0-9._%+-]", "[A-Za-z0-9_/+=-]"
+_MAIL, _KEY = "[A-Za-z0-9._%+-]", "[A-Za-z0-9_/+-]"
 PATTERNS = {
     "email": rf"(?:\G|(?<!{_MAIL})){_MAIL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
-    "secret": rf"(?<!{_KEY})(?=[A-Za-z_/+=-]*+[0-9]){_KEY}{{20,}}+",
+    "secret": rf"(?<!{_KEY})(?=[A-Za-z_/+-]*+[0-9]){_KEY}{{20,}}+={{0,2}}+",
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "ssn": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
 }
@@ -68,6 +68,9 @@ CONTEXTS = {
 HARMLESS = r"(?:version|release|isbn|issn|commit|sha1|sha256|md5|checksum|order|part no|figure)\W{0,4}$"
 CONTEXT_LENGTH = 32
 
+SPANS = "array<struct<start:int,rank:int,end:int,kind:string,shape:int,listed:int,context:int>>"
+BLOCK = 256  # characters in the blocks that pieces of a text are taken from
+
 EM_ROUNDS = 30
 CLASSIFIER_STEPS = 300
 WEIGHT_DECAY = 0.01
@@ -102,37 +105,48 @@ def _votes(kind: str, value: Column, before: Column) -> list[Column]:
     ]
 
 
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each number combined (summed, or the greatest) with all before it, in about log n passes over the array."""
+
+    def reach_back(done: Column, power: Column) -> Column:
+        return F.transform(done, lambda n, i: combine(n, F.coalesce(F.get(done, i - F.pow(F.lit(2), power).cast("int")), F.lit(0))))
+
+    powers = F.sequence(F.lit(0), F.ceil(F.log2(F.size(numbers) + F.lit(1))).cast("int"))
+    return F.aggregate(powers, numbers, reach_back)
+
+
 def _of_kind(text: Column, rank: int, kind: str) -> Column:
     """Candidates of one kind: places follow from the lengths of the matches and of the gaps between them."""
     pattern = PATTERNS[kind]
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
-
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + part["gap"]
-        end = start + F.length(part["value"])
-        span = F.array(F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value")))
-        found = F.when(_valid(kind, part["value"]), F.concat(state["found"], span)).otherwise(state["found"])
-        return F.when(part["value"].isNull(), state).otherwise(F.struct(end.alias("at"), found.alias("found")))
 
-    def placed(matches: Column) -> Column:
-        parts = F.zip_with(matches, F.split(text, pattern, -1), lambda value, gap: F.struct(value.alias("value"), F.length(gap).alias("gap")))
-        spans = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda state: state["found"])
-        return F.when(F.size(matches) == 0, none).otherwise(spans)
+    def placed(parts: Column) -> Column:
+        ends = _running(F.transform(parts, lambda part: F.length(part["gap"]) + F.length(part["value"])), lambda a, b: a + b)
+        spans = F.zip_with(parts, ends, lambda part, end: F.struct(part["gap"].alias("gap"), part["value"].alias("value"), end.alias("end")))
+        return F.transform(F.filter(spans, lambda span: _valid(kind, span["value"])), voted)
 
     def voted(span: Column) -> Column:
-        first = F.greatest(span["start"] - CONTEXT_LENGTH, F.lit(0))
-        before = F.lower(F.substring(text, first + 1, span["start"] - first))
-        return F.struct(span["start"].alias("start"), F.lit(rank).alias("rank"), span["end"].alias("end"), F.lit(kind).alias("kind"), *_votes(kind, span["value"], before))
+        before = F.lower(F.right(span["gap"], F.lit(CONTEXT_LENGTH)))
+        start = span["end"] - F.length(span["value"])
+        return F.struct(start.alias("start"), F.lit(rank).alias("rank"), span["end"].alias("end"), F.lit(kind).alias("kind"), *_votes(kind, span["value"], before))
 
-    # A one-element array names the matches, so that the pattern runs once.
-    once = F.transform(F.array(F.regexp_extract_all(text, F.lit(pattern), F.lit(0))), placed)[0]
-    return F.transform(once, voted)
+    def found(matches: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches))
+        parts = F.zip_with(matches, gaps, lambda value, gap: F.struct(value.alias("value"), gap.alias("gap")))
+        spans = _named(parts, placed)
+        return F.when(F.size(matches) > 0, spans).otherwise(F.array().cast(SPANS))
+
+    return _named(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), found)
 
 
 def candidates(text: Column) -> Column:
     """All candidate spans of a text with their votes, by start and kind; null counts as empty."""
     whole = F.coalesce(text, F.lit(""))
-    return F.array_sort(F.concat(*(_of_kind(whole, rank, kind) for rank, kind in enumerate(PATTERNS))))
+    return F.sort_array(F.concat(*(_of_kind(whole, rank, kind) for rank, kind in enumerate(PATTERNS))))
 
 
 @dataclass(frozen=True)
@@ -202,31 +216,37 @@ def _train_classifier(patterns: list[tuple[str, list[int], int]], posteriors: li
 
 
 def accepted(spans: Column, classifier: SpanClassifier) -> Column:
-    """Base spans and the further ones that the classifier takes for personal data."""
-    return F.filter(spans, lambda span: span["kind"].isin(*BASE_KINDS) | (classifier.probability(span) >= 0.5))
+    """Base spans and the further ones that the classifier takes for personal data.
+
+    A word for something harmless right before a span, such as 'commit', overrules the classifier.
+    """
+    return F.filter(spans, lambda span: span["kind"].isin(*BASE_KINDS) | (classifier.probability(span) >= 0.5) & (span["context"] >= 0))
 
 
 def redactor(classifier: SpanClassifier) -> Callable[[Column], Column]:
-    """A column function that puts ``[KIND]`` in place of each span of a text; null stays null."""
+    """A column function that puts ``[KIND]`` in place of each span of a text; null stays null.
 
-    def clipped(state: Column, span: Column) -> Column:
-        start = F.greatest(span["start"], state["at"])
-        part = F.struct(state["at"].alias("from"), start.alias("start"), span["kind"].alias("kind"))
-        longer = F.struct(span["end"].alias("at"), F.concat(state["parts"], F.array(part)).alias("parts"))
-        return F.when(span["end"] > state["at"], longer).otherwise(state)
+    Where spans overlap, a later one covers what the earlier ones leave of it.
+    """
 
     def redact(text: Column) -> Column:
-        none = F.array().cast("array<struct<from:int,start:int,kind:string>>")
-
-        def replaced(state: Column) -> Column:
-            pieces = F.transform(state["parts"], lambda part: F.concat(
-                F.substring(text, part["from"] + 1, part["start"] - part["from"]), F.lit("["), F.upper(part["kind"]), F.lit("]")))
-            return F.concat(F.array_join(pieces, ""), F.substring(text, state["at"] + 1, F.length(text)))
+        def piece(blocks: Column, start: Column, end: Column) -> Column:
+            """A part of the text, from the blocks that hold it: ``substring`` would count from the text's first character."""
+            first = F.floor(start / BLOCK).cast("int")
+            held = F.slice(blocks, first + 1, F.ceil(end / BLOCK).cast("int") - first)
+            return F.when(end > start, F.substring(F.array_join(held, ""), start - first * BLOCK + 1, end - start)).otherwise("")
 
         def with_spans(spans: Column) -> Column:
-            state = F.aggregate(spans, F.struct(F.lit(0).alias("at"), none.alias("parts")), clipped)
-            return F.when(F.size(spans) == 0, text).otherwise(F.transform(F.array(state), replaced)[0])
+            ends = _running(F.transform(spans, lambda span: span["end"]), lambda a, b: F.greatest(a, b))
+            return F.when(F.size(spans) == 0, text).otherwise(_named(ends, lambda done: _named(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}+"), F.lit(0)), lambda blocks: replaced(spans, done, blocks))))
+
+        def replaced(spans: Column, done: Column, blocks: Column) -> Column:
+            def named(span: Column, i: Column) -> Column:
+                at = F.coalesce(F.get(done, i - 1), F.lit(0))
+                return F.when(span["end"] > at, F.concat(piece(blocks, at, span["start"]), F.lit("["), F.upper(span["kind"]), F.lit("]"))).otherwise("")
+
+            return F.concat(F.array_join(F.transform(spans, named), ""), piece(blocks, F.element_at(done, -1), F.length(text)))
 
-        return F.when(text.isNotNull(), F.transform(F.array(accepted(candidates(text), classifier)), with_spans)[0])
+        return F.when(text.isNotNull(), _named(accepted(candidates(text), classifier), with_spans))
 
     return redact

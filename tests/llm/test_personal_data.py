@@ -1,11 +1,12 @@
 import hashlib
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import queries
-from ledgerlens.llm.personal_data import accepted, candidates, fit, redactor
+from ledgerlens.llm.personal_data import SpanClassifier, accepted, candidates, fit, redactor
 
 # Invented numbers and addresses, valid and broken.
 TEXTS = [
@@ -20,7 +21,9 @@ def plain_spans(text: str) -> list[tuple[int, int, int, str]]:
     def luhn(digits: str) -> bool:
         return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
 
-    only = lambda value: re.sub("[^0-9]", "", value)
+    def only(value: str) -> str:
+        return re.sub("[^0-9]", "", value)
+
     kinds = [
         ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
         ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(p) <= 255 for p in v.split("."))),
@@ -71,3 +74,25 @@ def test_redaction(spark, classifier, odd_documents, no_documents):
 def test_plan_has_no_python(spark, sf_dir):
     plan = queries.personal_data_spans(spark, sf_dir)._jdf.queryExecution().toString()
     assert not re.search("Python|Pandas|Arrow", plan)
+
+
+def test_time_is_in_proportion_to_the_addresses(spark):
+    """One text with thousands of made-up addresses; twice as many may take about twice as long."""
+    classifier = SpanClassifier({"shape": 1.0, "listed": 1.0, "context": 1.0}, 1.0)
+    seconds = []
+    for n in (200, 8000, 32000):
+        text = spark.createDataFrame([("é " + " and ".join(f"name{i}@mail.example.org" for i in range(n)) + " end",)], "text string")
+        start = time.perf_counter()
+        spans, redacted = text.select(candidates(F.col("text")), redactor(classifier)(F.col("text"))).first()
+        seconds.append(time.perf_counter() - start)
+        assert len(spans) == n and spans[-1]["end"] == len(text.first()[0]) - 4 and redacted == "é " + " and ".join(["[EMAIL]"] * n) + " end"
+    assert seconds[2] < 8 * seconds[1] + 2
+
+
+def test_named_keys_are_secrets_and_commits_are_not(spark):
+    """Made-up keys."""
+    key = "0123456789abcdef0123456789abcdef01234567"
+    texts = [(f"api_key={key} is set",), (f"api_key = {key}",), (f"git commit {key} fixed it",), (f"commit: {key}",)]
+    classifier = SpanClassifier({"shape": 1.8, "listed": 0.6, "context": 0.2}, 1.8)
+    redacted = [row[0] for row in spark.createDataFrame(texts, "text string").select(redactor(classifier)(F.col("text"))).collect()]
+    assert redacted == ["api_key=[SECRET] is set", "api_key = [SECRET]", texts[2][0], texts[3][0]]
