@@ -8,12 +8,16 @@ about its length by the cosine there.  A candidate counts as a leak when the
 longest common subsequence of words covers most of the passage, and, below a near-literal
 match, when the passage's answer is there too.
 
+Items of two to four words are too short for that and are matched exactly, as a run of words.  In
+scripts without spaces every character counts as a word.
+
 The benchmark is handled in blocks of a bounded number of passages, so what each task holds
 does not grow with it.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -27,7 +31,8 @@ from ledgerlens.llm.texts import per_text, sum_vectors
 
 BLOCK_PASSAGES = 512
 PASSAGE_WORDS = 64
-MIN_PASSAGE_WORDS = 5  # shorter items occur by chance and are not searched
+MIN_PASSAGE_WORDS = 5  # shorter items are matched exactly,
+MIN_ITEM_WORDS = 2  # and single words, which are no passages, not at all
 OVERSAMPLING = 16
 POWER_ROUNDS = 2
 HALF_WINDOWS = (8, 16, 32)  # words in half a window; windows overlap by half
@@ -43,8 +48,16 @@ ANSWER_SHARE = 0.6
 _PUNCTUATION = bytes(b if chr(b).isalnum() or b >= 0x80 else 32 for b in range(256))
 
 
+# Thai to Burmese, Japanese kana, and Chinese characters
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff]")
+
+
 def words_of(text: str | None) -> list[bytes]:
-    return (text or "").lower().encode("utf-8", "replace").translate(_PUNCTUATION).split()
+    """The words of a text in lower case, without punctuation; single characters in scripts without spaces."""
+    text = text or ""
+    if not text.isascii():
+        text = _UNSPACED.sub(r" \g<0> ", text)
+    return text.lower().encode("utf-8", "replace").translate(_PUNCTUATION).split()
 
 
 @dataclass(frozen=True)
@@ -60,6 +73,7 @@ class Passages:
     latent: np.ndarray  # one row of length 1 per passage
     sizes: np.ndarray  # the rows' lengths before that
     windows: dict[int, np.ndarray]  # the passages searched by each length of half windows
+    short: dict[int, list[tuple[object, np.ndarray]]]  # items too short for that, by their first term
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -97,16 +111,22 @@ def _passage_blocks(texts: DataFrame, benchmark: DataFrame) -> Iterator[Passages
 
 def prepare(texts: DataFrame, items: DataFrame) -> Passages | None:
     """Cut a block of the benchmark to passages, weigh its words over all texts, and fit the latent space."""
+    items = [(row["item_id"], words_of(row["text"]), words_of(row["answer"])) for row in items.collect()]
+    brief = [(item_id, words) for item_id, words, _ in items if MIN_ITEM_WORDS <= len(words) < MIN_PASSAGE_WORDS]
     rows = [
-        (row["item_id"], words[len(words) * part // parts : len(words) * (part + 1) // parts], words_of(row["answer"]))
-        for row in items.collect()
-        for words in [words_of(row["text"])]
+        (item_id, words[len(words) * part // parts : len(words) * (part + 1) // parts], answer)
+        for item_id, words, answer in items
         for parts in [-(-len(words) // PASSAGE_WORDS)]
         for part in range(parts if len(words) >= MIN_PASSAGE_WORDS else 0)
     ]
+    used = {word for _, words, answer in rows for word in words + answer} | {word for _, words in brief for word in words}
+    terms = {word: number for number, word in enumerate(sorted(used))}
+    short: dict[int, list] = {}
+    for item_id, words in brief:
+        short.setdefault(terms[words[0]], []).append((item_id, np.array([terms[word] for word in words])))
     if not rows:
-        return None
-    terms = {word: number for number, word in enumerate(sorted({word for _, words, answer in rows for word in words + answer}))}
+        none = np.zeros(0)
+        return Passages([], terms, [], [], np.zeros(len(terms)), none, none, none, {}, short) if short else None
     documents, frequency = _document_frequencies(texts, terms)
     idf = np.log((documents + 1) / (frequency + 1)) + 1e-3
     words = [np.array([terms[word] for word in part]) for _, part, _ in rows]
@@ -129,7 +149,7 @@ np.array([terms[word] for word in answer], np.int64) if answer else part[-max(3,
     numbers = [array.astype(np.float32) for array in (weights, weights[:, None] * directions, latent, sizes)]
     halves = np.array(HALF_WINDOWS)[np.searchsorted(2 * np.array(HALF_WINDOWS[:-1]), [part.size for part in words])]
     windows = {int(half): np.flatnonzero(halves == half) for half in np.unique(halves)}
-    return Passages([row[0] for row in rows], terms, words, answers, *numbers, windows)
+    return Passages([row[0] for row in rows], terms, words, answers, *numbers, windows, short)
 
 
 def _document_frequencies(texts: DataFrame, terms: dict[bytes, int]) -> tuple[float, np.ndarray]:
@@ -193,12 +213,12 @@ def match_text(text: str, passages: Passages) -> list[tuple]:
     find = passages.terms.get
     numbers = np.array([find(word, -1) for word in words_of(text)], np.int64)
     places = np.flatnonzero(numbers >= 0)
+    best: dict = _exact_items(numbers, places, passages.short) if passages.short else {}
     places = places[passages.weights[numbers[places]] > 0]
     if places.size < MIN_TERMS:
-        return []
+        return [(item, *match) for item, match in best.items()]
     terms = numbers[places]
     weighted = passages.weighted[terms]
-    best: dict = {}
     for size, members in passages.windows.items():
         # Sums over half windows; a window is a half and the one after it.
         halves, firsts = np.unique(places // size, return_index=True)
@@ -219,6 +239,19 @@ def match_text(text: str, passages: Passages) -> list[tuple]:
     return [(item, *match) for item, match in best.items()]
 
 
+def _exact_items(numbers: np.ndarray, places: np.ndarray, short: dict[int, list[tuple[object, np.ndarray]]]) -> dict:
+    """The short items that a text holds word by word, with their first place."""
+    found = {}
+    for term in short.keys() & set(numbers[places].tolist()):
+        starts = places[numbers[places] == term]
+        for item, words in short[term]:
+            fit = starts[starts + words.size <= numbers.size]
+            whole = fit[(numbers[fit[:, None] + np.arange(words.size)] == words).all(axis=1)]
+            if whole.size:
+                found[item] = int(whole[0]), 1.0, 1.0
+    return found
+
+
 def _verify(numbers: np.ndarray, held: np.ndarray, passage: np.ndarray, answer: np.ndarray) -> tuple[int, float]:
     """Where the passage would start and its common share there; a share of 0 is no leak."""
     order = np.argsort(passage, kind="stable")

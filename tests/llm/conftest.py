@@ -20,7 +20,7 @@ def odd_documents(spark):
         (8, "42 1.2.3 !!! ###", None, 0.0), (9, "Ünïcödé 🎉 " * 3, "de", 0.3),
     ]
     return spark.createDataFrame(rows, "doc_id long, text string, lang string, score double").selectExpr(
-        "*", "score AS start", "lang AS fingerprint", "doc_id AS `group`", "score AS n", "lang AS spans", "length(text) AS n_chars"
+        "*", "score AS start", "lang AS fingerprint", "doc_id AS `group`", "score AS n", "lang AS spans", "length(text) AS n_chars", "doc_id AS first_id", "lang AS first", "lang AS docs"
     )
 
 

@@ -61,3 +61,15 @@ def test_passage_in_a_third_of_the_documents(spark):
     benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
     found = find_leaks(documents, benchmark).where("item_id = 0").collect()
     assert {row["doc_id"] for row in found} == set(range(0, 900, 3))
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    """Made-up items; a short one is found only as a whole, and a single word is no passage."""
+    japanese = "この川は北の谷を流れて海に注ぐ"
+    rows = [(1, "what is the Capital of Burkina Faso? nobody knew"), (2, "the capital of Faso, Burkina"), (3, f"前に{japanese}と書いた。"), (4, "川と谷と海"), (5, "capital of burkina")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([("city", "capital of burkina faso"), ("river", japanese), ("word", "capital")], "item_id string, text string")
+    for items in (benchmark, benchmark.where("item_id <> 'river'")):
+        found = sorted((row["doc_id"], row["item_id"]) for row in find_leaks(documents, items).collect())
+        assert found == [(1, "city"), (3, "river")][: items.count() - 1]
+    assert sorted(row["doc_id"] for row in without_leaks(documents, benchmark).collect()) == [2, 4, 5]
