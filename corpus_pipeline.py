@@ -26,8 +26,8 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     Rows that share both id and text count as one document.
     """
     groups = near_copies.near_copy_groups(docs)
-    first = groups.where(F.col("component_id").eqNullSafe(F.col("doc_id"))).select(F.col("doc_id").alias("first_id")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi").dropDuplicates(["doc_id", "text"])
+    first = groups.where(F.col("component_id").eqNullSafe(F.col("doc_id"))).select("doc_id").distinct().alias("first")
+    return docs.alias("docs").join(first, F.col("docs.doc_id").eqNullSafe(F.col("first.doc_id")), "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
