@@ -25,7 +25,7 @@ WINDOW = 5
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 
-Rule = Callable[[Column], Column]
+Rule = Callable[[Column, Column], Column]
 
 
 def _named(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -95,21 +95,20 @@ def fails_base(measured: Column) -> Column:
     return (measured["n_words"] < LEAST_WORDS) | (measured["n_repeat_words"] * 100 > measured["n_words"] * MOST_REPEATED_PERCENT)
 
 
-def _share(text: Column, pattern: str, of: str, more_than: float) -> Column:
-    return F.regexp_count(text, F.lit(pattern)) > F.regexp_count(text, F.lit(of)) * more_than
+def _more(text: Column, pattern: str, than: Column) -> Column:
+    """Whether a pattern occurs more often than ``than``."""
+    return F.regexp_count(text, F.lit(pattern)) > than
 
 
-WORD = r"[^\x20\x09-\x0D]+"
-
-# Conditions on a text that is not null, true for a text to reject.
+# Conditions on a text that is not null and its number of words, true for a text to reject.
 RULES: dict[str, Rule] = {
-    "symbols": lambda text: _share(text, SYMBOLS, WORD, 0.1),
-    "capitals": lambda text: _share(text, r"\p{Lu}", r"\p{L}", 0.4),
-    "exclamations": lambda text: _share(text, "!", WORD, 0.2),
-    "few letters": lambda text: ~_share(text, r"\p{L}", r"[^\x20\x09-\x0D]", 0.6),
-    "long words": lambda text: _share(text, r"[^\x20\x09-\x0D]{30,}", WORD, 0.1),
-    "repeated lines": lambda text: repeated_line_count(text) * 10 > F.regexp_count(text, F.lit("\n")) * 3 + 3,
-    "ellipses": lambda text: _share(text, r"(?:\.\.\.|\u2026)\s*(?:\n|$)", r"\n|$", 0.3),
+    "symbols": lambda text, words: _more(text, SYMBOLS, words * 0.1),
+    "capitals": lambda text, words: _more(text, r"\p{Lu}{3,}+", words * 0.3),
+    "exclamations": lambda text, words: _more(text, "!++", words * 0.1),
+    "few letters": lambda text, words: _more(text, r"\s[^\p{L}\s]++(?!\S)", words * 0.4),
+    "long words": lambda text, words: F.length(text) > words * 20,
+    "repeated lines": lambda text, words: repeated_line_count(text) * 10 > F.regexp_count(text, F.lit("\n")) * 3 + 3,
+    "ellipses": lambda text, words: _more(text, r"\.\.\.\s*+(?:\n|$)|\u2026\s*+(?:\n|$)", F.regexp_count(text, F.lit("\n")) * 0.3 + 0.3),
 }
 
 
@@ -119,7 +118,9 @@ def order_rules(documents: DataFrame, rules: dict[str, Rule], sample_rows: int =
     Each rule's rejections count among the sampled texts that the rules before it leave.
     """
     share = min(1.0, sample_rows / max(1, documents.count()))
-    sample = stored(documents.select("text").where("text IS NOT NULL").sample(share, seed=1), "rule-sample")
+    sampled = documents.select("text").where("text IS NOT NULL").sample(share, seed=1)
+    sample = stored(sampled.select("text", F.size(words_of(F.col("text"))).alias("words")), "rule-sample")
+    text_and_words = F.col("text"), F.col("words")
 
     def seconds(rejects: Column) -> float:
         runs = []
@@ -130,8 +131,8 @@ def order_rules(documents: DataFrame, rules: dict[str, Rule], sample_rows: int =
         return min(runs)
 
     idle = seconds(F.lit(False))
-    cost = {name: max(0.001, seconds(rule(F.col("text"))) - idle) for name, rule in rules.items()}
-    verdicts = [F.coalesce(rule(F.col("text")), F.lit(False)).alias(f"r{i}") for i, rule in enumerate(rules.values())]
+    cost = {name: max(0.001, seconds(rule(*text_and_words)) - idle) for name, rule in rules.items()}
+    verdicts = [F.coalesce(rule(*text_and_words), F.lit(False)).alias(f"r{i}") for i, rule in enumerate(rules.values())]
     patterns = sample.select(*verdicts).groupBy(*(f"r{i}" for i in range(len(rules)))).count().collect()
     order, left = [], list(rules)
     while left:
@@ -143,9 +144,9 @@ def order_rules(documents: DataFrame, rules: dict[str, Rule], sample_rows: int =
     return order
 
 
-def passes(text: Column, rules: list[Rule]) -> Column:
-    """Whether no rule rejects a text; the rules are tried in order, and only until one does.  Null passes none."""
+def passes(text: Column, words: Column, rules: list[Rule]) -> Column:
+    """Whether no rule rejects a text with so many ``words``; the rules are tried in order, and only until one does.  Null passes none."""
     verdict = F.when(text.isNull(), F.lit(False))
     for rule in rules:
-        verdict = verdict.when(F.coalesce(rule(text), F.lit(False)), F.lit(False))
+        verdict = verdict.when(F.coalesce(rule(text, words), F.lit(False)), F.lit(False))
     return verdict.otherwise(F.lit(True))

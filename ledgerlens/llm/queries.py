@@ -106,5 +106,5 @@ def rule_verdicts(spark: SparkSession, location: str) -> DataFrame:
     order = quality_rules.order_rules(documents, quality_rules.RULES)
     measured = documents.select("doc_id", "text", quality_rules.measures(F.col("text")).alias("found"))
     failed = quality_rules.fails_base(F.col("found"))
-    kept = F.when(failed, F.lit(False)).otherwise(quality_rules.passes(F.col("text"), [quality_rules.RULES[name] for name in order]))
+    kept = F.when(failed, F.lit(False)).otherwise(quality_rules.passes(F.col("text"), F.col("found.n_words"), [quality_rules.RULES[name] for name in order]))
     return measured.select("doc_id", "found.*", failed.alias("base_failed"), kept.alias("kept"))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import queries
-from ledgerlens.llm.quality_rules import RULES, fails_base, measures, order_rules, passes
+from ledgerlens.llm.quality_rules import RULES, fails_base, measures, order_rules, passes, words_of
 
 
 def plain_measures(text):
@@ -28,9 +28,9 @@ def test_measures_equal_plain_counts(spark, odd_documents, no_documents):
 
 def test_order_changes_no_verdict(spark, odd_documents, no_documents):
     rules = list(RULES.values())
-    expected = odd_documents.select(passes(F.col("text"), rules)).collect()
-    assert odd_documents.select(passes(F.col("text"), rules[::-1])).collect() == expected
-    assert [row[0] for row in odd_documents.where("text IS NULL").select(passes(F.col("text"), rules)).collect()] == [False]
+    expected = odd_documents.select(passes(F.col("text"), F.size(words_of(F.col("text"))), rules)).collect()
+    assert odd_documents.select(passes(F.col("text"), F.size(words_of(F.col("text"))), rules[::-1])).collect() == expected
+    assert [row[0] for row in odd_documents.where("text IS NULL").select(passes(F.col("text"), F.size(words_of(F.col("text"))), rules)).collect()] == [False]
     for documents in (odd_documents, no_documents):
         assert sorted(order_rules(documents, RULES)) == sorted(RULES)
 
@@ -39,7 +39,7 @@ def test_rules_that_reject_more_for_their_time_come_first(spark):
     """A rule that only repeats an earlier one's rejections comes last."""
     documents = spark.range(3000).select(F.concat(F.lit("text "), F.col("id").cast("string")).alias("text"))
     slow = F.aggregate(F.sequence(F.lit(0), F.lit(3000)), F.lit(0), lambda total, n: total + n)
-    rules = {"never": lambda text: F.length(text) > 99, "slow": lambda text: slow + F.length(text) > 9, "most": lambda text: ~text.endswith("7")}
+    rules = {"never": lambda text, words: F.length(text) > 99, "slow": lambda text, words: slow + F.length(text) > 9, "most": lambda text, words: ~text.endswith("7")}
     assert order_rules(documents, rules)[0] == "most"
 
 
@@ -52,4 +52,4 @@ def test_labelled_documents_are_told_apart(spark, sf_dir):
 
 @pytest.mark.parametrize("text,kept", [("It rained all day, and nobody in the old town went out before ten.", True), ("BUY!! NOW!! CHEAP!! GOLD!! HERE!!", False)])
 def test_single_texts(spark, text, kept):
-    assert spark.range(1).select(passes(F.lit(text), list(RULES.values()))).first()[0] is kept
+    assert spark.range(1).select(passes(F.lit(text), F.size(words_of(F.lit(text))), list(RULES.values()))).first()[0] is kept
