@@ -50,14 +50,16 @@ _PUNCTUATION = bytes(b if chr(b).isalnum() or b >= 0x80 else 32 for b in range(2
 
 # Thai to Burmese, Japanese kana, and Chinese characters
 _UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff]")
+_UNSPACED_STARTS = bytes([0xE0, 0xE1, *range(0xE3, 0xEA), 0xEF])  # first bytes of these characters in UTF-8
 
 
 def words_of(text: str | None) -> list[bytes]:
     """The words of a text in lower case, without punctuation; single characters in scripts without spaces."""
-    text = text or ""
-    if not text.isascii():
-        text = _UNSPACED.sub(r" \g<0> ", text)
-    return text.lower().encode("utf-8", "replace").translate(_PUNCTUATION).split()
+    text = (text or "").lower()
+    encoded = text.encode("utf-8", "replace")
+    if not encoded.isascii() and len(encoded.translate(None, _UNSPACED_STARTS)) < len(encoded):
+        encoded = _UNSPACED.sub(r" \g<0> ", text).encode("utf-8", "replace")
+    return encoded.translate(_PUNCTUATION).split()
 
 
 @dataclass(frozen=True)
