@@ -2,7 +2,7 @@
 
 Two streaming queries share the captured replies:
 
-* the tick query lands typed price ticks (partitioned by fetch month);
+* the tick query lands typed price ticks (partitioned by the hour they were fetched);
 * the state query keeps one state row per account, the latest margin reply (parsed to
   its totals, so the state stays small), with a stateful ``groupBy('account_id')`` in
   complete mode.  On every trigger (every 30 seconds as a service) it values those
@@ -32,7 +32,7 @@ from ledgerlens.functions.columns import as_utc, ts_lit
 from ledgerlens.operators import balances
 from ledgerlens.operators.exchange import live_total, margin_outcomes, value_outcomes
 from ledgerlens.sources.sinks import write_table
-from ledgerlens.streaming.sinks import months_near, read_batches, write_batch
+from ledgerlens.streaming.sinks import hours_near, newest_batch, read_hours, write_batch
 from ledgerlens.streaming.snapshots import TICK_SCHEMA, land_ticks, replies_stream
 
 REFRESH = "30 seconds"
@@ -97,9 +97,8 @@ def returns_stream(
         current = tables()
         outcomes = state.select("account_id", *[F.col(f"latest.{c}").alias(c) for c in ("id", "base_url", "fetched_at", "assets", "liabilities", "reason")])
         outcomes = outcomes.persist()
-        # only the fetch months the latest replies can need are read
-        months = months_near(outcomes, max_age_seconds // 86400 + 1)
-        ticks = read_batches(spark, ticks_path, TICK_SCHEMA, "fetched_month", months)
+        # an account silent for a year adds its own hour, not the year since
+        ticks = read_hours(spark, ticks_path, TICK_SCHEMA, hours_near(outcomes, before=max_age_seconds))
         valued = value_outcomes(outcomes, ticks, max_age_seconds, prune_ticks=True)
         live = live_total(current["users"], current["accounts"], valued)
         report = balances.returns_from_marks(current["users"], current["accounts"], baseline_marks(current["balance_history"]), live)
@@ -112,6 +111,4 @@ def returns_stream(
 
 def latest_returns(spark: SparkSession, out_dir: str) -> DataFrame:
     """The most recent refresh of the live returns."""
-    rows = read_batches(spark, os.path.join(out_dir, "returns"), RESULT_SCHEMA)
-    newest = rows.agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(newest, "batch_id").drop("batch_id")
+    return newest_batch(spark, os.path.join(out_dir, "returns"), RESULT_SCHEMA).drop("batch_id")

@@ -2,9 +2,9 @@
 
 Each micro-batch of captured replies is handled by ``foreachBatch``:
 
-1. its price ticks and margin replies are landed, partitioned by fetch month;
+1. its price ticks and margin replies are landed, partitioned by the hour they were fetched;
 2. its margin replies are valued against every tick landed so far (reading only the
-   months the batch can need), together with earlier replies that a tick of this batch
+   hours the batch can need), together with earlier replies that a tick of this batch
    could price better (the backfill of late ticks);
 3. accounts are re-read, so activations and deactivations apply from the next batch;
 4. the earliest good reply per active account and minute is appended to the snapshot
@@ -31,18 +31,18 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlens.operators.exchange import BTC_PRICE_SYMBOL, margin_outcomes, price_ticks, time_bucket, value_outcomes
 from ledgerlens.operators.snapshots import balance_snapshots
 from ledgerlens.sources.schemas import AMOUNT, API_RESPONSES, MONEY
-from ledgerlens.streaming.sinks import fetch_month, months_near, read_batches, write_batch
+from ledgerlens.streaming.sinks import fetch_month, hours_near, read_batches, read_hours, write_batch, write_by_hour
 
 TICK_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("base_url", T.StringType()),
     T.StructField("symbol", T.StringType()), T.StructField("price", AMOUNT),
-    T.StructField("fetched_at", T.TimestampType()), T.StructField("fetched_month", T.DateType()),
+    T.StructField("fetched_at", T.TimestampType()),
 ])
 OUTCOME_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("account_id", T.LongType()),
     T.StructField("base_url", T.StringType()), T.StructField("fetched_at", T.TimestampType()),
     T.StructField("assets", AMOUNT), T.StructField("liabilities", AMOUNT),
-    T.StructField("reason", T.StringType()), T.StructField("fetched_month", T.DateType()),
+    T.StructField("reason", T.StringType()),
 ])
 SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("account_id", T.LongType()),
@@ -71,8 +71,8 @@ def replies_stream(spark: SparkSession, source: str, files_per_batch: int = 16,
 
 def land_ticks(batch: DataFrame, ticks_path: str, batch_id: int) -> DataFrame:
     """Append the batch's typed price ticks; return them."""
-    ticks = price_ticks(batch).withColumn("fetched_month", fetch_month("fetched_at"))
-    write_batch(ticks, ticks_path, batch_id, "fetched_month")
+    ticks = price_ticks(batch)
+    write_by_hour(ticks, ticks_path, batch_id)
     return ticks
 
 
@@ -95,20 +95,19 @@ def snapshot_stream(
     for valuation and backfill.
     """
     paths = {name: os.path.join(out_dir, name) for name in ("ticks", "margins", "balance_history", "rejects")}
-    age_days = max_age_seconds // 86400 + 1
 
     def record(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         new_ticks = land_ticks(batch, paths["ticks"], batch_id)
         margins = margin_outcomes(batch.where(F.col("endpoint") == "margin").dropDuplicates(["id"]))
-        margins = margins.withColumn("fetched_month", fetch_month("fetched_at")).persist()
-        write_batch(margins, paths["margins"], batch_id, "fetched_month")
+        margins = margins.select(*OUTCOME_SCHEMA.names).persist()
+        write_by_hour(margins, paths["margins"], batch_id)
         # earlier replies of the hosts and times that this batch's ticks can price
         first_ticks = new_ticks.where(F.col("symbol") == BTC_PRICE_SYMBOL).select(
             "base_url", F.col("fetched_at").alias("since"),
             F.explode(F.array(time_bucket(F.col("fetched_at"), max_age_seconds), time_bucket(F.col("fetched_at"), max_age_seconds) + 1)).alias("bucket"),
         ).groupBy("base_url", "bucket").agg(F.min("since").alias("since"))
-        stored = read_batches(spark, paths["margins"], OUTCOME_SCHEMA, "fetched_month", months_near(new_ticks, 0, age_days))
+        stored = read_hours(spark, paths["margins"], OUTCOME_SCHEMA, hours_near(new_ticks, after=max_age_seconds))
         retry = (
             stored.where(F.col("reason").isNull())
             .withColumn("bucket", time_bucket(F.col("fetched_at"), max_age_seconds))
@@ -117,8 +116,8 @@ def snapshot_stream(
             .drop("bucket", "since")
         )
         todo = margins.unionByName(retry).dropDuplicates(["id"]).persist()
-        ticks = read_batches(spark, paths["ticks"], TICK_SCHEMA, "fetched_month", months_near(todo, age_days))
-        valued = value_outcomes(todo.drop("fetched_month"), ticks, max_age_seconds, prune_ticks=True).persist()
+        ticks = read_hours(spark, paths["ticks"], TICK_SCHEMA, hours_near(todo, before=max_age_seconds))
+        valued = value_outcomes(todo, ticks, max_age_seconds, prune_ticks=True).persist()
         snaps, rejects = balance_snapshots(valued, accounts())
         write_batch(snaps.withColumn("recorded_date", F.to_date("recorded_at")), paths["balance_history"], batch_id, "recorded_date")
         write_batch(rejects.withColumn("fetched_month", fetch_month("fetched_at")), paths["rejects"], batch_id, "fetched_month")

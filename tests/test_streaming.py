@@ -15,7 +15,7 @@ from ledgerlens.operators.webhooks import normalize_webhooks
 from ledgerlens.plans import stream_jobs
 from ledgerlens.sources.schemas import API_RESPONSES
 from ledgerlens.sources.tables import distinct_by_id, read_table
-from ledgerlens.streaming import returns, snapshots, webhooks
+from ledgerlens.streaming import returns, sinks, snapshots, webhooks
 
 CATCH_UP = {"availableNow": True}
 AS_OF = "2025-03-15 12:00:00"
@@ -151,3 +151,32 @@ def test_baselines_are_read_once_a_day(spark, location, tmp_path, monkeypatch):
 
     returns.returns_stream(spark, source, tables, str(tmp_path / "out"), str(tmp_path / "ckpt"), lambda: AS_OF, 3600, CATCH_UP).awaitTermination()
     assert len(calls) == 1
+
+
+def test_lookups_read_only_the_hours_asked_for(spark, tmp_path):
+    """Made-up ticks of a whole month, landed hour by hour, and one catch-up batch of many hours."""
+    path, start = str(tmp_path / "ticks"), dt.datetime(2025, 1, 1)
+
+    def ticks(hours):
+        return spark.createDataFrame([(h, "https://host", "BTCUSDT", None, start + dt.timedelta(hours=h)) for h in hours], snapshots.TICK_SCHEMA)
+
+    for batch, first in enumerate(range(0, 240, 40)):
+        sinks.write_by_hour(ticks(range(first, first + 40)), path, batch)
+    asked = sinks.hours_near(ticks([100, 239]), before=3600)
+    found = sinks.read_hours(spark, path, snapshots.TICK_SCHEMA, asked)
+    assert len(found.inputFiles()) == 4
+    assert sorted(row["id"] for row in found.where(F.col("id") < 150).collect()) == [99, 100]
+    sinks.write_by_hour(ticks(range(240, 700)), path, 9)
+    assert len(sinks.read_hours(spark, path, snapshots.TICK_SCHEMA, asked).inputFiles()) == 5
+    late = sinks.read_hours(spark, path, snapshots.TICK_SCHEMA, sinks.hours_near(ticks([600]), before=5400, after=1))
+    assert sorted(row["id"] for row in late.collect()) == [598, 599, 600, 601, 602]
+    assert sinks.read_hours(spark, path, snapshots.TICK_SCHEMA, set()).isEmpty()
+
+
+def test_only_the_newest_refresh_is_read(spark, tmp_path):
+    path = str(tmp_path / "returns")
+    assert sinks.newest_batch(spark, path, returns.RESULT_SCHEMA).isEmpty()
+    for batch in (2, 10, 9):
+        sinks.write_batch(spark.createDataFrame([(batch, None, None, None, None, batch)], returns.RESULT_SCHEMA).drop("batch_id"), path, batch)
+    newest = sinks.newest_batch(spark, path, returns.RESULT_SCHEMA)
+    assert [row["user_id"] for row in newest.collect()] == [10] and len(newest.inputFiles()) == 1
