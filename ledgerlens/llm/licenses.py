@@ -49,6 +49,12 @@ FREEDOM = {
     "reserved": 0.0,
 }
 UNKNOWN_LICENCE = 0.2
+
+# Identifiers of further licences that look like plain words.
+PLAIN_NAMES = {
+    "afmparse", "beerware", "curl", "glulxe", "hpnd", "icu", "imagemagick", "intel", "jasper", "json", "libpng", "libtiff", "ncsa",
+    "ntp", "openssl", "postgresql", "psfrag", "qhull", "ruby", "sleepycat", "tcl", "vim", "wtfpl", "xinetd", "xnet", "zed", "zlib",
+}
 EXCEPTION_GAIN = 0.2
 
 _SEPARATORS = bytes(b if 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A or b >= 0x80 else 0x20 for b in range(256))
@@ -72,15 +78,25 @@ def freedom(licence: str) -> float:
     return FREEDOM[max(known, key=len)] if known else UNKNOWN_LICENCE
 
 
+def _is_prose(parts: list[str]) -> bool:
+    """Whether a sentence goes on here: the next word is no known licence and has no digit or hyphen of an identifier."""
+    word = next((part for part in parts if part != "("), "")
+    return word.isalpha() and word not in _BINDING and word not in FREEDOM and word not in PLAIN_NAMES
+
+
 def evaluate(expression: str) -> tuple[list[str], float] | None:
     """Licence names and score of a lower-case expression, or None when it is malformed.
 
-    Words after a complete expression (the rest of the sentence) are not read.
+    Words after a complete expression (the rest of the sentence) are not read, nor is an ``and``
+    or ``or`` that leads on to a plain word: in ``mit and copyright holders`` only ``mit`` counts.
     """
+    parts = _PARTS.findall(expression)
     output: list[str] = []
     waiting: list[str] = []
     after_operand = False
-    for part in _PARTS.findall(expression):
+    for place, part in enumerate(parts):
+        if part in ("and", "or") and after_operand and _is_prose(parts[place + 1 :]):
+            break
         if part in _BINDING and after_operand:
             while waiting and waiting[-1] != "(" and _BINDING[waiting[-1]] >= _BINDING[part]:
                 output.append(waiting.pop())
@@ -103,19 +119,17 @@ def evaluate(expression: str) -> tuple[list[str], float] | None:
             after_operand = True
     if not after_operand or "(" in waiting:
         return None
-    names, values = [], []
+    values: list[tuple[list[str], float]] = []
     for part in output + waiting[::-1]:
         if part not in _BINDING:
-            names.append(part.rstrip("."))
-            values.append(freedom(part))
+            values.append(([part.rstrip(".")], freedom(part)))
             continue
-        right, left = values.pop(), values.pop()
-        if part == "with":
-            names = [name for name in names if "exception" not in name]
-            values.append(min(1.0, left + EXCEPTION_GAIN))
+        (right_names, right), (left_names, left) = values.pop(), values.pop()
+        if part == "with":  # what follows is an exception, not a licence
+            values.append((left_names, min(1.0, left + EXCEPTION_GAIN)))
         else:
-            values.append(min(left, right) if part == "and" else max(left, right))
-    return names, values[0]
+            values.append((left_names + right_names, min(left, right) if part == "and" else max(left, right)))
+    return values[0]
 
 
 def find_licences(text: bytes) -> tuple:

@@ -30,6 +30,10 @@ def test_expressions():
     assert evaluate("(mit or gpl-3.0-only) and cc-by-nc-4.0")[1] == 0.1
     assert evaluate("gpl-2.0-only with classpath-exception-2.0")[1] == 0.5
     assert evaluate("mit some more text")[0] == ["mit"]
+    assert evaluate("gpl-2.0 with linux-syscall-note") == (["gpl-2.0"], 0.5)
+    assert evaluate("(mit or gpl-2.0 with linux-syscall-note) and zlib-acknowledgement")[0] == ["mit", "gpl-2.0", "zlib-acknowledgement"]
+    assert evaluate("mit and copyright holders") == (["mit"], 0.9)
+    assert evaluate("mit and zlib and thanks to all")[0] == ["mit", "zlib"]
     for broken in ("", "or mit", "mit and", "(mit", ")"):
         assert evaluate(broken) is None
 
