@@ -65,9 +65,9 @@ def document_licences(spark: SparkSession, location: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, location: str) -> DataFrame:
     """Every document's pseudo-likelihood under a network trained on all documents."""
     documents = read(spark, location, "documents")
-    words = scoring.group_words(scoring.count_words(documents))
-    score = scoring.pseudo_likelihood(scoring.train(documents, words), words)
-    return documents.select("doc_id", score(F.col("text")).alias("scored")).select("doc_id", "scored.*")
+    counts = scoring.count_words(documents)
+    network = scoring.train(documents, scoring.common_words(counts))
+    return scoring.pseudo_likelihoods(documents, network, counts)
 
 
 def near_copy_components(spark: SparkSession, location: str) -> DataFrame:

@@ -1,186 +1,278 @@
 """Masked pseudo-likelihood scores from a small two-sided window network.
 
-The network predicts every word of a text from the words on both sides of it; the summed
-logarithms of these probabilities score the text.  Words are hashed to buckets and buckets
-grouped to classes by frequency.  The network gives a word's class, and the word's share of
-its class gives the rest, so probabilities over all buckets sum to one.
-
-Both the counts and the network are learnt from every text.  Each task trains a copy on its
-texts and the copies are averaged, weighted by their words, in several rounds; each round
-takes its own part of the texts.
+The network predicts every word of a text from the two words on each side of it; the summed
+logarithms of these probabilities score the text.
+
+All words of the corpus are counted.  Words that make up at least ``COMMON_SHARE`` of it are
+known to the network: each has its own vector as context and its own as prediction.  A
+prediction has two steps, so that it compares a few hundred vectors and not the whole
+vocabulary: the word's class, then the word within its class.  Rarer words form one more class;
+within it a word's probability is its share of the class, which is looked up in the table of
+counts with a join.  Probabilities of all counted words sum to one, less a little room for words
+that the corpus lacks.
+
+Each task trains a copy of the network on its texts and the copies are averaged, weighted by
+their words, in several rounds; each round takes its own part of the texts.
+
+Null and empty texts, and texts of white space, have 0 words and score 0.  Each input row gives
+a row, repeated rows and rows without ``doc_id`` too.  Of the input only ``doc_id`` and
+``text`` are used, so other columns may have any name.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
-from zlib import crc32
+from itertools import repeat
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.texts import per_text, sum_vectors
+from ledgerlens.llm.texts import stored, sum_vectors
 
-BUCKETS = 1 << 16
-OWN_CLASSES = 64
-CLASSES = 128
-SIDE = 2
-HIDDEN = 32
+COMMON_SHARE = 5e-5  # at most 20,000 words can be this common, however large the corpus
+COUNTED_AT_ONCE = 200_000
+NEIGHBOURS = np.array([-2, -1, 1, 2])
+HIDDEN = 16
 ROUNDS = 2
-BATCH = 1024
+BATCH = 4096
+BYTES_AT_ONCE = 1 << 17
 LEARNING_RATE = 0.1
-_PADDING = np.full(SIDE, CLASSES, np.uint8)  # stands for places before and after the text
+STEPS_AT_ONCE = 8
+UNSEEN = 0.5  # occurrences that a word counts for when the corpus lacks it
 
 
-def buckets(text: bytes) -> np.ndarray:
-    words = text.lower().split()
-    return np.fromiter(map(crc32, words), np.uint32, len(words)) & np.uint32(BUCKETS - 1)
+def count_words(documents: DataFrame) -> DataFrame:
+    """Every lower-case word of all texts with its number of occurrences: word (binary), n."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: Counter[bytes] = Counter()
+        for batch in batches:
+            for text in batch["text"]:
+                seen.update(text.as_py().lower().split())
+                if len(seen) >= COUNTED_AT_ONCE:
+                    yield _counts(seen)
+                    seen = Counter()
+        yield _counts(seen)
 
-@dataclass(frozen=True)
-class WordClasses:
-    """Each bucket's class and the logarithm of its share of the class."""
+    return stored(_texts(documents).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
 
-    of_bucket: np.ndarray
-    log_share: np.ndarray
 
+def _counts(seen: Counter[bytes]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(list(seen), pa.binary()), pa.array(list(seen.values()), pa.int64())], ["word", "n"])
 
-def count_words(documents: DataFrame) -> np.ndarray:
-    """Occurrences of each word bucket in all texts."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(BUCKETS)
-        for batch in batches:
-            for text in batch["text"]:
-                total += np.bincount(buckets(text), minlength=BUCKETS) if len(text) > BUCKETS else 0
-                if len(text) <= BUCKETS:
-                    np.add.at(total, buckets(text), 1)
-        yield pd.DataFrame({"vector": [total.tobytes()]})
-
-    counts = sum_vectors(_texts(documents).mapInPandas(count, "vector binary"))
-    return np.zeros(BUCKETS) if counts is None else counts
+@dataclass(frozen=True)
+class Vocabulary:
+    """The common words, most frequent first, in classes of ``width`` words; ``rare`` stands for all others."""
+
+    ids: dict[bytes, int]
+    width: int
+    rare: int
+    n_rare: int
+    class_prior: np.ndarray  # logarithm of each class's share of all words
+    word_prior: np.ndarray  # logarithm of each word's share of its class, by class and place in it
+
+    @property
+    def padding(self) -> int:
+        """Stands for places before and after a text."""
+        return self.rare + 1
+
+
+def common_words(counts: DataFrame, share: float = COMMON_SHARE) -> Vocabulary:
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    rows = counts.where(F.col("n") >= share * total).collect()
+    rows.sort(key=lambda row: (-row["n"], row["word"]))
+    width = max(1, int(np.ceil(np.sqrt(len(rows)))))
+    classes = -(-len(rows) // width)
+    held = np.zeros(classes * width)
+    held[: len(rows)] = [row["n"] for row in rows]
+    held = held.reshape(classes, width)
+    n_rare = total - int(held.sum())
+    mass = np.append(held.sum(axis=1), max(n_rare, UNSEEN))
+    with np.errstate(divide="ignore"):
+        word_prior = np.maximum(np.log(held / mass[:-1, None]), -1e4)
+    ids = {bytes(row["word"]): place for place, row in enumerate(rows)}
+    return Vocabulary(ids, width, classes * width, n_rare, np.log(mass / mass.sum()).astype(np.float32), word_prior.astype(np.float32))
 
 
-def group_words(counts: np.ndarray) -> WordClasses:
-    """The most frequent buckets are classes of their own; the rest share classes of equal mass."""
-    smoothed = counts + 0.5
-    order = np.argsort(-smoothed, kind="stable")
-    of_bucket = np.empty(BUCKETS, np.uint8)
-    of_bucket[order[:OWN_CLASSES]] = np.arange(OWN_CLASSES)
-    rest = order[OWN_CLASSES:]
-    mass = np.cumsum(smoothed[rest])
-    shared = CLASSES - OWN_CLASSES
-    of_bucket[rest] = OWN_CLASSES + np.minimum(shared - 1, (mass - smoothed[rest]) * shared // mass[-1])
-    totals = np.bincount(of_bucket, smoothed, CLASSES)
-    return WordClasses(of_bucket, np.log(smoothed / totals[of_bucket]))
+@dataclass(frozen=True)
+class Words:
+    """The words of some texts in a row, with room between texts."""
+
+    stream: np.ndarray
+    places: np.ndarray  # where in the stream the words are
+    lengths: np.ndarray  # words of each text
+    rare: list[list[bytes]]
+
+    def windows(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Neighbours and word of up to ``BATCH`` places at a time."""
+        for first in range(0, self.places.size, BATCH):
+            places = self.places[first : first + BATCH]
+            yield self.stream[places[:, None] + NEIGHBOURS], self.stream[places]
+
+
+def look_up(texts: list[bytes | None], vocabulary: Vocabulary) -> Words:
+    room = np.full(2, vocabulary.padding, np.int32)
+    parts, lengths, rare = [room], [], []
+    for text in texts:
+        words = (text or b"").lower().split()
+        ids = np.fromiter(map(vocabulary.ids.get, words, repeat(vocabulary.rare)), np.int32, len(words))
+        rare.append([words[place] for place in np.flatnonzero(ids == vocabulary.rare)])
+        lengths.append(len(words))
+        parts += (ids, room)
+    stream = np.concatenate(parts)
+    return Words(stream, np.flatnonzero(stream != vocabulary.padding), np.array(lengths, np.int64), rare)
+
+
+def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with about ``BYTES_AT_ONCE`` of text each."""
+    sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    firsts = np.unique(np.cumsum(sizes) // BYTES_AT_ONCE, return_index=True)[1]
+    for first, end in zip(firsts, np.append(firsts[1:], batch.num_rows)):
+        yield batch.slice(first, end - first)
 
 
 class WindowNetwork:
-    """Class probabilities of a word from the classes of the words around it."""
-
-    SHAPES = ((2 * SIDE, CLASSES + 1, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,))
-    SIZE = sum(int(np.prod(shape)) for shape in SHAPES)
-
-    def __init__(self, weights: np.ndarray) -> None:
-        ends = np.cumsum([int(np.prod(shape)) for shape in self.SHAPES])
-        self.weights = weights.astype(np.float32)
-        self.context, self.bias, self.output, self.output_bias = (
-            part.reshape(shape) for part, shape in zip(np.split(self.weights, ends[:-1]), self.SHAPES)
+    """Probabilities of a word from the words around it."""
+
+    def __init__(self, vocabulary: Vocabulary, weights: np.ndarray | None = None) -> None:
+        classes = vocabulary.class_prior.size
+        shapes = ((vocabulary.padding + 1, HIDDEN), (HIDDEN,), (HIDDEN, classes), (classes - 1, HIDDEN, vocabulary.width))
+        ends = np.cumsum([int(np.prod(shape)) for shape in shapes])
+        random = np.random.default_rng(7)
+        # each neighbour's place weighs the parts of a word's vector in its own fixed way
+        self.by_place = random.normal(0, 1, (NEIGHBOURS.size, HIDDEN)).astype(np.float32)
+        self.weights = (random.normal(0, 0.1, ends[-1]) if weights is None else weights).astype(np.float32)
+        self.context, self.bias, self.classes, self.words = (
+            part.reshape(shape) for part, shape in zip(np.split(self.weights, ends[:-1]), shapes)
         )
-
-    @classmethod
-    def initial(cls) -> WindowNetwork:
-        return cls(np.random.default_rng(7).normal(0, 0.1, cls.SIZE))
-
-    def predict(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden values and class probabilities for each row of context classes."""
-        hidden = self.bias + self.context[0][around[:, 0]]
-        for place in range(1, 2 * SIDE):
-            hidden += self.context[place][around[:, place]]
-        np.tanh(hidden, out=hidden)
-        chances = hidden @ self.output
-        chances += self.output_bias
-        chances -= chances.max(axis=1, keepdims=True)
-        np.exp(chances, out=chances)
-        chances /= chances.sum(axis=1, keepdims=True)
-        return hidden, chances
-
-    def learn(self, around: np.ndarray, classes: np.ndarray) -> None:
-        """One step of gradient descent on the mean log-loss of a batch."""
-        hidden, error = self.predict(around)
-        error[np.arange(classes.size), classes] -= 1
-        error *= LEARNING_RATE / np.sqrt(classes.size)
-        back = (error @ self.output.T) * (1 - hidden * hidden)
-        self.output -= hidden.T @ error
-        self.output_bias -= error.sum(axis=0)
-        self.bias -= back.sum(axis=0)
-        for place in range(2 * SIDE):
-            order = np.argsort(around[:, place], kind="stable")
-            seen, firsts = np.unique(around[order, place], return_index=True)
-            self.context[place][seen] -= np.add.reduceat(back[order], firsts, axis=0)
-
-
-def contexts(classes: np.ndarray) -> np.ndarray:
-    """For each word the classes of the words up to ``SIDE`` places before and after it."""
-    padded = np.concatenate((_PADDING, classes, _PADDING))
-    places = [*range(SIDE), *range(SIDE + 1, 2 * SIDE + 1)]
-    return np.stack([padded[place : place + classes.size] for place in places], axis=1)
-
-
-def train(documents: DataFrame, words: WordClasses, rounds: int = ROUNDS) -> WindowNetwork:
+        self.vocabulary = vocabulary
+
+    def hidden(self, around: np.ndarray) -> np.ndarray:
+        total = np.tile(self.bias, (len(around), 1))
+        for place, weights in enumerate(self.by_place):
+            total += self.context.take(around[:, place], axis=0) * weights
+        return np.tanh(total, out=total)
+
+    def class_chances(self, hidden: np.ndarray) -> np.ndarray:
+        return _softmax(hidden @ self.classes + self.vocabulary.class_prior)
+
+    def word_chances(self, hidden: np.ndarray, of_class: int) -> np.ndarray:
+        """Probabilities of the words of one class, given that class."""
+        return _softmax(hidden @ self.words[of_class] + self.vocabulary.word_prior[of_class])
+
+    def by_class(self, targets: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each class of common words among the targets, with their rows and places in the class."""
+        order, found, firsts = _groups(targets // self.vocabulary.width)
+        for of_class, first, end in zip(found.tolist(), firsts.tolist(), [*firsts[1:].tolist(), order.size]):
+            if of_class < len(self.words):
+                rows = order[first:end]
+                yield of_class, rows, targets[rows] - of_class * self.vocabulary.width
+
+    def log_chances(self, around: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """Logarithm of each target's probability; of a rare word, that of the rare class."""
+        hidden = self.hidden(around)
+        chances = self.class_chances(hidden)[np.arange(targets.size), targets // self.vocabulary.width]
+        for of_class, rows, places in self.by_class(targets):
+            chances[rows] *= self.word_chances(hidden[rows], of_class)[np.arange(rows.size), places]
+        return np.log(np.maximum(chances, 1e-30))
+
+    def learn(self, around: np.ndarray, targets: np.ndarray) -> None:
+        """One step of gradient descent on the log-loss of some words."""
+        hidden = self.hidden(around)
+        error = self.class_chances(hidden)
+        error[np.arange(targets.size), targets // self.vocabulary.width] -= 1
+        back = error @ self.classes.T
+        self.classes -= _rate(targets.size) * (hidden.T @ error)
+        for of_class, rows, places in self.by_class(targets):
+            seen = hidden[rows]
+            error = self.word_chances(seen, of_class)
+            error[np.arange(rows.size), places] -= 1
+            back[rows] += error @ self.words[of_class].T
+            self.words[of_class] -= _rate(rows.size) * (seen.T @ error)
+        back *= 1 - hidden * hidden
+        self.bias -= _rate(targets.size) * back.sum(axis=0)
+        order, words, firsts = _groups(around.ravel(order="F"))
+        steps = np.concatenate([back * weights for weights in self.by_place]).take(order, axis=0)
+        times = np.diff(firsts, append=order.size)
+        self.context[words] -= np.add.reduceat(steps, firsts, axis=0) * _rate(times)[:, None]
+
+
+def _rate(times: int | np.ndarray) -> np.float32 | np.ndarray:
+    """Step for a sum of ``times`` gradients: up to ``STEPS_AT_ONCE`` count in full, more are averaged down to that."""
+    return np.float32(LEARNING_RATE) * np.minimum(1, STEPS_AT_ONCE / times).astype(np.float32)
+
+
+def _groups(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order that sorts ``values``, the different values, and where each one's group begins in that order."""
+    order = np.argsort(values.astype(np.min_scalar_type(int(values.max()))), kind="stable")  # short integers sort fastest
+    held = values[order]
+    firsts = np.flatnonzero(np.append(True, held[1:] != held[:-1]))
+    return order, held[firsts], firsts
+
+
+def _softmax(values: np.ndarray) -> np.ndarray:
+    np.exp(np.minimum(values, 80, out=values), out=values)
+    values /= (values @ np.ones(values.shape[1], np.float32) + np.float32(1e-30))[:, None]
+    return values
+
+
+def train(documents: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> WindowNetwork:
     """Train on every text once; each round continues from the average of the last."""
-    network = WindowNetwork.initial()
+    network = WindowNetwork(vocabulary)
     texts = _texts(documents)
     for turn in range(rounds):
         start = network.weights
 
-        def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            own, seen, waiting, held = WindowNetwork(start.copy()), 0, [], 0
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own, seen = WindowNetwork(vocabulary, start.copy()), 0
             for batch in batches:
-                for text in batch["text"]:
-                    classes = words.of_bucket[buckets(text)]
-                    waiting.append((contexts(classes), classes))
-                    held += classes.size
-                    if held >= BATCH:
-                        around, targets = (np.concatenate(parts) for parts in zip(*waiting))
-                        whole = held - held % BATCH
-                        for first in range(0, whole, BATCH):
-                            own.learn(around[first : first + BATCH], targets[first : first + BATCH])
-                        waiting, held, seen = [(around[whole:], targets[whole:])], held - whole, seen + whole
-            if held:
-                own.learn(*(np.concatenate(parts) for parts in zip(*waiting)))
-                seen += held
-            yield pd.DataFrame({"vector": [np.append(own.weights * float(seen), seen).astype(float).tobytes()]})
+                for portion in _portions(batch):
+                    for around, targets in look_up(portion["text"].to_pylist(), vocabulary).windows():
+                        own.learn(around, targets)
+                        seen += targets.size
+            if seen:
+                total = np.append(own.weights * float(seen), seen).astype(float)
+                yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["vector"])
 
         part = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == turn)
-        total = sum_vectors(part.mapInPandas(learn, "vector binary"))
-        if total is not None and total[-1]:
-            network = WindowNetwork(total[:-1] / total[-1])
+        total = sum_vectors(part.mapInArrow(learn, "vector binary"))
+        if total is not None:
+            network = WindowNetwork(vocabulary, total[:-1] / total[-1])
     return network
 
 
-def pseudo_likelihood(network: WindowNetwork, words: WordClasses) -> Callable[[Column], Column]:
-    """A column function giving ``n_words``, ``log_likelihood`` and ``per_word`` of a text.
+def pseudo_likelihoods(documents: DataFrame, network: WindowNetwork, counts: DataFrame) -> DataFrame:
+    """Each document's ``n_words``, ``log_likelihood`` and ``per_word`` (the mean of a word), with its ``doc_id``."""
+    vocabulary = network.vocabulary
+    names = ["doc_id", "n_words", "known", "rare"]
 
-    Texts that are null or have no words get 0 for all three.
-    """
-
-    def score(text: bytes) -> tuple[int, float, float]:
-        found = buckets(text)
-        if not found.size:
-            return 0, 0.0, 0.0
-        classes = words.of_bucket[found]
-        around = contexts(classes)
-        total = float(words.log_share[found].sum())
-        for first in range(0, found.size, BATCH):
-            part = classes[first : first + BATCH]
-            chances = network.predict(around[first : first + BATCH])[1][np.arange(part.size), part]
-            total += float(np.log(np.maximum(chances, 1e-30)).sum(dtype=float))
-        return found.size, total, total / found.size
-
-    return per_text(score, n_words="bigint", log_likelihood="double", per_word="double")
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for portion in _portions(batch):
+                words = look_up(portion["text"].to_pylist(), vocabulary)
+                chances = [network.log_chances(*window) for window in words.windows()]
+                of_text = np.repeat(np.arange(words.lengths.size), words.lengths)
+                known = np.bincount(of_text, np.concatenate(chances) if chances else None, words.lengths.size).astype(float)
+                columns = [portion["doc_id"], pa.array(words.lengths), pa.array(known), pa.array(words.rare, pa.list_(pa.binary()))]
+                yield pa.RecordBatch.from_arrays(columns, names)
+
+    rows = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    found = rows.mapInArrow(score, f"doc_id {kind}, n_words long, known double, rare array<binary>")
+    # stored, so that the row numbers stay the same when a task is repeated
+    found = stored(found.withColumn("row", F.monotonically_increasing_id()), "likelihoods")
+    share = F.log(F.coalesce("n", F.lit(UNSEEN)) / F.lit(float(vocabulary.n_rare + 1)))
+    rare = found.select("row", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("row").agg(F.sum(share).alias("shares"))
+    total = F.col("known") + F.coalesce("shares", F.lit(0.0))
+    return found.join(rare, "row", "left").select(
+        "doc_id", "n_words", total.alias("log_likelihood"), F.when(F.col("n_words") > 0, total / F.col("n_words")).otherwise(0.0).alias("per_word")
+    )
 
 
 def _texts(documents: DataFrame) -> DataFrame:
