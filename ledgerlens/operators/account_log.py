@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import length_over, nonempty, ts_lit
-from ledgerlens.operators.maintenance import ACCOUNT_TABLE, DEFAULT_BASE_URL, MAX_TEXT
+from ledgerlens.operators.maintenance import ACCOUNT_TABLE, MAX_TEXT
+from ledgerlens.sources.schemas import DEFAULT_BASE_URL
 from ledgerlens.session import checkpoint_root
 
 _SET = ["name", "api_key", "api_secret", "base_url", "is_active"]

@@ -22,8 +22,8 @@ from ledgerlens.functions.columns import length_over, nonempty, ts_lit
 from ledgerlens.functions.joins import broadcast_if_small
 from ledgerlens.operators.quality import check_bot_links
 from ledgerlens.session import checkpoint_root
+from ledgerlens.sources.schemas import DEFAULT_BASE_URL
 
-DEFAULT_BASE_URL = "https://api.exchange.example"
 MAX_TEXT = 255
 
 

@@ -5,7 +5,8 @@ non-empty rules the application enforces; a NULL passes every CHECK.  Rules the
 forms apply (email shape, blank account fields) are reported as warnings.  Every input
 row ends up either valid or quarantined, never dropped.
 
-Key checks count rows per key value with partial aggregation, and reference checks
+Key checks count rows per key value with partial aggregation; ids of the growing tables go
+through bitmaps first, which are far smaller than the ids.  Reference checks
 aggregate the child table by reference value before the anti join to the parent, so the
 big fact tables are shuffled once and only as distinct values.
 """
@@ -99,6 +100,21 @@ def duplicate_keys(df: DataFrame, table: str, cols: list[str]) -> DataFrame:
     )
 
 
+def duplicate_ids(df: DataFrame, table: str, col: str = "id") -> DataFrame:
+    """The rows of :func:`duplicate_keys` for a large table whose whole-number ids were counted up.
+
+    Each run of neighbouring ids becomes a bitmap.  Only runs with more rows than bits hold a
+    repeated id, and only their ids are shuffled and grouped.  Right for any ids, but meant for
+    tables stored roughly in the order of their ids: a task makes one bitmap of 4 kB for every
+    run that it meets.
+    """
+    ids = df.where(F.col(col).isNotNull()).select(col)
+    different = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(col)))
+    runs = ids.groupBy(F.bitmap_bucket_number(col).alias("run")).agg(F.count("*").alias("n"), different.alias("different"))
+    crowded = runs.where("n > different").select("run")
+    return duplicate_keys(ids.withColumn("run", F.bitmap_bucket_number(col)).join(crowded, "run", "left_semi"), table, [col])
+
+
 def orphan_references(child: DataFrame, table: str, ref: str, parent: DataFrame, key: str = "id") -> DataFrame:
     """Non-null values of ``child.ref`` missing from ``parent.key``, with their row counts."""
     counts = child.where(F.col(ref).isNotNull()).groupBy(ref).count()
@@ -128,9 +144,9 @@ def check_keys(tables: dict[str, DataFrame]) -> DataFrame:
         duplicate_keys(bots, "bots", ["id"]),
         duplicate_keys(bots, "bots", ["user_id", "name"]),
         duplicate_keys(bots, "bots", ["account_id"]),
-        duplicate_keys(tables["balance_history"], "balance_history", ["id"]),
-        duplicate_keys(tables["webhook_logs"], "webhook_logs", ["id"]),
-        duplicate_keys(tables["positions"], "positions", ["id"]),
+        duplicate_ids(tables["balance_history"], "balance_history"),
+        duplicate_ids(tables["webhook_logs"], "webhook_logs"),
+        duplicate_ids(tables["positions"], "positions"),
         orphan_references(accounts, "accounts", "user_id", users),
         orphan_references(bots, "bots", "user_id", users),
         orphan_references(bots, "bots", "account_id", accounts),

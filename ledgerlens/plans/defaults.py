@@ -17,6 +17,7 @@ MAX_PRICE_AGE_SECONDS = 3600
 
 WEBHOOK_STATS_SINCE = "2025-01-01 00:00:00"
 WEBHOOK_PAGE = {"limit": 50, "offset": 100}
+DEEP_WEBHOOK_PAGE = {"limit": 50, "offset": 500}
 WEBHOOK_SOURCE_PAGE = {"source": "alerts-relay", "limit": 50, "offset": 0}
 FAILED_WEBHOOK_PAGE = {"limit": 100, "offset": 0}
 WEBHOOK_RANGE_PAGE = {"start": "2025-02-01 00:00:00", "end": "2025-02-02 00:00:00", "limit": 1000, "offset": 0}

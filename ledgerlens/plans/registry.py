@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ledgerlens.plans import balance_jobs, entity_jobs, exchange_jobs, history_jobs, maintenance_jobs, quality_jobs, stream_jobs, summary_jobs, webhook_jobs
+from ledgerlens.plans import balance_jobs, entity_jobs, exchange_jobs, history_jobs, log_pages, maintenance_jobs, quality_jobs, stream_jobs, summary_jobs, webhook_jobs
 
 JOBS = {
     "period_anchors": balance_jobs.period_anchors,
@@ -29,6 +29,7 @@ JOBS = {
     "webhooks_by_source": webhook_jobs.webhooks_by_source,
     "failed_webhooks": webhook_jobs.failed_webhooks,
     "webhooks_between": webhook_jobs.webhooks_between,
+    "deep_webhook_page": log_pages.deep_webhook_page,
     "score_alerts": webhook_jobs.score_alerts,
     "classify_responses": exchange_jobs.classify_responses,
     "price_ticks": exchange_jobs.price_ticks,

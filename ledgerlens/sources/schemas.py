@@ -4,6 +4,9 @@ Stored tables: users, accounts, bots, balance_history, webhook_logs, positions.
 Landed tables: api_responses (captured exchange replies) and webhook_requests
 (captured inbound HTTP requests).  Change batches: user_changes, account_changes,
 bot_changes.  Money is exact decimal and times are UTC timestamps.
+
+Some columns declare a default.  A file from before such a column existed reads as if every row
+held the default; a NULL that a file does hold stays NULL.
 """
 
 from __future__ import annotations
@@ -13,16 +16,21 @@ from pyspark.sql import types as T
 MONEY = T.DecimalType(15, 2)
 AMOUNT = T.DecimalType(18, 8)
 
+DEFAULT_BASE_URL = "https://api.exchange.example"
+
+EXISTS_DEFAULT = "EXISTS_DEFAULT"  # where Spark looks for the SQL literal that fills a column its file lacks
 
-def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
-    return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
+
+def _schema(*fields: tuple[str, T.DataType] | tuple[str, T.DataType, str]) -> T.StructType:
+    """Nullable columns from (name, type) or (name, type, default as an SQL literal)."""
+    return T.StructType([T.StructField(name, dtype, True, {EXISTS_DEFAULT: default[0]} if default else None) for name, dtype, *default in fields])
 
 
 USERS = _schema(
     ("id", T.LongType()),
     ("name", T.StringType()),
     ("email", T.StringType()),
-    ("password_hash", T.StringType()),
+    ("password_hash", T.StringType(), "''"),
     ("created_at", T.TimestampType()),
     ("updated_at", T.TimestampType()),
 )
@@ -33,9 +41,9 @@ ACCOUNTS = _schema(
     ("name", T.StringType()),
     ("api_key", T.StringType()),
     ("api_secret", T.StringType()),
-    ("base_url", T.StringType()),
-    ("margin_enabled", T.BooleanType()),
-    ("is_active", T.BooleanType()),
+    ("base_url", T.StringType(), f"'{DEFAULT_BASE_URL}'"),
+    ("margin_enabled", T.BooleanType(), "false"),
+    ("is_active", T.BooleanType(), "true"),
     ("created_at", T.TimestampType()),
     ("updated_at", T.TimestampType()),
 )
@@ -45,12 +53,12 @@ BOTS = _schema(
     ("user_id", T.LongType()),
     ("name", T.StringType()),
     ("strategy", T.StringType()),
-    ("status", T.StringType()),
-    ("win_rate", T.DecimalType(5, 2)),
-    ("profit_factor", T.DecimalType(10, 2)),
-    ("trades", T.IntegerType()),
-    ("initial_holding", MONEY),
-    ("holding", MONEY),
+    ("status", T.StringType(), "'STOPPED'"),
+    ("win_rate", T.DecimalType(5, 2), "0.0"),
+    ("profit_factor", T.DecimalType(10, 2), "0.0"),
+    ("trades", T.IntegerType(), "0"),
+    ("initial_holding", MONEY, "0.0"),
+    ("holding", MONEY, "0.0"),
     ("account_id", T.LongType()),
     ("created_at", T.TimestampType()),
     ("updated_at", T.TimestampType()),
@@ -59,7 +67,7 @@ BOTS = _schema(
 BALANCE_HISTORY = _schema(
     ("id", T.LongType()),
     ("account_id", T.LongType()),
-    ("total_balance_usd", MONEY),
+    ("total_balance_usd", MONEY, "0.0"),
     ("recorded_at", T.TimestampType()),
 )
 
@@ -67,18 +75,18 @@ WEBHOOK_LOGS = _schema(
     ("id", T.LongType()),
     ("webhook_source", T.StringType()),
     ("event_type", T.StringType()),
-    ("method", T.StringType()),
+    ("method", T.StringType(), "'POST'"),
     ("url_path", T.StringType()),
     ("headers", T.StringType()),
     ("query_params", T.StringType()),
     ("request_body", T.StringType()),
-    ("response_status", T.IntegerType()),
+    ("response_status", T.IntegerType(), "200"),
     ("response_body", T.StringType()),
     ("ip_address", T.StringType()),
     ("user_agent", T.StringType()),
-    ("processing_time_ms", T.IntegerType()),
+    ("processing_time_ms", T.IntegerType(), "0"),
     ("error_message", T.StringType()),
-    ("is_successful", T.BooleanType()),
+    ("is_successful", T.BooleanType(), "true"),
     ("created_at", T.TimestampType()),
 )
 

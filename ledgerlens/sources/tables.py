@@ -2,7 +2,8 @@
 
 A table named ``name`` lives at ``<location>/<name>.parquet`` (a file or a folder of
 files, possibly date-partitioned).  Reads always use the declared schema, so a file
-written with a different physical type is cast on load instead of being inferred.
+written with a different physical type is cast on load instead of being inferred, and
+columns that an older file lacks get their declared defaults.
 """
 
 from __future__ import annotations
@@ -47,8 +48,8 @@ def import_jdbc(
 def conform(df: DataFrame, name: str, defaults: dict[str, Column] | None = None) -> DataFrame:
     """Bring older or partial data to the current schema of table ``name``.
 
-    A column missing from ``df`` gets its default from ``defaults`` (NULL when no default
-    is given); a column that is present keeps its values, explicit NULLs included.  Every
+    A column missing from ``df`` gets its default from ``defaults``, else the one that the
+    table declares, else NULL; a column that is present keeps its values, explicit NULLs included.  Every
     column is cast to its declared type, so inputs of different vintages can be combined
     with ``unionByName``.
     """
@@ -60,7 +61,7 @@ def conform(df: DataFrame, name: str, defaults: dict[str, Column] | None = None)
         if field.name in present:
             expr = F.col(field.name)
         else:
-            expr = defaults.get(field.name, F.lit(None))
+            expr = defaults.get(field.name, F.expr(field.metadata.get(schemas.EXISTS_DEFAULT, "NULL")))
         cols.append(expr.cast(field.dataType).alias(field.name))
     return df.select(*cols)
 

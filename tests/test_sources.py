@@ -22,6 +22,14 @@ def test_conform_fills_missing_columns_and_keeps_explicit_nulls(spark):
     assert row["password_hash"] == "" and row["created_at"] is None and row["updated_at"] is None
 
 
+def test_columns_that_a_file_lacks_hold_their_defaults(spark, tmp_path):
+    old = spark.createDataFrame([(1, 0), (2, None)], "id long, trades int")
+    old.write.parquet(str(tmp_path / "bots.parquet"))
+    for bots in (read_table(spark, str(tmp_path), "bots"), conform(old, "bots")):
+        rows = bots.where("status = 'STOPPED' AND holding = 0").orderBy("id").collect()
+        assert [(row["status"], row["trades"], row["name"]) for row in rows] == [("STOPPED", 0, None), ("STOPPED", None, None)]
+
+
 def test_report_export_round_trip(spark, tmp_path):
     df = spark.createDataFrame([(1, Decimal("1.25"))], "user_id long, total_balance_usd decimal(25,2)")
     back = sinks.export_report(df, str(tmp_path / "report"))
