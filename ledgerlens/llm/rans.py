@@ -12,8 +12,8 @@ from dataclasses import dataclass
 import numpy as np
 
 SCALE_BITS = 18
-STEPS_PER_CHECKPOINT = 512
-MAX_LANES = 4096
+STEPS_PER_CHECKPOINT = 128
+MAX_LANES = 1024
 _LOW = np.uint64(1 << 31)
 _WORD = np.uint64(32)
 _SCALE = np.uint64(SCALE_BITS)
@@ -74,12 +74,14 @@ def encode(symbols: np.ndarray, table: FrequencyTable) -> Block:
     return Block(symbols.size, lanes, stream.tobytes(), b"".join(s.tobytes() for s in states[::-1]), read.astype(np.uint32).tobytes())
 
 
-def decode(block: Block, table: FrequencyTable, checkpoint: int = 0) -> np.ndarray:
-    """The block's symbols as 32-bit integers, from the given checkpoint on."""
-    first, lanes = checkpoint * STEPS_PER_CHECKPOINT, block.lanes
-    steps = -(-block.symbols // lanes) - first
-    if steps <= 0:
+def decode(block: Block, table: FrequencyTable, start: int = 0, end: int | None = None) -> np.ndarray:
+    """The block's symbols from ``start`` to ``end`` as 32-bit integers, read from the last checkpoint before them."""
+    end, lanes = block.symbols if end is None else end, block.lanes
+    if start >= end:
         return np.empty(0, np.uint32)
+    checkpoint = start // lanes // STEPS_PER_CHECKPOINT
+    first = checkpoint * STEPS_PER_CHECKPOINT
+    steps = -(-end // lanes) - first
     words = np.frombuffer(block.words, np.uint32)
     state = np.frombuffer(block.states, np.uint64).reshape(-1, lanes)[checkpoint].copy()
     position = int(np.frombuffer(block.positions, np.uint32)[checkpoint])
@@ -92,4 +94,4 @@ def decode(block: Block, table: FrequencyTable, checkpoint: int = 0) -> np.ndarr
         low = np.flatnonzero(state < _LOW)
         state[low] = (state[low] << _WORD) | words[position : position + low.size]
         position += low.size
-    return symbols.ravel()[: block.symbols - first * lanes]
+    return symbols.ravel()[start - first * lanes : end - first * lanes]

@@ -110,11 +110,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     32-bit integers.  A block that fails its checksum stops the read.
     """
     blocks = spark.read.schema(_CODED).parquet(f"{folder}/blocks")
-    counted = spark.read.schema("symbol long, n long").parquet(f"{folder}/frequencies").collect()
-    counts = np.zeros(max((row["symbol"] for row in counted), default=0) + 1)
-    for row in counted:
-        counts[row["symbol"]] = row["n"]
-    table = rans.FrequencyTable(counts)
+    table = _frequencies(spark, folder)
 
     def documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -140,6 +136,35 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_documents(spark: SparkSession, folder: str, doc_ids: list[int]) -> DataFrame:
+    """Some documents of a token folder: doc_id and its ids, as in :func:`read_tokens`.
+
+    Only the blocks that hold them are read, and each is decoded from the last checkpoint before
+    the document to its end, so the checksums of whole blocks are not compared.
+    """
+    wanted, table = set(doc_ids), _frequencies(spark, folder)
+
+    def documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                block = rans.Block(row.tokens, row.lanes, row.words, row.states, row.positions)
+                ends = np.cumsum(row.lengths)
+                for place in (place for place, doc_id in enumerate(row.doc_ids) if doc_id in wanted):
+                    ids = rans.decode(block, table, int(ends[place] - row.lengths[place]), int(ends[place]))
+                    yield pd.DataFrame({"doc_id": [int(row.doc_ids[place])], "ids": [ids.tobytes()]})
+
+    blocks = spark.read.schema(_CODED).parquet(f"{folder}/blocks")
+    return blocks.where(F.arrays_overlap("doc_ids", F.lit(doc_ids).cast("array<long>"))).mapInPandas(documents, "doc_id long, ids binary")
+
+
+def _frequencies(spark: SparkSession, folder: str) -> rans.FrequencyTable:
+    counted = spark.read.schema("symbol long, n long").parquet(f"{folder}/frequencies").collect()
+    counts = np.zeros(max((row["symbol"] for row in counted), default=0) + 1)
+    for row in counted:
+        counts[row["symbol"]] = row["n"]
+    return rans.FrequencyTable(counts)
+
+
 def _symbol_count(vocabulary: str, end_id: int) -> int:
     from tokenizers import Tokenizer
 

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from zlib import crc32
 
 import numpy as np
@@ -5,7 +6,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from ledgerlens.llm import rans
-from ledgerlens.llm.token_files import read_tokens, write_tokens
+from ledgerlens.llm.token_files import BLOCK_TOKENS, read_documents, read_tokens, write_tokens
 from ledgerlens.llm.tokenizing import TextEncoder, read_vocabulary
 
 SPACED = ["a  b", " a", "a \n b", "a\n\nb  ", "x\xa0 \ny", "it's  they'll", "a <|endoftext|> b", "é  ü", "\x1c a\x1c b", "", " ", "tab\t x", "one two one two"]
@@ -26,15 +27,28 @@ def test_coder_round_trip(size):
     table = rans.FrequencyTable(np.bincount(symbols, minlength=5001))
     block = rans.encode(symbols, table)
     assert (rans.decode(block, table) == symbols).all()
-    last = len(block.positions) // 4 - 1
-    if last > 0:
-        assert (rans.decode(block, table, last) == symbols[last * rans.STEPS_PER_CHECKPOINT * block.lanes :]).all()
+    for start, end in ((0, size // 3), (size // 3, size // 2), (size // 2, size // 2 + 1), (size - 1, size)):
+        if 0 <= start < end <= size:
+            assert (rans.decode(block, table, start, end) == symbols[start:end]).all()
     if size > 100_000:
         shares = np.bincount(symbols) / size
         entropy = -(shares[shares > 0] * np.log2(shares[shares > 0])).sum()
         assert len(block.words) * 8 < size * entropy * 1.02
 
 
+def test_a_document_is_decoded_from_the_middle_of_a_block():
+    """Damage before the last checkpoint in front of a document does not reach it."""
+    symbols = np.random.default_rng(1).integers(0, 900, BLOCK_TOKENS)
+    table = rans.FrequencyTable(np.bincount(symbols))
+    block = rans.encode(symbols, table)
+    positions = np.frombuffer(block.positions, np.uint32)
+    assert len(positions) >= 4 and len(block.states) < len(block.words) / 10
+    damaged = replace(block, words=bytes(4 * int(positions[2])) + block.words[4 * int(positions[2]) :])
+    start = BLOCK_TOKENS // 2 + 5000
+    assert (rans.decode(damaged, table, start, start + 700) == symbols[start : start + 700]).all()
+    assert (rans.decode(damaged, table, 0, 5000) != symbols[:5000]).any()
+
+
 def test_files_give_back_every_document(spark, odd_documents, no_documents, tmp_path):
     vocabulary = read_vocabulary("byte_bpe_50k.json")
     write_tokens(odd_documents, str(tmp_path / "odd"), vocabulary, block_tokens=500)
@@ -47,5 +61,7 @@ def test_files_give_back_every_document(spark, odd_documents, no_documents, tmp_
         assert (row["doc_id"], row["start"], row["n_tokens"]) == (source["doc_id"], start, ids.size)
         assert crc32(row["ids"]) == crc32(ids.tobytes())
         start += ids.size
+    some = read_documents(spark, str(tmp_path / "odd"), [1, 6, 9, 77]).collect()
+    assert sorted(map(tuple, some)) == sorted((row["doc_id"], row["ids"]) for row in rows if row["doc_id"] in (1, 6, 9))
     write_tokens(no_documents, str(tmp_path / "none"), vocabulary)
     assert read_tokens(spark, str(tmp_path / "none")).count() == 0

@@ -1,9 +1,10 @@
 import math
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import queries
-from ledgerlens.llm.vector_search import nearest, whole_components
+from ledgerlens.llm.vector_search import candidates, nearest, whole_components
 
 
 def plain(rows, queries_of, k):
@@ -27,3 +28,15 @@ def test_ties_and_unusable_vectors(spark):
     found = nearest(vectors, vectors.where("vec_id % 7 = 0"), 4).collect()
     assert sorted(map(tuple, found)) == plain(rows, lambda i: i % 7 == 0, 4)
     assert nearest(vectors.limit(0), vectors, 4).count() == 0
+
+
+def test_few_exact_vectors_are_read(spark):
+    """Random vectors, one of them with a component far from all others."""
+    random = np.random.default_rng(3)
+    values = random.normal(0, 30, (4000, 32)).astype(int)
+    values[7, 5] = 1_000_000
+    vectors = spark.createDataFrame([(i, row) for i, row in enumerate(values.tolist())], "vec_id long, components array<long>").withColumn("size", F.lit(32))
+    queries = vectors.where("vec_id % 100 = 0")
+    assert candidates(vectors, queries, 5).count() < 0.03 * 4000 * 40
+    expected = plain([(i, [x / 256 for x in row]) for i, row in enumerate(values.tolist())], lambda i: i % 100 == 0, 5)
+    assert sorted(map(tuple, nearest(vectors, queries, 5).collect())) == expected
