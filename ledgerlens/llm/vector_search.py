@@ -66,9 +66,13 @@ def candidates(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     def approximate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cells = [_cells(np.array(row, np.int64), *grids[len(row)]).tobytes() if row else b"" for row in batch["components"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["vec_id"], batch["size"], pa.array(cells, pa.binary())], ["vec_id", "size", "cells"])
+            yield pa.RecordBatch.from_arrays([batch["vec_id"], batch["size"], batch["copy"], pa.array(cells, pa.binary())], ["vec_id", "size", "copy", "cells"])
 
-    approximations = stored(vectors.mapInArrow(approximate, "vec_id long, size int, cells binary").distinct(), "vector-cells")
+    marked = vectors.withColumn("copy", F.xxhash64("components"))
+    approximations = marked.mapInArrow(approximate, "vec_id long, size int, copy long, cells binary").distinct()
+    # Copies of a vector tie, so only the smallest ids can be found: k of them and the query's own.
+    among_copies = F.row_number().over(Window.partitionBy("size", "copy", "cells").orderBy("vec_id"))
+    approximations = stored(approximations.withColumn("n", among_copies).where(F.col("n") <= k + 1).select("vec_id", "size", "cells"), "vector-cells")
 
     def bound(held: pa.Table, asked: pa.Table) -> pa.Table:
         if not (held.num_rows and asked.num_rows):

@@ -40,3 +40,12 @@ def test_few_exact_vectors_are_read(spark):
     assert candidates(vectors, queries, 5).count() < 0.03 * 4000 * 40
     expected = plain([(i, [x / 256 for x in row]) for i, row in enumerate(values.tolist())], lambda i: i % 100 == 0, 5)
     assert sorted(map(tuple, nearest(vectors, queries, 5).collect())) == expected
+
+
+def test_many_copies_of_a_vector_give_few_candidates(spark):
+    rows = [(i, [0.5, 0.25] if i % 3 else [-i / 900, -0.5]) for i in range(900)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").select(
+        "vec_id", whole_components(F.col("embedding"), 256).alias("components"), F.lit(2).alias("size"))
+    queries = vectors.where("vec_id % 100 = 1 AND vec_id % 3 <> 0")
+    assert candidates(vectors, queries, 3).count() <= 6 * 4
+    assert sorted(map(tuple, nearest(vectors, queries, 3).collect())) == plain(rows, lambda i: i % 100 == 1 and i % 3, 3)
