@@ -2,6 +2,7 @@ from dataclasses import replace
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -11,16 +12,31 @@ from ledgerlens.llm.tokenizing import TextEncoder, read_vocabulary
 
 SPACED = ["a  b", " a", "a \n b", "a\n\nb  ", "x\xa0 \ny", "it's  they'll", "a <|endoftext|> b", "é  ü", "\x1c a\x1c b", "", " ", "tab\t x", "one two one two"]
 
+MARKED = ["a|b a | b", "x,\nDe. y\nZ z\n\nQ q.\n\n w&&& a_b_ c\n d", "b...c b....c b.... it.\ns a,\n's we'll.", "x<|endoftext|>y, z", "Привет, мир! ΣΑΣ İstanbul ŉa ß", "한글 e\u0301a ae\u0301, \u212b"]
+
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_word_cache_changes_no_ids(name, odd_documents):
     vocabulary = read_vocabulary(name)
     plain, cached = Tokenizer.from_str(vocabulary), TextEncoder(vocabulary)
-    for text in SPACED + [row["text"] or "" for row in odd_documents.collect()]:
+    for text in SPACED + MARKED + [row["text"] or "" for row in odd_documents.collect()]:
         expected = plain.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(cached.encode(text), np.uint32).tolist() == expected, repr(text)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_each_word_of_many_texts_is_encoded_once(name, monkeypatch):
+    """New words cost most, and a full cache must not make the words of later texts new again and again."""
+    vocabulary = read_vocabulary(name)
+    plain, cached, asked = Tokenizer.from_str(vocabulary), TextEncoder(vocabulary, cached_words=2), []
+    new_words = cached._new_words
+    monkeypatch.setattr(cached, "_new_words", lambda words: asked.extend(words) or new_words(words))
+    texts = SPACED + MARKED + ["so many words, so few of them new"] * 50
+    for text, ids in zip(texts, cached.encode_all(pa.array(texts)), strict=True):
+        assert np.frombuffer(ids, np.uint32).tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+    assert asked.count("many") == 1 and len(cached._words) == 2
+
+
 @pytest.mark.parametrize("size", [0, 1, 63, 1000, 300_000, 2_200_000])
 def test_coder_round_trip(size):
     symbols = np.minimum(np.random.default_rng(size).geometric(0.01, size), 5000)
