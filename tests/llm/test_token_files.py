@@ -1,4 +1,5 @@
 from dataclasses import replace
+from types import SimpleNamespace
 from zlib import crc32
 
 import numpy as np
@@ -37,6 +38,15 @@ def test_each_word_of_many_texts_is_encoded_once(name, monkeypatch):
     assert asked.count("many") == 1 and len(cached._words) == 2
 
 
+def test_a_worker_keeps_no_memory_of_encoded_texts(monkeypatch):
+    """Reused workers run later stages too, where what Arrow holds back would count."""
+    released, pool = [], pa.default_memory_pool()
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: SimpleNamespace(release_unused=lambda: released.append(pool.bytes_allocated())))
+    texts, before = pa.array(["so many words, so few of them new " * 100] * 3000), pool.bytes_allocated()
+    assert len(list(TextEncoder(read_vocabulary("byte_bpe_50k.json")).encode_all(texts))) == 3000
+    assert len(released) > 1 and max(released) < before + texts.nbytes + 100_000
+
+
 @pytest.mark.parametrize("size", [0, 1, 63, 1000, 300_000, 2_200_000])
 def test_coder_round_trip(size):
     symbols = np.minimum(np.random.default_rng(size).geometric(0.01, size), 5000)
