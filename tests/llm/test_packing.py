@@ -1,10 +1,11 @@
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from ledgerlens.llm import queries
-from ledgerlens.llm.packing import first_fit, pack_documents
+from ledgerlens.llm.packing import BATCH_BYTES, cut_batches, first_fit, pack_documents
 from ledgerlens.llm.tokenizing import read_vocabulary
 
 
@@ -50,6 +51,14 @@ def test_every_id_lies_in_one_piece(spark, odd_documents, no_documents):
     assert pack_documents(no_documents, vocabulary).count() == 0
 
 
+def test_many_texts_leave_a_worker_in_small_batches():
+    """The ids of all texts that Spark hands over at once need not fit in memory together."""
+    texts = pa.RecordBatch.from_pydict({"doc_id": range(3000), "text": ["one two three four " * 250] * 3000})
+    sizes = [(batch.num_rows, batch.nbytes) for batch in cut_batches(iter([texts]), read_vocabulary("word_bpe_49k.json"), 2048, 1, True)]
+    assert sum(rows for rows, _ in sizes) == 3000 and len(sizes) > 2
+    assert max(size for _, size in sizes) < 1.1 * BATCH_BYTES
+
+
 def test_little_padding(spark, sf_dir):
     rows = queries.packed_sequences(spark, sf_dir).collect()
     sequences = check(rows, 2048)
