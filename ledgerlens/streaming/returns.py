@@ -53,7 +53,7 @@ def tick_stream(
     """Land typed price ticks from the reply stream under ``<out_dir>/ticks``."""
     ticks_path = os.path.join(out_dir, "ticks")
     replies = replies_stream(spark, source, file_glob=file_glob).where(F.col("endpoint") == "price")
-    writer = replies.writeStream.foreachBatch(lambda batch, batch_id: land_ticks(batch, ticks_path, batch_id))
+    writer = replies.writeStream.foreachBatch(lambda batch, batch_id: land_ticks(batch, ticks_path, batch_id).unpersist())
     return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": REFRESH})).start()
 
 

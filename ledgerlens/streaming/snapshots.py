@@ -31,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlens.operators.exchange import BTC_PRICE_SYMBOL, margin_outcomes, price_ticks, time_bucket, value_outcomes
 from ledgerlens.operators.snapshots import balance_snapshots
 from ledgerlens.sources.schemas import AMOUNT, API_RESPONSES, MONEY
+from ledgerlens.sources.tables import distinct_by_id
 from ledgerlens.streaming.sinks import fetch_month, hours_near, read_batches, read_hours, write_batch, write_by_hour
 
 TICK_SCHEMA = T.StructType([
@@ -55,23 +56,26 @@ REJECT_SCHEMA = T.StructType([
     T.StructField("fetched_month", T.DateType()), T.StructField("batch_id", T.LongType()),
 ])
 
+BATCH_BYTES = 1 << 30  # of files; each micro-batch also has a fixed cost, which many small ones would add up
 
-def replies_stream(spark: SparkSession, source: str, files_per_batch: int = 16, file_glob: str | None = None) -> DataFrame:
+
+def replies_stream(spark: SparkSession, source: str, files_per_batch: int | None = None, file_glob: str | None = None) -> DataFrame:
     """Captured replies in the folder ``source`` as a stream with the declared schema.
 
     Repeated deliveries are still in it; ``file_glob`` limits the source to matching file names.
+    A micro-batch takes ``files_per_batch`` files, or else about ``BATCH_BYTES`` of them.
     """
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
     return (
         spark.readStream.schema(API_RESPONSES)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .options(**({"pathGlobFilter": file_glob} if file_glob else {}))
+        .options(**limit, **({"pathGlobFilter": file_glob} if file_glob else {}))
         .parquet(source)
     )
 
 
 def land_ticks(batch: DataFrame, ticks_path: str, batch_id: int) -> DataFrame:
-    """Append the batch's typed price ticks; return them."""
-    ticks = price_ticks(batch)
+    """Append the batch's typed price ticks; return them, persisted so that each reply is parsed once."""
+    ticks = price_ticks(batch).persist()
     write_by_hour(ticks, ticks_path, batch_id)
     return ticks
 
@@ -84,7 +88,7 @@ def snapshot_stream(
     checkpoint: str,
     max_age_seconds: int,
     trigger: dict | None = None,
-    files_per_batch: int = 16,
+    files_per_batch: int | None = None,
     file_glob: str | None = None,
 ) -> StreamingQuery:
     """Start the recorder stream over the reply files in the folder ``source``.
@@ -97,9 +101,9 @@ def snapshot_stream(
     paths = {name: os.path.join(out_dir, name) for name in ("ticks", "margins", "balance_history", "rejects")}
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         new_ticks = land_ticks(batch, paths["ticks"], batch_id)
-        margins = margin_outcomes(batch.where(F.col("endpoint") == "margin").dropDuplicates(["id"]))
+        # parsed before repeated deliveries are dropped, so that no reply bodies are shuffled or kept
+        margins = distinct_by_id(margin_outcomes(batch.where(F.col("endpoint") == "margin")))
         margins = margins.select(*OUTCOME_SCHEMA.names).persist()
         write_by_hour(margins, paths["margins"], batch_id)
         # earlier replies of the hosts and times that this batch's ticks can price
@@ -121,7 +125,7 @@ def snapshot_stream(
         snaps, rejects = balance_snapshots(valued, accounts())
         write_batch(snaps.withColumn("recorded_date", F.to_date("recorded_at")), paths["balance_history"], batch_id, "recorded_date")
         write_batch(rejects.withColumn("fetched_month", fetch_month("fetched_at")), paths["rejects"], batch_id, "fetched_month")
-        for df in (valued, todo, margins, batch):
+        for df in (valued, todo, margins, new_ticks):
             df.unpersist()
 
     writer = replies_stream(spark, source, files_per_batch, file_glob).writeStream.foreachBatch(record)

@@ -104,8 +104,9 @@ def _interleave(table_file: str, folder: str, parts: int) -> None:
         pq.write_table(table.take(list(range(i, table.num_rows, parts))), os.path.join(folder, f"part-{i:03d}.parquet"))
 
 
-def test_streams_do_not_depend_on_landing_order(spark, location, tmp_path):
+def test_streams_do_not_depend_on_landing_order(spark, location, tmp_path, monkeypatch):
     """The same rows in one file and in 80 files that all span the whole time, with a restart."""
+    monkeypatch.setattr(snapshots, "BATCH_BYTES", 1 << 17)  # several micro-batches
     for name in ("api_responses", "webhook_requests"):
         _interleave(os.path.join(location, f"{name}.parquet"), str(tmp_path / "all" / f"{name}.parquet"), 80)
     for name in ("users", "accounts", "balance_history"):
@@ -140,7 +141,20 @@ def test_better_price_landing_later_and_batches_without_rejects_or_ticks(spark,
     assert [(row["id"], row["reason"]) for row in snapshots.stored_rejects(spark, out).collect()] == [(4, "http_500")]
 
 
+def test_small_files_share_a_micro_batch(spark, location, tmp_path, monkeypatch):
+    """Each micro-batch has a fixed cost, so their number follows the bytes that landed, not the files."""
+    source, batches = str(tmp_path / "src"), []
+    _land(os.path.join(location, "api_responses.parquet"), source, 40, 0, 40)
+    for limit in (snapshots.BATCH_BYTES, 1 << 17):
+        monkeypatch.setattr(snapshots, "BATCH_BYTES", limit)
+        query = snapshots.replies_stream(spark, source).writeStream.foreachBatch(lambda batch, batch_id: batches.append(batch.count()))
+        query.option("checkpointLocation", str(tmp_path / str(limit))).trigger(**CATCH_UP).start().awaitTermination()
+    total = pq.read_table(source).num_rows
+    assert batches[0] == total and len(batches) > 3 and sum(batches[1:]) == total
+
+
 def test_baselines_are_read_once_a_day(spark, location, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshots, "BATCH_BYTES", 1 << 17)  # several micro-batches
     source, calls = str(tmp_path / "src"), []
     _land(os.path.join(location, "api_responses.parquet"), source, 40, 0, 40)
     marks = balances.account_marks
