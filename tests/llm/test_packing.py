@@ -4,9 +4,9 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from ledgerlens.llm import queries
+from ledgerlens.llm import packing, queries
 from ledgerlens.llm.packing import BATCH_BYTES, cut_batches, first_fit, pack_documents
-from ledgerlens.llm.tokenizing import read_vocabulary
+from ledgerlens.llm.tokenizing import encoder, read_vocabulary
 
 
 def test_first_fit_by_plain_search():
@@ -63,3 +63,12 @@ def test_little_padding(spark, sf_dir):
     rows = queries.packed_sequences(spark, sf_dir).collect()
     sequences = check(rows, 2048)
     assert sum(row["length"] for row in rows) / (2048 * len(sequences)) > 0.98
+
+
+def test_a_worker_keeps_only_so_many_words(monkeypatch):
+    """Workers stay alive after packing, and later stages need the memory."""
+    monkeypatch.setattr(packing, "CACHED_WORDS", 3)
+    vocabulary = read_vocabulary("word_bpe_49k.json")
+    texts = pa.RecordBatch.from_pydict({"doc_id": [1], "text": ["one two three four five six seven"]})
+    assert len(list(cut_batches(iter([texts]), vocabulary, 2048, 1, False))) == 1
+    assert len(encoder(vocabulary, 3)._words) == 3
