@@ -1,7 +1,7 @@
 import numpy as np
 
 from ledgerlens.llm import queries
-from ledgerlens.llm.leaks import common_subsequence, find_leaks, without_leaks, words_of
+from ledgerlens.llm.leaks import MIN_COVER, _covering_windows, common_subsequence, find_leaks, prepare, without_leaks, words_of
 
 
 def test_common_subsequence_by_table():
@@ -73,3 +73,22 @@ def test_short_items_and_scripts_without_spaces(spark):
         found = sorted((row["doc_id"], row["item_id"]) for row in find_leaks(documents, items).collect())
         assert found == [(1, "city"), (3, "river")][: items.count() - 1]
     assert sorted(row["doc_id"] for row in without_leaks(documents, benchmark).collect()) == [2, 4, 5]
+
+
+def test_only_covering_windows_are_projected(spark):
+    """Made-up passages that share words: the lists of passages by word give the latent products of all windows."""
+    random = np.random.default_rng(7)
+    items = [(i, " ".join(f"w{word}" for word in random.integers(0, 400, 14))) for i in range(60)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string").selectExpr("*", "string(null) AS answer")
+    passages = prepare(benchmark, benchmark)
+    (size, holders), = passages.windows.items()
+    terms = random.integers(0, len(passages.terms), 400)
+    halves = np.arange(terms.size) // size
+    latent = np.stack([passages.weighted[part].sum(axis=0) for part in passages.words]).astype(float)
+    sizes = np.linalg.norm(latent, axis=1)
+    sums = np.stack([passages.weighted[terms[(halves == half) | (halves == half + 1)]].sum(axis=0) for half in range(halves[-1] + 1)])
+    products = sums @ (latent / sizes[:, None]).T
+    found = {(half, column): product for half, column, product in _covering_windows(halves, terms, holders)}
+    expected = {place: products[place] for place in zip(*np.nonzero(products >= MIN_COVER * sizes))}
+    assert found.keys() == expected.keys() and 0 < len(found) < 0.2 * products.size
+    assert np.allclose([found[place] for place in expected], list(expected.values()), rtol=1e-4)
