@@ -19,3 +19,10 @@ def test_odd_texts_and_missing_classes(spark, odd_documents, no_documents):
         scores = [row[0] for row in odd_documents.select(quality_score(model)(F.col("text"))).collect()]
         assert all(0 <= score <= 1 for score in scores)
         assert no_documents.select(quality_score(model)(F.col("text"))).count() == 0
+
+
+def test_scores_take_one_python_worker_a_task(odd_documents, capsys):
+    """Each such step in a plan has workers of its own, which keep their memory."""
+    model = fit(odd_documents, odd_documents.selectExpr("doc_id", "1 AS quality"))
+    odd_documents.select(quality_score(model)(F.col("text"))).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
