@@ -5,7 +5,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.llm import scoring
 from ledgerlens.llm.scoring import WindowNetwork, common_words, count_words, look_up, pseudo_likelihoods, train
+from ledgerlens.llm.texts import stored
 
 
 def _documents(spark, texts):
@@ -85,3 +87,19 @@ def test_odd_texts(odd_documents, no_documents):
         assert Counter((r["doc_id"], r["n_words"]) for r in rows) == Counter((r["doc_id"], len(r["text"].encode().split())) for r in expected)
         assert all(r["log_likelihood"] < 0 or not r["n_words"] for r in rows)
     assert pseudo_likelihoods(no_documents, network, counts).isEmpty()
+
+
+def test_carried_shares_equal_looked_up_ones(spark, monkeypatch):
+    """Made-up texts with many rare words: frequent ones are not sent to the join, and scores stay the same."""
+    random = np.random.default_rng(2)
+    texts = [" ".join(f"w{int(word)}" for word in random.zipf(1.3, 300) % 5000) for _ in range(40)]
+    documents = _documents(spark, texts)
+    counts = count_words(documents)
+    network = train(documents, common_words(counts, share=0.01))
+    scores, joined = [], []
+    for share in (2.0, 1e-3):
+        monkeypatch.setattr(scoring, "CARRIED_SHARE", share)
+        monkeypatch.setattr(scoring, "stored", lambda found, job: joined.append(found.select(F.sum(F.size("rare"))).first()[0]) or stored(found, job))
+        scores.append(_per_word(spark, texts, network, counts))
+    assert scores[0] == pytest.approx(scores[1], abs=1e-9)
+    assert 0 < joined[1] < 0.7 * joined[0]
