Alert prices: shuffle each tick about once instead of 16 times

Symptom: score_alerts shuffled several times more data than it read.
Evidence: Both price lookups copied every tick into two hours and eight splits, so 207,256 ticks became 3.3 million shuffled rows, twice.
Fix: Alerts and ticks now meet by symbol and half hour. Only the last tick of a half hour is copied, into the two that follow, so prices up to an hour old are still found.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 562 -> 420 s, shuffle 1.95 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 369 -> 101 MB; at 6 GB of input CPU 2388 -> 1159 s, shuffle 12.08 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 3.79 GB, longest task 33 -> 17 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 630 -> 376 s, shuffle 1.95 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 369 -> 101 MB.

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.net import is_json_object
-from ledgerlens.operators.exchange import REPLY_SPLITS, json_string, time_bucket
+from ledgerlens.operators.exchange import json_string, time_bucket
 from ledgerlens.sources.schemas import AMOUNT
 
 HORIZON = "INTERVAL 24 HOURS"
+AGE_SLOTS = 2
 
 
 def trading_alerts(logs: DataFrame) -> DataFrame:
@@ -21,19 +22,25 @@ def trading_alerts(logs: DataFrame) -> DataFrame:
     return found.where(F.col("ticker").isNotNull() & F.col("action").isin("buy", "sell"))
 
 
-def with_price_at(rows: DataFrame, symbol: str, at: Column, ticks: DataFrame, name: str, max_age_seconds: int, splits: int = REPLY_SPLITS) -> DataFrame:
+def ticks_by_slot(ticks: DataFrame, width_seconds: int, max_age_seconds: int) -> DataFrame:
+    """Ticks as (symbol, slot, tick) in slots of time; a slot's last tick also stands in the later slots where it may still count."""
+    tick = F.struct(F.col("fetched_at").alias("at"), "id", "price").alias("tick")
+    own = ticks.select("symbol", time_bucket(F.col("fetched_at"), width_seconds).alias("slot"), tick)
+    later = F.explode(F.sequence(F.col("slot") + 1, F.col("slot") + -(-max_age_seconds // width_seconds)))
+    return own.unionByName(own.groupBy("symbol", "slot").agg(F.max("tick").alias("tick")).select("symbol", later.alias("slot"), "tick"))
+
+
+def with_price_at(rows: DataFrame, symbol: str, at: Column, ticks: DataFrame, name: str, max_age_seconds: int, slots: int = AGE_SLOTS) -> DataFrame:
     """``rows`` with the price of their ``symbol`` column at the time ``at`` as column ``name``.
 
     That is the latest tick of any host within ``max_age_seconds`` up to the time, both ends
-    included (ties: larger id), or null.  Ticks are copied into two buckets of time and a few
-    splits, so that a busy symbol's rows are shared out and none is paired with many ticks.
+    included (ties: larger id), or null.  Rows and ticks meet by symbol and slot of time, of which
+    ``slots`` make up the age, so that a busy symbol is shared out and a tick is shuffled about once.
     """
-    bucket = time_bucket(F.col("at"), max_age_seconds)
-    asked = rows.select(F.struct("*").alias("row"), F.col(symbol).alias("symbol"), at.alias("at")).withColumn("bucket", bucket)
-    asked = asked.withColumn("split", F.pmod(F.xxhash64("row"), F.lit(splits)).cast("int"))
-    known = ticks.select("symbol", F.col("fetched_at").alias("at"), "id", F.struct(F.col("fetched_at").alias("at"), "price").alias("tick"))
-    known = known.select("*", F.explode(F.array(bucket, bucket + 1)).alias("bucket")).select("*", F.explode(F.sequence(F.lit(0), F.lit(splits - 1))).alias("split"))
-    order = Window.partitionBy("symbol", "bucket", "split").orderBy("at", F.col("row").isNotNull(), "id")
+    width = max(1, max_age_seconds // slots)
+    asked = rows.select(F.struct("*").alias("row"), F.col(symbol).alias("symbol"), at.alias("at")).withColumn("slot", time_bucket(F.col("at"), width))
+    known = ticks_by_slot(ticks, width, max_age_seconds).withColumn("at", F.col("tick.at"))
+    order = Window.partitionBy("symbol", "slot").orderBy("at", F.col("row").isNotNull(), "tick.id")
     last = F.last("tick", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     matched = asked.unionByName(known, allowMissingColumns=True).withColumn("tick", last).where(F.col("row").isNotNull())
     fresh = F.col("tick.at") >= F.col("at") - F.make_dt_interval(secs=F.lit(max_age_seconds))

@@ -2,10 +2,12 @@
 
 import datetime as dt
 import json
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerlens.operators.alerts import score_alerts
+from ledgerlens.operators.alerts import score_alerts, ticks_by_slot, with_price_at
 from ledgerlens.operators.exchange import price_ticks
 from ledgerlens.plans import webhook_jobs
 from ledgerlens.sources import schemas
@@ -46,3 +48,27 @@ def test_ends_ties_and_bodies(spark):
     logs = spark.createDataFrame([tuple({"id": i, "request_body": body, "created_at": at}.get(name) for name in schemas.WEBHOOK_LOGS.names) for i, body, at in rows], schemas.WEBHOOK_LOGS)
     found = {row["id"]: row["return_percent"] for row in score_alerts(logs, ticks, 3600).collect()}
     assert found == {0: pytest.approx(-100), 1: pytest.approx(100), 9: None}
+
+
+@pytest.mark.parametrize("age", [1, 5, 60])
+def test_prices_from_earlier_slots_and_repeated_rows(spark, age):
+    """Made-up ticks and rows: every row, repeated ones and those without an id included, gets the latest price that is not too old."""
+    random.seed(age)
+    start = dt.datetime(2025, 1, 1)
+    times = [start + dt.timedelta(seconds=random.randrange(600) / 2) for _ in range(160)]
+    ticks = [(i, random.choice("XY"), i + 1, at) for i, at in enumerate(times[:80])]
+    rows = [(random.choice((None, 1, 2)), random.choice("XYZ"), at) for at in times[80:]] * 2
+
+    def price(symbol, at):
+        fitting = [(t, i, p) for i, s, p, t in ticks if s == symbol and at - dt.timedelta(seconds=age) <= t <= at]
+        return max(fitting)[2] if fitting else None
+
+    known = spark.createDataFrame(ticks, "id long, symbol string, price int, fetched_at timestamp").withColumn("price", F.col("price").cast("decimal(18,8)"))
+    found = with_price_at(spark.createDataFrame(rows, "id long, ticker string, at_ timestamp"), "ticker", F.col("at_"), known, "price", age)
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(((*row, price(*row[1:])) for row in rows), key=repr)
+
+
+def test_only_the_last_tick_of_a_slot_is_copied(spark):
+    start = dt.datetime(2025, 1, 1)
+    ticks = spark.range(900).select("id", F.lit("X").alias("symbol"), F.lit(1).cast("decimal(18,8)").alias("price"), (F.lit(start) + F.make_dt_interval(secs=F.col("id"))).alias("fetched_at"))
+    assert ticks_by_slot(ticks, 1800, 3600).count() == 900 + 2
