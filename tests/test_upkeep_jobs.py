@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import balances
+from ledgerlens.operators.webhooks import normalize_webhooks
 from ledgerlens.plans import history_jobs, summary_jobs
 from ledgerlens.sources import schemas
 from ledgerlens.sources.history_table import HistoryTable, open_history
@@ -35,6 +36,24 @@ def test_appended_logs_lie_in_one_table_under_new_ids(spark, sf_dir, tmp_path):
         stored = table.count()
 
 
+def test_repeated_requests_are_appended_and_rejected_once_in_few_files(spark, sf_dir, tmp_path, monkeypatch):
+    requests = read_table(spark, sf_dir, "webhook_requests")
+    requests.union(requests).write.parquet(f"{tmp_path}/webhook_requests.parquet")
+    read_table(spark, sf_dir, "webhook_logs").limit(5).write.parquet(f"{tmp_path}/webhook_logs.parquet")
+    monkeypatch.setattr(history_jobs, "work_dir", lambda *_: f"{tmp_path}/run")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        added = history_jobs.append_webhook_logs(spark, str(tmp_path)).agg(F.sum("added_rows")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    rejects = spark.read.parquet(f"{tmp_path}/run/rejects")
+    expected = normalize_webhooks(requests.dropDuplicates(["id"]))
+    assert added == expected[0].count() > 0
+    assert rejects.count() > 0 and _rows(rejects) == _rows(expected[1])
+    files = open_history(spark, str(tmp_path), "webhook_logs", f"{tmp_path}/run").files().where("since = 2")
+    assert files.count() <= files.select("day").distinct().count() + spark.sparkContext.defaultParallelism
+
+
 def _plain_equity(rows, owners):
     """Equity per user and day, restated over lists of (id, account, value, time)."""
     closes = {}
