Spelling: take only long words from texts instead of splitting off every word

Symptom: spelling_variants used most of its CPU before any word was compared.
Evidence: Counting words took 31 of 57 CPU seconds. Texts were split at a pattern, so every short word became a row that the next step dropped.
Fix: The pattern now matches runs of at least six letters, so short words are never made. The words found are the same.
Effect: at 0.6 GB of input CPU 830 -> 585 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 42 -> 22 s, peak JVM execution memory of a task 122 -> 122 MB; at 6 GB of input CPU 5060 -> 2424 s, shuffle 1.56 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 6.28 -> 6.28 GB, longest task 101 -> 42 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 0.6 GB of input CPU 475 -> 342 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 80 -> 80 MB.

@@ -23,7 +23,7 @@ from ledgerlens.llm.texts import stored
 LEAST_LENGTH = 6
 LEAST_COUNT = 5
 FORM_RATIO = 5
-NOT_LETTERS = "[^A-Za-zÀ-ÿ]+"
+LONG_RUN = f"[A-Za-zÀ-ÿ]{{{LEAST_LENGTH},}}"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 SHARD_WORDS = 1 << 18
@@ -41,7 +41,7 @@ def written_words(documents: DataFrame) -> DataFrame:
 
     Runs shorter than a word of the vocabulary are left out, as are null texts.
     """
-    runs = documents.select("doc_id", F.explode(F.split("text", NOT_LETTERS)).alias("run")).where(F.length("run") >= LEAST_LENGTH)
+    runs = documents.select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(LONG_RUN), F.lit(0))).alias("run"))
     plain = F.octet_length("run") == F.length("run")
     return runs.select("doc_id", F.when(plain, F.lower("run")).otherwise(F.translate("run", UPPER, LOWER)).alias("word"))
 

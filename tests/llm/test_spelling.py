@@ -1,4 +1,6 @@
 import random
+import re
+import string
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -52,6 +54,17 @@ def test_passes_over_parts_of_the_filters_find_the_same_pairs(spark, monkeypatch
         assert len(pairs) == len(set(pairs)) and set(pairs) == expected
 
 
+def test_words_are_whole_runs_of_letters_and_short_runs_are_never_made(spark):
+    texts = ["Kettles,kettle's ÀÉÎÕÜÿ short  sixsix5sevens\nΩmegaword-", "", None, "a" * 9000, "abcde fghij", "\U0001f600letters\U0001f600", "l'Éclair×÷ PLURALS plurals"]
+    rows = [(i, text) for i, text in enumerate(texts)] + [(None, texts[0])]
+    words = written_words(spark.createDataFrame(rows, "doc_id long, text string"))
+    runs = [(i, run) for i, text in rows for run in re.split("[^A-Za-zÀ-ÿ]+", text or "") if len(run) >= 6]
+    lower = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+    assert sorted(map(tuple, words.collect()), key=repr) == sorted(((i, run.translate(lower)) for i, run in runs), key=repr)
+    plan = words._jdf.queryExecution().optimizedPlan().toString()
+    assert "split(" not in plan and "Filter" not in plan
+
+
 def test_words_of_odd_texts(spark, odd_documents, no_documents):
     words = {(row["doc_id"], row["word"]) for row in written_words(odd_documents).collect()}
     assert (9, "ünïcödé") not in words and (9, "Ünïcödé") in words and all(len(word) >= 6 for _, word in words)
